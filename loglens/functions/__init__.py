@@ -6,9 +6,10 @@ from loglens.functions.parse import (
     MILLIS_PER_DAY,
     MONTH_NAMES,
     epoch_millis,
-    local_epoch_millis,
-    log_fields,
+    matches_log_form,
     month_number,
+    with_local_millis,
+    with_log_fields,
 )
 from loglens.functions.text import (
     decimal_long,
@@ -28,8 +29,9 @@ __all__ = [
     "epoch_millis",
     "with_java_double_text",
     "key_hex",
-    "local_epoch_millis",
-    "log_fields",
+    "matches_log_form",
+    "with_local_millis",
+    "with_log_fields",
     "month_number",
     "row_key",
     "strip_bom",

@@ -11,7 +11,7 @@ way a lenient calendar does (``32/Jul`` is 1 August, hour 25 is 01:00 next day).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The accepted access-log line. Groups: 1 host, 2 date text, 3 path, 4 size.
@@ -40,29 +40,50 @@ def _whole_match(pattern: str) -> str:
     return pattern[:-1] + r"\z"
 
 
-def _split_groups(text: Column, pattern: str, groups: int) -> Column:
-    """Array of the pattern's groups, or NULL when ``text`` does not match.
+def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Adds ``expr`` as column ``name``, evaluated exactly once per row.
 
-    One regex pass: the match is rewritten to its groups joined by spaces. All
-    groups of both patterns are free of white space, so splitting on a space
-    gives them back. A text that does not match comes back unchanged, and no
-    rewrite of a matching line equals the line (the rewrite has fewer fields).
+    A one-element generator is a barrier the optimizer does not inline
+    through, so later expressions and pushed-down filters read the column
+    instead of repeating the regular expression behind it.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def _with_groups(df: DataFrame, text: str, pattern: str, groups: int, out: str) -> DataFrame:
+    """Adds ``out``: the array of the pattern's groups, or NULL when ``text`` does not match.
+
+    One regex pass per row: the match is rewritten to its groups joined by
+    spaces. The groups of both patterns are free of white space, so splitting
+    on a space gives them back. A text that does not match comes back
+    unchanged, while no rewrite of a matching text equals the text (the
+    rewrite has fewer fields), which tells the two apart.
     """
     joined = " ".join(f"${i}" for i in range(1, groups + 1))
-    rewritten = F.regexp_replace(text, _whole_match(pattern), joined)
-    return F.when(rewritten != text, F.split(rewritten, " ", groups))
+    rewritten = f"{out}_rewritten"
+    df = _once(df, rewritten, F.regexp_replace(F.col(text), _whole_match(pattern), joined))
+    parts = F.when(F.col(rewritten) != F.col(text), F.split(F.col(rewritten), " ", groups))
+    return _once(df, out, parts).drop(rewritten)
 
 
-def log_fields(line: Column | str) -> Column:
-    """Struct ``(host, date_text, path, size_text)``; all NULL for an unmatched line."""
+def matches_log_form(line: Column | str) -> Column:
+    """True when the line wholly matches the accepted form."""
     line = F.col(line) if isinstance(line, str) else line
-    parts = _split_groups(line, LOG_LINE_PATTERN, 4)
-    return F.struct(
-        parts[0].alias("host"),
-        parts[1].alias("date_text"),
-        parts[2].alias("path"),
-        parts[3].alias("size_text"),
-    )
+    return line.rlike(_whole_match(LOG_LINE_PATTERN))
+
+
+def with_log_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Adds ``host, date_text, path, size_text``; all NULL for an unmatched line."""
+    df = _with_groups(df, line, LOG_LINE_PATTERN, 4, "_fields")
+    parts = F.col("_fields")
+    return df.withColumns(
+        {
+            "host": parts[0],
+            "date_text": parts[1],
+            "path": parts[2],
+            "size_text": parts[3],
+        }
+    ).drop("_fields")
 
 
 def month_number(word: Column) -> Column:
@@ -75,21 +96,23 @@ def month_number(word: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), F.lower(word))
 
 
-def local_epoch_millis(date_text: Column | str) -> Column:
-    """Milliseconds since 1970-01-01T00:00 of the clock time the date text names.
+def with_local_millis(df: DataFrame, date_text: str = "date_text", out: str = "local_ms") -> DataFrame:
+    """Adds ``out``: milliseconds since 1970-01-01T00:00 of the clock time the date text names.
 
     The clock time is the first day of the named month plus ``day - 1`` days,
     hours, minutes and seconds, so out-of-range numbers roll over. NULL when
     the text cannot be read. The result is zone-free; see ``epoch_millis``.
     """
-    date_text = F.col(date_text) if isinstance(date_text, str) else date_text
-    p = _split_groups(date_text, DATE_TEXT_PATTERN, 6)
-    day, month, year = p[0].cast("bigint"), month_number(p[1]), p[2].cast("int")
+    df = _with_groups(df, date_text, DATE_TEXT_PATTERN, 6, "_date")
+    p = F.col("_date")
+    df = _once(df, "_month", month_number(p[1]))
+    day, month, year = p[0].cast("bigint"), F.col("_month"), p[2].cast("int")
     hour, minute, second = p[3].cast("bigint"), p[4].cast("bigint"), p[5].cast("bigint")
     first_of_month = F.unix_date(F.make_date(year, month, F.lit(1))).cast("bigint")
     days = first_of_month + day - 1
     seconds = hour * 3600 + minute * 60 + second
-    return F.when(month.isNotNull(), days * MILLIS_PER_DAY + seconds * 1000)
+    local = F.when(month.isNotNull(), days * MILLIS_PER_DAY + seconds * 1000)
+    return df.withColumn(out, local).drop("_date", "_month")
 
 
 def epoch_millis(local_millis: Column, tz: str = "UTC") -> Column:

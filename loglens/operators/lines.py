@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from loglens.functions import (
     MILLIS_PER_DAY,
     epoch_millis,
-    local_epoch_millis,
-    log_fields,
+    matches_log_form,
     row_key,
+    with_local_millis,
+    with_log_fields,
 )
 
 LOG_ROW_COLUMNS = ["row_key", "line", "host", "date_ms", "path", "bytes"]
@@ -47,22 +48,12 @@ def dedup_lines(lines: DataFrame) -> DataFrame:
 def _parsed(df: DataFrame, tz: str) -> DataFrame:
     """Adds ``host, date_text, path, size_text, date_ms`` to a frame with ``line``.
 
-    The parse result is produced by a one-element generator so that filters
-    on the parsed fields stay above it: the optimizer would otherwise copy the
-    regular expressions into every pushed-down predicate.
+    Each regular expression runs once per row; filters on the parsed fields
+    stay above the parse instead of repeating it.
     """
-    fields = log_fields("line")
-    parsed = F.struct(
-        fields["host"].alias("host"),
-        fields["date_text"].alias("date_text"),
-        fields["path"].alias("path"),
-        fields["size_text"].alias("size_text"),
-    )
-    out = df.select("*", F.inline(F.array(parsed)))
-    local = local_epoch_millis(F.col("date_text"))
-    return out.withColumn(
-        "date_ms", F.when(F.col("host").isNotNull(), epoch_millis(local, tz))
-    )
+    parsed = with_local_millis(with_log_fields(df), "date_text", "_local_ms")
+    date_ms = F.when(F.col("host").isNotNull(), epoch_millis(F.col("_local_ms"), tz))
+    return parsed.withColumn("date_ms", date_ms).drop("_local_ms")
 
 
 def parse_log_fields(lines: DataFrame) -> DataFrame:
@@ -71,14 +62,9 @@ def parse_log_fields(lines: DataFrame) -> DataFrame:
     Columns ``row_key, line, host, date_text, path, size_text``; the fields
     are NULL for a line that does not wholly match the accepted form.
     """
-    fields = log_fields("line")
-    return distinct_lines(lines).select(
-        row_key("line").alias("row_key"),
-        "line",
-        fields["host"].alias("host"),
-        fields["date_text"].alias("date_text"),
-        fields["path"].alias("path"),
-        fields["size_text"].alias("size_text"),
+    fields = with_log_fields(distinct_lines(lines))
+    return fields.select(
+        row_key("line").alias("row_key"), "line", "host", "date_text", "path", "size_text"
     )
 
 
@@ -168,8 +154,7 @@ def raw_only_lines(lines: DataFrame) -> DataFrame:
     ``(line, source)`` first keeps the per-line work map-side combined.
     """
     per_source = lines.select("line", "source").distinct()
-    fields = log_fields("line")
-    unmatched = per_source.where(fields["host"].isNull())
+    unmatched = per_source.where(~matches_log_form("line"))
     return unmatched.groupBy("line").agg(F.count(F.lit(1)).alias("sources")).select(
         row_key("line").alias("row_key"), "line", "sources"
     )
