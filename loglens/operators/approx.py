@@ -40,7 +40,7 @@ def approx_quantiles(values: DataFrame, column: str, probs=(0.5, 0.9, 0.99, 0.99
     """
     probs = [float(p) for p in probs]
     summary = values.agg(
-        F.percentile_approx(F.col(column), [F.lit(p) for p in probs], 10_000).alias("q")
+        F.percentile_approx(F.col(column), probs, 10_000).alias("q")
     )
     pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"), F.col("q").alias("v"))
     return (
@@ -56,7 +56,7 @@ def sample_hosts(totals: DataFrame, fraction: float, seed: int = 17) -> DataFram
     The same host is always in or out for a given seed, so the filter can run
     on raw rows before any shuffle and still keep whole hosts.
     """
-    u = (F.xxhash64(F.col("host"), F.lit(seed)) & F.lit(0x7FFFFFFF)) / F.lit(float(1 << 31))
+    u = F.xxhash64(F.col("host"), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFF).cast("bigint")) / float(1 << 31)
     return totals.where(u < F.lit(fraction))
 
 

@@ -118,7 +118,7 @@ def is_bad_date(host: Column | str = "host", date_ms: Column | str = "date_ms")
     return host.isNotNull() & date_ms.isNull()
 
 
-def skip_bad_dates(rows: DataFrame, name: str = "bad_dates"):
+def skip_bad_dates(rows: DataFrame):
     """Drops rows whose line matches but whose date does not read.
 
     Returns ``(rows, observation)``; after an action on the rows,
@@ -127,7 +127,7 @@ def skip_bad_dates(rows: DataFrame, name: str = "bad_dates"):
     """
     from pyspark.sql import Observation
 
-    observation = Observation(name)
+    observation = Observation()
     observed = rows.observe(
         observation, F.count_if(is_bad_date()).alias("dropped")
     )

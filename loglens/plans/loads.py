@@ -125,36 +125,85 @@ def host_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_totals(
     spark: SparkSession, loads: list[DataFrame], keyed: str, totals: str, tz: str = "UTC"
 ) -> str:
-    """Runs the loads, keeping versioned host totals; returns the newest totals folder."""
-    previous = None
+    """Runs the loads in order, keeping versioned host totals; returns the newest totals folder."""
+    newest = None
     for number, lines in enumerate(loads, start=1):
-        version = f"{totals}/v={number}"
-        staged = f"{totals}/_added/load={number}"
-        if path_exists(spark, f"{version}/_DONE"):
-            previous = version
-            continue
-        if not path_exists(spark, f"{staged}/_SUCCESS"):
-            rows, _ = ing.load_rows(lines, tz)
-            if path_exists(spark, keyed):
-                stored = spark.read.schema(LOG_ROWS_SCHEMA).parquet(keyed).select("row_key")
-                rows = rows.join(stored, "row_key", "left_anti")
-            rows.write.mode("overwrite").parquet(staged)
-        added = spark.read.schema(LOG_ROWS_SCHEMA).parquet(staged)
+        newest = apply_load(spark, lines, keyed, totals, number, tz=tz)
+    return newest
+
+
+def _done_versions(spark: SparkSession, totals: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(totals)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_DONE")):
+            done.append(int(name[2:]))
+    return sorted(done)
+
+
+def apply_load(
+    spark: SparkSession,
+    lines: DataFrame,
+    keyed: str,
+    totals: str,
+    number: int,
+    by: list[str] | None = None,
+    tz: str = "UTC",
+) -> str:
+    """Applies load ``number`` to the keyed table and the versioned totals; returns its version.
+
+    Steps, each safe to repeat: (1) stage the rows this load adds (keys the
+    table lacks), kept once staged; (2) write totals version ``number`` as
+    the newest earlier version plus the staged rows' totals per ``by`` keys
+    and host; (3) append the staged rows to the keyed table by key; (4) mark
+    the version done. A finished load is skipped, so a repeat adds nothing.
+    """
+    by = list(by or [])
+    version = f"{totals}/v={number}"
+    done = _done_versions(spark, totals)
+    if number in done:
+        return version
+    earlier = [v for v in done if v < number]
+    staged = f"{totals}/_added/load={number}"
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
+        rows, _ = ing.load_rows(lines, tz)
+        if path_exists(spark, keyed):
+            stored = spark.read.schema(LOG_ROWS_SCHEMA).parquet(keyed).select("row_key")
+            rows = rows.join(stored, "row_key", "left_anti")
+        rows.write.mode("overwrite").parquet(staged)
+    added = spark.read.schema(LOG_ROWS_SCHEMA).parquet(staged)
+    if by:
+        from loglens.operators.totals import daily_host_totals as per_day
+
+        delta = per_day(added)
+    else:
         delta = host_totals(added)
-        if previous is not None:
-            delta = delta.unionByName(spark.read.parquet(previous))
-        merged = delta.groupBy("host").agg(
-            F.sum("requests").alias("requests"), checked_byte_sum("total_bytes").alias("total_bytes")
-        )
-        merged.write.mode("overwrite").parquet(version)
-        from loglens.sources.tables import upsert_rows
-
-        upsert_rows(spark, added, keyed)
-        spark.createDataFrame([(number,)], "load_no int").write.mode("overwrite").parquet(
-            f"{version}/_DONE"
-        )
-        previous = version
-    return previous
+    if earlier:
+        delta = delta.unionByName(spark.read.parquet(f"{totals}/v={earlier[-1]}"))
+    merged = delta.groupBy(*by, "host").agg(
+        F.sum("requests").alias("requests"), checked_byte_sum("total_bytes").alias("total_bytes")
+    )
+    merged.write.mode("overwrite").parquet(version)
+    from loglens.sources.tables import upsert_rows
+
+    upsert_rows(spark, added, keyed)
+    spark.createDataFrame([(number,)], "load_no int").write.mode("overwrite").parquet(
+        f"{version}/_DONE"
+    )
+    return version
+
+
+def newest_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The newest finished version of a versioned totals table."""
+    done = _done_versions(spark, totals)
+    if not done:
+        raise ValueError(f"no finished totals under {totals}")
+    return spark.read.parquet(f"{totals}/v={done[-1]}")
 
 
 def merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:

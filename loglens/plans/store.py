@@ -77,7 +77,7 @@ def merge_lines_into_store(
     fresh = rows.withColumn("_key", F.unhex("row_key")).join(
         stored_keys.withColumnRenamed("row_key", "_key"), "_key", "left_anti"
     )
-    added = Observation("merged")
+    added = Observation()
     fresh = fresh.select(*LOG_ROW_COLUMNS).observe(added, F.count(F.lit(1)).alias("keys"))
     append_cells(log_rows_to_cells(fresh), delta)
     return int(added.get.get("keys", 0))
@@ -111,7 +111,7 @@ def reparse_store(
     new_ts = F.greatest(
         F.lit(now).cast("timestamp_ntz"), F.col("last_ts") + F.expr("INTERVAL 1 MICROSECOND")
     )
-    counted = Observation("reparsed")
+    counted = Observation()
     changed = changed.observe(counted, F.count(F.lit(1)).alias("keys"))
     new_cells = F.array_compact(
         F.array(

@@ -14,13 +14,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; fails when none is configured."""
+    """The session's checkpoint folder, else a folder in its table warehouse.
+
+    Both are locations every executor reaches; the checkpoint folder is the
+    one a cluster names for job state, so it is preferred.
+    """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loglens_work"
     return base.rstrip("/")
 
 

@@ -47,7 +47,7 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_ROWS_SCHEMA).parquet(path)
 
 
-def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, name: str = "upsert") -> int:
+def upsert_rows(spark: SparkSession, rows: DataFrame, path: str) -> int:
     """Appends the rows whose ``row_key`` the table lacks; returns how many were added.
 
     The table is created on first use. The anti join reads only the stored
@@ -56,7 +56,7 @@ def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, name: str = "up
     evenly spread MD5 keys. The count comes from an observation on the write
     itself, not a second pass.
     """
-    added = Observation(name)
+    added = Observation()
     if path_exists(spark, path):
         stored = spark.read.schema(LOG_ROWS_SCHEMA).parquet(path).select("row_key")
         rows = rows.join(stored, "row_key", "left_anti")
