@@ -15,6 +15,7 @@ from loglens.functions.text import (
     decimal_long,
     with_java_double_text,
     key_hex,
+    ntz_literal,
     row_key,
     strip_bom,
     utf8_text,
@@ -29,6 +30,7 @@ __all__ = [
     "epoch_millis",
     "with_java_double_text",
     "key_hex",
+    "ntz_literal",
     "matches_log_form",
     "with_local_millis",
     "with_log_fields",

@@ -92,3 +92,13 @@ def with_java_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
         .otherwise(F.concat(sign, body))
     )
     return step.withColumn(out, text).drop("_sci", "_digits", "_exp")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a naive ``datetime`` or its ISO text.
+
+    Built from text, so the value does not shift with the Python process's or
+    the session's time zone.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions import key_hex, utf8_text
+from loglens.functions import key_hex, ntz_literal, utf8_text
 from loglens.operators.lines import LOG_ROW_COLUMNS, parse_lines
 from loglens.sources.cells import FIELD_CELLS
 
@@ -45,7 +45,7 @@ def as_of(cells: DataFrame, instant: dt.datetime | str) -> DataFrame:
 
     The filter is on a plain column, so it reaches the Parquet scan.
     """
-    return cells.where(F.col("ts") <= F.lit(instant).cast("timestamp_ntz"))
+    return cells.where(F.col("ts") <= ntz_literal(instant))
 
 
 def store_rows(

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions import ntz_literal
 from loglens.operators.lines import LOG_ROW_COLUMNS, parse_lines
 from loglens.operators.stats import correlation_report
 from loglens.operators.store import parsed_store_rows, store_rows
@@ -109,7 +110,7 @@ def reparse_store(
     changed = fresh.where(any_change)
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     new_ts = F.greatest(
-        F.lit(now).cast("timestamp_ntz"), F.col("last_ts") + F.expr("INTERVAL 1 MICROSECOND")
+        ntz_literal(now), F.col("last_ts") + F.expr("INTERVAL 1 MICROSECOND")
     )
     counted = Observation()
     changed = changed.observe(counted, F.count(F.lit(1)).alias("keys"))

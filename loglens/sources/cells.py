@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from loglens.functions import ntz_literal
+
 CELLS_SCHEMA = StructType(
     [
         StructField("row_key", BinaryType()),
@@ -61,7 +63,7 @@ def log_rows_to_cells(rows: DataFrame, ts: dt.datetime | Column | None = None) -
     """
     if ts is None:
         ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ts_col = ts if isinstance(ts, Column) else F.lit(ts).cast("timestamp_ntz")
+    ts_col = ts if isinstance(ts, Column) else ntz_literal(ts)
     present = F.col("host").isNotNull()
     cells = F.array(
         F.struct(F.lit("raw").alias("family"), F.lit("line").alias("qualifier"),
