@@ -87,21 +87,21 @@ def hourly_traffic(rows: DataFrame) -> DataFrame:
 def host_share(totals: DataFrame) -> DataFrame:
     """Each host's share of all requests and of all bytes.
 
-    The two grand totals are scalar subqueries over the host totals, so no
-    row moves to a single partition; ``byte_share`` is NULL when no bytes
-    were sent at all.
+    ``totals`` should be materialized (a written table or a checkpoint): the
+    grand totals are read from it as one small aggregate, then applied as
+    literals, so the store is not scanned again and no row moves to a single
+    partition. ``byte_share`` is NULL when no bytes were sent at all.
     """
-    grand = totals.agg(
-        F.sum("requests").cast("double").alias("r"), F.sum("total_bytes").cast("double").alias("b")
-    )
-    all_requests = grand.select("r").scalar()
-    all_bytes = grand.select("b").scalar()
+    grand = totals.agg(F.sum("requests").alias("r"), F.sum("total_bytes").alias("b")).first()
+    all_requests = float(grand["r"] or 0)
+    all_bytes = float(grand["b"] or 0)
+    byte_share = F.col("total_bytes") / F.lit(all_bytes) if all_bytes else F.lit(None)
     return totals.select(
         "host",
         "requests",
         "total_bytes",
-        (F.col("requests") / all_requests).alias("request_share"),
-        F.when(all_bytes != 0, F.col("total_bytes") / all_bytes).alias("byte_share"),
+        (F.col("requests") / F.lit(all_requests or float("nan"))).alias("request_share"),
+        byte_share.cast("double").alias("byte_share"),
     )
 
 
@@ -123,9 +123,10 @@ def heavy_hitters(totals: DataFrame, phi: float = 0.01) -> DataFrame:
 
     Counts come from the grouped totals, which Spark combines map-side, so the
     pass over the rows is a single one and the counts are exact (well within
-    any error allowance). The threshold is a scalar subquery.
+    any error allowance). ``totals`` should be materialized; the threshold is
+    one small aggregate over it, applied as a literal.
     """
-    all_requests = totals.agg(F.sum("requests").alias("n")).select("n").scalar()
-    return totals.where(F.col("requests") >= F.lit(phi) * all_requests).select(
+    all_requests = totals.agg(F.sum("requests")).first()[0] or 0
+    return totals.where(F.col("requests") >= F.lit(phi * all_requests)).select(
         "host", F.col("requests").alias("est_requests")
     )

@@ -30,7 +30,7 @@ from loglens.operators.stats import (
 )
 from loglens.plans.data import store
 from loglens.plans.store import correlate_store
-from loglens.plans.workspace import new_workdir
+from loglens.plans.workspace import materialize, new_workdir
 from loglens.sources.cells import read_cells
 from loglens.sources.tables import read_text_report, write_text_report
 
@@ -153,7 +153,7 @@ def top_hosts_by_requests(spark: SparkSession, data_dir: str, k: int = 20) -> Da
 
 def host_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored host's share of all requests and all bytes."""
-    return tot.host_share(_totals(spark, data_dir))
+    return tot.host_share(materialize(spark, _totals(spark, data_dir), "host_share"))
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,8 @@ def approx_host_bytes_quantiles(
 
 def heavy_hitter_hosts(spark: SparkSession, data_dir: str, phi: float = 0.01) -> DataFrame:
     """Hosts making at least ``phi`` of all stored requests."""
-    return tot.heavy_hitters(_totals(spark, data_dir), phi)
+    totals = materialize(spark, _totals(spark, data_dir), "heavy_hitter_hosts")
+    return tot.heavy_hitters(totals, phi)
 
 
 def sampled_correlation(

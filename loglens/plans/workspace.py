@@ -29,3 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_workdir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/loglens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df, job: str):
+    """Writes ``df`` once to a fresh folder under the shared folder and reads it back.
+
+    Used where a result feeds several later steps, so its upstream plan runs
+    once, and to cut long lineage; the copy lives in shared storage, so a lost
+    executor does not lose it.
+    """
+    path = f"{new_workdir(spark, job)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

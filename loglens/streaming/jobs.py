@@ -1,11 +1,14 @@
 """Streaming jobs over log files arriving in a landing folder.
 
-Every job is a Structured Streaming query with a checkpoint. Jobs that keep
-tables use ``foreachBatch`` with steps that are safe to repeat: the keyed
-table itself is the memory of lines already seen (new rows are found by an
-anti join on the key), and per-batch results are versioned by batch id. If a
-query stops mid-batch, the restarted query replays that batch and the repeat
-adds nothing twice. ``first_seen`` keeps its memory in the stream's state.
+Every job is a Structured Streaming query with a checkpoint. Lines already
+seen are remembered in the stream's deduplication state (keyed, partitioned
+across the shuffle partitions and checkpointed with each batch), so a
+micro-batch costs work in proportion to its own size. Outputs are written so
+that a replayed batch cannot land twice: Parquet file sinks with their commit
+log, or ``foreachBatch`` writing each batch to its own ``batch_id=N`` folder
+with overwrite. The store merge is the exception: it checks arriving keys
+against the existing store with an anti join in each batch. For long-running
+streams, use the RocksDB state store provider.
 
 The ``(spark, data_dir)`` functions at the end deliver the first delivery,
 run the stream until it has caught up, stop it, deliver the late delivery
@@ -22,46 +25,79 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import lines as ops
 from loglens.operators.stats import correlation_report
-from loglens.plans import ingest as ing
-from loglens.plans import loads as ld
 from loglens.plans import store as stp
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, store, table
 from loglens.plans.workspace import new_workdir
-from loglens.sources.tables import path_exists, read_keyed_table, write_text_report
+from loglens.sources.tables import read_keyed_table, write_text_report
 from loglens.streaming.files import arriving_lines, deliver, first_seen, run_until_caught_up
 
 
 def _foreach(
-    lines: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]
+    lines: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> StreamingQuery:
     return (
         lines.writeStream.foreachBatch(step)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _file_sink(rows: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Appends to a Parquet folder whose commit log makes each batch land exactly once."""
+    return (
+        rows.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def _batch_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id}"
+
+
+def new_log_rows(lines: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Keyed, parsed log rows of lines not seen before in the stream (bad dates kept).
+
+    The seen keys are the stream's deduplication state, so each micro-batch
+    costs work in proportion to its own size, not to the table's.
+    """
+    parsed = ops.parse_lines(first_seen(lines), tz)
+    return parsed.select(*ops.LOG_ROW_COLUMNS)
+
+
 def ingest_stream(
     spark: SparkSession, landing: str, table_path: str, checkpoint: str, tz: str = "UTC",
     files_per_trigger: int = 8,
 ) -> StreamingQuery:
-    """Keys, parses and upserts arriving lines into the keyed table.
+    """Keys, parses and appends lines not seen before to the keyed table.
 
-    Each batch appends only keys the table lacks; bad-date lines are dropped
-    and their count is recorded per batch in ``<checkpoint>/../load_metrics``.
+    Each micro-batch is written to its own ``batch_id=N`` folder of the table
+    with overwrite, so a replayed batch replaces its own output instead of
+    adding to it. Bad-date lines are dropped; their count per batch goes to
+    ``<table>_metrics``.
     """
-    metrics = f"{checkpoint}_metrics"
+    metrics = f"{table_path}_metrics"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Observation
+
         session = batch.sparkSession
-        result = ing.ingest_lines(session, batch, table_path, tz)
+        dropped = Observation()
+        kept = batch.observe(dropped, F.count_if(ops.is_bad_date()).alias("dropped")).where(
+            ~ops.is_bad_date()
+        )
+        kept.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
         session.createDataFrame(
-            [(batch_id, result.added, result.dropped)],
-            "batch_id bigint, added bigint, dropped bigint",
-        ).write.mode("append").parquet(metrics)
+            [(batch_id, int(dropped.get.get("dropped", 0)))], "batch_id bigint, dropped bigint"
+        ).write.mode("overwrite").parquet(_batch_path(metrics, batch_id))
 
-    return _foreach(arriving_lines(spark, landing, files_per_trigger), checkpoint, step)
+    rows = new_log_rows(arriving_lines(spark, landing, files_per_trigger), tz)
+    return _foreach(rows, checkpoint, step)
 
 
 def dedup_lines_stream(
@@ -69,60 +105,73 @@ def dedup_lines_stream(
 ) -> StreamingQuery:
     """Writes each distinct line once, the first time it arrives, to a Parquet sink."""
     deduped = first_seen(arriving_lines(spark, landing, files_per_trigger))
-    return (
-        deduped.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return _file_sink(deduped, out, checkpoint)
 
 
 def totals_stream(
-    spark: SparkSession, landing: str, keyed: str, totals: str, checkpoint: str,
+    spark: SparkSession, landing: str, totals: str, checkpoint: str,
     by: list[str] | None = None, tz: str = "UTC", files_per_trigger: int = 8,
 ) -> StreamingQuery:
-    """Keeps versioned per-host (or per ``by`` and host) totals of lines not seen before.
+    """Per-host (or per ``by`` key and host) totals of distinct parsed lines, kept as state.
 
-    Batch ``n`` becomes totals version ``n + 1`` through ``apply_load``: the
-    batch's new keys are staged, added to the previous totals, then appended
-    to the keyed table, each step safe to repeat after a stop.
+    Deduplication by key and the grouped totals are both stateful operators
+    of one query; each micro-batch writes the complete totals to its own
+    ``batch_id=N`` folder (overwrite, so a replay is harmless). The newest
+    folder is the current state. Totals are as many rows as hosts, far fewer
+    than lines.
     """
+    from loglens.operators.totals import daily_host_totals, host_totals
+
+    rows = new_log_rows(arriving_lines(spark, landing, files_per_trigger), tz)
+    parsed = rows.where(F.col("date_ms").isNotNull())
+    grouped = daily_host_totals(parsed) if by else host_totals(parsed)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        ld.apply_load(batch.sparkSession, batch, keyed, totals, batch_id + 1, by=by, tz=tz)
+        batch.write.mode("overwrite").parquet(_batch_path(totals, batch_id))
 
-    return _foreach(arriving_lines(spark, landing, files_per_trigger), checkpoint, step)
+    return _foreach(grouped, checkpoint, step, mode="complete")
+
+
+def newest_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The totals written by the newest finished micro-batch."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(totals)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    finished = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("batch_id=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return spark.read.parquet(_batch_path(totals, max(finished)))
 
 
 def quarantine_stream(
-    spark: SparkSession, landing: str, quarantine: str, table_path: str, checkpoint: str,
+    spark: SparkSession, landing: str, quarantine: str, checkpoint: str,
     tz: str = "UTC", files_per_trigger: int = 8,
 ) -> StreamingQuery:
-    """Routes unreadable-date rows to a quarantine table and the rest to the keyed table.
+    """Routes every input row whose date cannot be read to the quarantine table.
 
-    Quarantine rows are keyed by ``(source, offset)`` and appended only when
-    absent, so a replayed batch or a re-sent file adds no duplicate.
+    Rows are deduplicated by ``(source, offset)`` in the stream's state, so a
+    re-sent file or a replayed batch adds no duplicate; the file sink's commit
+    log makes each batch land once. The other lines go to the loader, which
+    reads the same landing folder with its own checkpoint (``ingest_stream``).
     """
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        bad = ops.quarantine_bad_dates(batch, tz)
-        if path_exists(session, quarantine):
-            held = session.read.parquet(quarantine).select("source", "offset")
-            bad = bad.join(held, ["source", "offset"], "left_anti")
-        bad.write.mode("append").parquet(quarantine)
-        ing.ingest_lines(session, batch, table_path, tz)
-
-    return _foreach(arriving_lines(spark, landing, files_per_trigger), checkpoint, step)
+    rows = arriving_lines(spark, landing, files_per_trigger).dropDuplicates(["source", "offset"])
+    bad = ops.parse_lines(rows, tz).where(ops.is_bad_date())
+    return _file_sink(bad.select("source", "offset", "line", "date_text"), quarantine, checkpoint)
 
 
 def merge_store_stream(
     spark: SparkSession, landing: str, base: list[str], delta: str, checkpoint: str,
     tz: str = "UTC", files_per_trigger: int = 8,
 ) -> StreamingQuery:
-    """Upserts arriving lines into the log store as new cells; stored keys never change."""
+    """Upserts arriving lines into the log store as new cells; stored keys never change.
+
+    Each micro-batch anti-joins its keys with the store's keys, which makes a
+    replay harmless; that join reads the store's key column once per batch,
+    so batches should be large for large stores.
+    """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         stp.merge_lines_into_store(batch.sparkSession, base, delta, batch, tz)
@@ -136,21 +185,13 @@ def load_counts_stream(
 ) -> StreamingQuery:
     """Records the load outcome of each ``(source, offset)`` once as rows arrive.
 
-    The outcome table keeps one row per input position; ``outcome_counts``
-    sums it per file, so counts are current after every batch.
+    Positions are deduplicated in the stream's state and appended through a
+    file sink; ``outcome_counts`` sums the outcome table per file, so counts
+    are current after every batch.
     """
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = ops.parse_lines(batch.dropDuplicates(["source", "offset"]), tz).select(
-            "source", "offset", "line", "outcome"
-        )
-        if path_exists(session, rows_path):
-            held = session.read.parquet(rows_path).select("source", "offset")
-            rows = rows.join(held, ["source", "offset"], "left_anti")
-        rows.write.mode("append").parquet(rows_path)
-
-    return _foreach(arriving_lines(spark, landing, files_per_trigger), checkpoint, step)
+    rows = arriving_lines(spark, landing, files_per_trigger).dropDuplicates(["source", "offset"])
+    outcomes = ops.parse_lines(rows, tz).select("source", "offset", "line", "outcome")
+    return _file_sink(outcomes, rows_path, checkpoint)
 
 
 def outcome_counts(rows: DataFrame) -> DataFrame:
@@ -178,7 +219,7 @@ def ingest_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workdir(spark, "ingest_stream")
     landing, keyed, ckpt = f"{work}/landing", f"{work}/table", f"{work}/checkpoint"
     _deliver_and_run(spark, data_dir, landing, lambda: ingest_stream(spark, landing, keyed, ckpt))
-    return read_keyed_table(spark, keyed)
+    return read_keyed_table(spark, keyed).select(*ops.LOG_ROW_COLUMNS)
 
 
 def dedup_lines_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,13 +232,11 @@ def dedup_lines_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _totals_job(spark: SparkSession, data_dir: str, name: str, by=None) -> DataFrame:
     work = new_workdir(spark, name)
-    landing, keyed = f"{work}/landing", f"{work}/table"
-    totals, ckpt = f"{work}/totals", f"{work}/checkpoint"
+    landing, totals, ckpt = f"{work}/landing", f"{work}/totals", f"{work}/checkpoint"
     _deliver_and_run(
-        spark, data_dir, landing,
-        lambda: totals_stream(spark, landing, keyed, totals, ckpt, by=by),
+        spark, data_dir, landing, lambda: totals_stream(spark, landing, totals, ckpt, by=by)
     )
-    return ld.newest_totals(spark, totals)
+    return newest_totals(spark, totals)
 
 
 def host_totals_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,14 +262,16 @@ def correlate_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table kept while both deliveries stream in."""
+    """The quarantine table kept while both deliveries stream in; other lines go to the loader."""
     work = new_workdir(spark, "quarantine_stream")
-    landing, quarantine = f"{work}/landing", f"{work}/quarantine"
-    keyed, ckpt = f"{work}/table", f"{work}/checkpoint"
-    _deliver_and_run(
-        spark, data_dir, landing,
-        lambda: quarantine_stream(spark, landing, quarantine, keyed, ckpt),
-    )
+    landing, quarantine, keyed = f"{work}/landing", f"{work}/quarantine", f"{work}/table"
+
+    def start_both() -> StreamingQuery:
+        loader = ingest_stream(spark, landing, keyed, f"{work}/checkpoint-loader")
+        run_until_caught_up(loader)
+        return quarantine_stream(spark, landing, quarantine, f"{work}/checkpoint-quarantine")
+
+    _deliver_and_run(spark, data_dir, landing, start_both)
     return spark.read.parquet(quarantine)
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from conftest import lines_frame
 from loglens.operators import lines as ops
 from loglens.plans import ingest as ing
-from loglens.plans import loads as ld
 from loglens.sources.tables import read_keyed_table
 from loglens.streaming import jobs
 from loglens.streaming.files import deliver, run_until_caught_up
@@ -38,7 +37,9 @@ def run_waves(spark, landing, start):
 def test_ingest_stream_equals_batch(spark, workdir):
     landing, table, ckpt = f"{workdir}/in", f"{workdir}/table", f"{workdir}/ckpt"
     run_waves(spark, landing, lambda: jobs.ingest_stream(spark, landing, table, ckpt, files_per_trigger=1))
-    streamed = sorted(tuple(r) for r in read_keyed_table(spark, table).collect())
+    streamed = sorted(
+        tuple(r) for r in read_keyed_table(spark, table).select(*ops.LOG_ROW_COLUMNS).collect()
+    )
     batch, _ = ing.load_rows(lines_frame(spark, WAVE1 + WAVE2))
     assert streamed == sorted(tuple(r) for r in batch.collect())
 
@@ -51,20 +52,17 @@ def test_first_seen_emits_each_line_once(spark, workdir):
 
 
 def test_totals_stream_counts_each_line_once(spark, workdir):
-    landing, keyed = f"{workdir}/in", f"{workdir}/table"
-    totals, ckpt = f"{workdir}/totals", f"{workdir}/ckpt"
-    run_waves(spark, landing, lambda: jobs.totals_stream(spark, landing, keyed, totals, ckpt))
-    got = {r.host: (r.requests, r.total_bytes) for r in ld.newest_totals(spark, totals).collect()}
+    landing, totals, ckpt = f"{workdir}/in", f"{workdir}/totals", f"{workdir}/ckpt"
+    run_waves(spark, landing, lambda: jobs.totals_stream(spark, landing, totals, ckpt))
+    got = {r.host: (r.requests, r.total_bytes) for r in jobs.newest_totals(spark, totals).collect()}
     assert got == {"a.example": (1, 10), "b.example": (1, 20), "c.example": (1, 30)}
 
 
 def test_quarantine_stream_keeps_one_row_per_position(spark, workdir):
-    landing, quarantine = f"{workdir}/in", f"{workdir}/q"
-    table, ckpt = f"{workdir}/table", f"{workdir}/ckpt"
-    run_waves(spark, landing, lambda: jobs.quarantine_stream(spark, landing, quarantine, table, ckpt))
+    landing, quarantine, ckpt = f"{workdir}/in", f"{workdir}/q", f"{workdir}/ckpt"
+    run_waves(spark, landing, lambda: jobs.quarantine_stream(spark, landing, quarantine, ckpt))
     rows = spark.read.parquet(quarantine).collect()
     assert [(r.source, r.offset) for r in rows] == [("/logs/e/access.log.2031-07-01", rows[0].offset)]
-    assert read_keyed_table(spark, table).count() == 4
 
 
 def test_load_counts_stream(spark, workdir):
