@@ -6,7 +6,7 @@ line pattern, the lenient date arithmetic and the content key.
 """
 
 from loglens.functions.parse import DATE_TEXT_PATTERN, LOG_LINE_PATTERN, MONTH_NAMES
-from loglens.plans.store_sql import report_sql
+from loglens.plans.store_sql import STORE_ROWS_CTE, STORE_REPARSE_DIFF_SQL_TEMPLATE, report_sql
 
 
 def _month_case(word: str) -> str:
@@ -134,3 +134,77 @@ CORRELATE_DELIVERIES_SQL = f"""WITH {_LOG_ROWS},
 points AS (SELECT count(*) AS x, sum(bytes) AS y FROM ingested
            WHERE host IS NOT NULL GROUP BY host),
 {report_sql("points")}"""
+
+LOAD_COUNTS_BY_POSITION_SQL = f"""WITH {_INPUT},
+positions AS (SELECT DISTINCT ON (source, "offset") * FROM input),
+{_parsed("positions", "rows")}
+SELECT source, count(*) AS rows, count(DISTINCT line) AS distinct_lines,
+       count(*) FILTER (WHERE host IS NOT NULL AND date_ms IS NOT NULL) AS parsed,
+       count(*) FILTER (WHERE host IS NULL) AS raw_only,
+       count(*) FILTER (WHERE host IS NOT NULL AND date_ms IS NULL) AS bad_date
+FROM rows GROUP BY source"""
+
+_MERGED = """
+merged AS (
+  SELECT * FROM store_rows
+  UNION ALL
+  SELECT * FROM ingested WHERE row_key NOT IN (SELECT row_key FROM store_rows)
+)"""
+
+MERGE_INTO_STORE_SQL = f"WITH {STORE_ROWS_CTE}, {_LOG_ROWS}, {_MERGED} SELECT * FROM merged"
+
+MERGE_AND_CORRELATE_SQL = f"""WITH {STORE_ROWS_CTE}, {_LOG_ROWS}, {_MERGED},
+points AS (SELECT count(*) AS x, sum(bytes) AS y FROM merged WHERE host IS NOT NULL GROUP BY host),
+{report_sql("points")}"""
+
+
+def _keys(table: str) -> str:
+    return f"""SELECT DISTINCT md5(CASE WHEN "offset" = 0 AND starts_with(line, chr(65279))
+                            THEN substr(line, 2) ELSE line END) AS k FROM {table}"""
+
+
+DELIVERY_OVERLAP_SQL = f"""WITH
+late AS ({_keys("late_lines")}),
+first AS ({_keys("access_lines")}),
+stored AS (SELECT DISTINCT lower(hex(row_key)) AS k FROM log_cells),
+classes AS (
+  SELECT CASE WHEN f.k IS NOT NULL AND s.k IS NOT NULL THEN 'in_both'
+              WHEN f.k IS NOT NULL THEN 'first_only'
+              WHEN s.k IS NOT NULL THEN 'store_only' ELSE 'new' END AS class
+  FROM late l LEFT JOIN first f USING (k) LEFT JOIN stored s USING (k)
+)
+SELECT c.class, count(classes.class) AS lines
+FROM (VALUES ('in_both'), ('first_only'), ('store_only'), ('new')) c(class)
+LEFT JOIN classes USING (class) GROUP BY c.class"""
+
+DUPLICATE_INPUT_ROWS_SQL = """
+WITH rows AS (SELECT * FROM access_lines UNION ALL SELECT * FROM late_lines),
+per_source AS (
+  SELECT source, count(*) AS rows, count(*) - count(DISTINCT "offset") AS repeated
+  FROM rows GROUP BY source
+),
+resent AS (
+  SELECT DISTINCT source, replace(source, '/resend/', '/') AS orig, "offset", line
+  FROM rows WHERE contains(source, '/resend/')
+),
+copies AS (
+  SELECT r.source, any_value(r.orig) AS orig
+  FROM resent r
+  WHERE r.orig IN (SELECT source FROM access_lines)
+  GROUP BY r.source
+  HAVING count(*) FILTER (WHERE NOT EXISTS (
+    SELECT 1 FROM access_lines a
+    WHERE a.source = r.orig AND a."offset" = r."offset" AND a.line = r.line)) = 0
+)
+SELECT p.source, p.rows, p.repeated, c.orig AS resend_of
+FROM per_source p LEFT JOIN copies c USING (source)
+WHERE p.repeated > 0 OR c.orig IS NOT NULL"""
+
+STORE_REPARSE_DIFF_SQL = STORE_REPARSE_DIFF_SQL_TEMPLATE.format(
+    store_rows=STORE_ROWS_CTE,
+    reparsed=f"""stored AS (
+  SELECT row_key, line, host AS stored_host, date_ms AS stored_date_ms,
+         path AS stored_path, bytes AS stored_bytes FROM store_rows
+),
+{_parsed("stored", "reparsed")}""",
+)

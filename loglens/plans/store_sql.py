@@ -6,7 +6,7 @@ to double; r comes from centered aggregates and is NaN where undefined.
 """
 
 # Newest version of each cell, then one flat row per key.
-_STORE_ROWS = """
+STORE_ROWS_CTE = """
 newest AS (
   SELECT row_key, family, qualifier, max(ts) AS ts, arg_max(value, ts) AS value
   FROM log_cells GROUP BY ALL
@@ -56,23 +56,23 @@ SELECT 7, 'r', r FROM stats UNION ALL
 SELECT 8, 'r2', r * r FROM stats"""
 
 
-FLATTEN_LOG_CELLS_SQL = f"WITH {_STORE_ROWS} SELECT * FROM store_rows"
+FLATTEN_LOG_CELLS_SQL = f"WITH {STORE_ROWS_CTE} SELECT * FROM store_rows"
 
-LATEST_CELL_VERSIONS_SQL = f"""WITH {_STORE_ROWS}
+LATEST_CELL_VERSIONS_SQL = f"""WITH {STORE_ROWS_CTE}
 SELECT lower(hex(row_key)) AS row_key, family, qualifier, ts, value FROM newest"""
 
-SCAN_PARSED_SQL = f"""WITH {_STORE_ROWS}
+SCAN_PARSED_SQL = f"""WITH {STORE_ROWS_CTE}
 SELECT row_key, host, date_ms, path, bytes FROM store_rows WHERE host IS NOT NULL"""
 
-STORE_RAW_ONLY_SQL = f"""WITH {_STORE_ROWS}
+STORE_RAW_ONLY_SQL = f"""WITH {STORE_ROWS_CTE}
 SELECT row_key, line FROM store_rows WHERE host IS NULL"""
 
-STORE_HOST_TOTALS_SQL = f"WITH {_STORE_ROWS}, {_HOST_TOTALS} SELECT * FROM host_totals"
+STORE_HOST_TOTALS_SQL = f"WITH {STORE_ROWS_CTE}, {_HOST_TOTALS} SELECT * FROM host_totals"
 
-PROJECT_HOST_BYTES_SQL = f"""WITH {_STORE_ROWS}
+PROJECT_HOST_BYTES_SQL = f"""WITH {STORE_ROWS_CTE}
 SELECT row_key, host, bytes FROM store_rows WHERE host IS NOT NULL"""
 
-STORE_CORRELATION_REPORT_SQL = f"""WITH {_STORE_ROWS}, {_HOST_TOTALS},
+STORE_CORRELATION_REPORT_SQL = f"""WITH {STORE_ROWS_CTE}, {_HOST_TOTALS},
 points AS (SELECT requests AS x, total_bytes AS y FROM host_totals),
 {report_sql("points")}"""
 
@@ -96,35 +96,35 @@ SELECT max(value) FILTER (WHERE stat = 'n') AS n,
        max(value) FILTER (WHERE stat = 'Sxy') AS Sxy
 FROM report"""
 
-CORRELATE_WITHOUT_PROXY_SQL = f"""WITH {_STORE_ROWS}, {_HOST_TOTALS},
+CORRELATE_WITHOUT_PROXY_SQL = f"""WITH {STORE_ROWS_CTE}, {_HOST_TOTALS},
 points AS (SELECT requests AS x, total_bytes AS y FROM host_totals
            WHERE host <> 'gw-proxy.cachefarm.example'),
 {report_sql("points")}"""
 
-CORRELATE_CASE_FOLDED_SQL = f"""WITH {_STORE_ROWS},
+CORRELATE_CASE_FOLDED_SQL = f"""WITH {STORE_ROWS_CTE},
 points AS (SELECT count(*) AS x, sum(bytes) AS y FROM store_rows
            WHERE host IS NOT NULL GROUP BY lower(host)),
 {report_sql("points")}"""
 
-CORRELATE_FIRST_JULY_WEEK_SQL = f"""WITH {_STORE_ROWS},
+CORRELATE_FIRST_JULY_WEEK_SQL = f"""WITH {STORE_ROWS_CTE},
 points AS (SELECT count(*) AS x, sum(bytes) AS y FROM store_rows
            WHERE host IS NOT NULL AND date_ms >= 1941321600000 AND date_ms < 1941926400000
            GROUP BY host),
 {report_sql("points")}"""
 
-TOP_HOSTS_BY_REQUESTS_SQL = f"""WITH {_STORE_ROWS}, {_HOST_TOTALS}
+TOP_HOSTS_BY_REQUESTS_SQL = f"""WITH {STORE_ROWS_CTE}, {_HOST_TOTALS}
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, total_bytes DESC, host) AS INTEGER) AS rank,
        host, requests, total_bytes
 FROM host_totals ORDER BY rank LIMIT 20"""
 
-HOST_SHARE_SQL = f"""WITH {_STORE_ROWS}, {_HOST_TOTALS}
+HOST_SHARE_SQL = f"""WITH {STORE_ROWS_CTE}, {_HOST_TOTALS}
 SELECT host, requests, total_bytes,
        requests / sum(requests) OVER () AS request_share,
        CASE WHEN sum(total_bytes) OVER () <> 0
             THEN total_bytes / sum(total_bytes) OVER () END AS byte_share
 FROM host_totals"""
 
-HOURLY_TRAFFIC_SQL = f"""WITH {_STORE_ROWS}
+HOURLY_TRAFFIC_SQL = f"""WITH {STORE_ROWS_CTE}
 SELECT make_timestamp((date_ms // 3600000) * 3600000 * 1000)::TIMESTAMP AS hour,
        count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes,
        count(DISTINCT host) AS hosts
@@ -149,3 +149,14 @@ SELECT lower(hex(row_key)) AS row_key, count(DISTINCT ts) AS versions,
          AS shift_ms
 FROM log_cells WHERE family = 'struct' AND qualifier = 'date'
 GROUP BY row_key HAVING count(DISTINCT ts) >= 2"""
+
+STORE_REPARSE_DIFF_SQL_TEMPLATE = """WITH {store_rows}, {reparsed}
+SELECT row_key, stored_date_ms, date_ms AS reparsed_date_ms,
+       concat_ws(',',
+         CASE WHEN stored_host IS DISTINCT FROM host THEN 'host' END,
+         CASE WHEN stored_date_ms IS DISTINCT FROM date_ms THEN 'date_ms' END,
+         CASE WHEN stored_path IS DISTINCT FROM path THEN 'path' END,
+         CASE WHEN stored_bytes IS DISTINCT FROM bytes THEN 'bytes' END) AS fields
+FROM reparsed
+WHERE stored_host IS DISTINCT FROM host OR stored_date_ms IS DISTINCT FROM date_ms
+   OR stored_path IS DISTINCT FROM path OR stored_bytes IS DISTINCT FROM bytes"""

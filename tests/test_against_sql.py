@@ -34,6 +34,19 @@ CASES = {
     "host_totals_incremental": (ld.host_totals_incremental, ds.HOST_TOTALS_DELIVERIES_SQL),
     "ingest_stream": (streams.ingest_stream_job, ds.INGEST_LOGS_SQL),
     "correlate_stream": (streams.correlate_stream_job, ds.CORRELATE_DELIVERIES_SQL),
+    "load_counts_stream": (streams.load_counts_stream_job, ds.LOAD_COUNTS_BY_POSITION_SQL),
+    "merge_into_store": (ld.merge_into_store, ds.MERGE_INTO_STORE_SQL),
+    "merge_store_stream": (streams.merge_store_stream_job, ds.MERGE_INTO_STORE_SQL),
+    "merge_and_correlate": (ld.merge_and_correlate, ds.MERGE_AND_CORRELATE_SQL),
+    "delivery_overlap": (dr.delivery_overlap, ds.DELIVERY_OVERLAP_SQL),
+    "duplicate_input_rows": (dr.duplicate_input_rows, ds.DUPLICATE_INPUT_ROWS_SQL),
+    "store_reparse_diff": (sr.store_reparse_diff, ds.STORE_REPARSE_DIFF_SQL),
+    "dedup_lines_stream": (streams.dedup_lines_stream_job, ds.WITH_ROW_KEY_SQL),
+    "host_totals_stream": (streams.host_totals_stream_job, ds.HOST_TOTALS_DELIVERIES_SQL),
+    "daily_host_totals_stream": (streams.daily_host_totals_stream_job, ds.DAILY_HOST_TOTALS_SQL),
+    "quarantine_stream": (streams.quarantine_stream_job, ds.QUARANTINE_BAD_DATES_SQL),
+    "skip_bad_dates": (ld.skip_bad_dates, ds.INGEST_LOGS_SQL),
+    "unpivot_stats": (sr.unpivot_stats, ss.STORE_CORRELATION_REPORT_SQL),
     "flatten_log_cells": (sr.flatten_log_cells, ss.FLATTEN_LOG_CELLS_SQL),
     "latest_cell_versions": (sr.latest_cell_versions, ss.LATEST_CELL_VERSIONS_SQL),
     "scan_parsed": (sr.scan_parsed, ss.SCAN_PARSED_SQL),
