@@ -12,7 +12,6 @@ from loglens.functions.parse import (
     with_log_fields,
 )
 from loglens.functions.text import (
-    decimal_long,
     with_java_double_text,
     key_hex,
     ntz_literal,
@@ -26,7 +25,6 @@ __all__ = [
     "LOG_LINE_PATTERN",
     "MILLIS_PER_DAY",
     "MONTH_NAMES",
-    "decimal_long",
     "epoch_millis",
     "with_java_double_text",
     "key_hex",

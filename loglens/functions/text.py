@@ -41,11 +41,6 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decimal_long(text: Column) -> Column:
-    """A digit string read as a 64-bit integer; NULL when it is not one or too large."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
-
-
 def with_java_double_text(df: DataFrame, value: str, out: str) -> DataFrame:
     """Adds ``out``: the shortest text that reads back to double ``value``, as Java prints it.
 

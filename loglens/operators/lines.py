@@ -28,10 +28,11 @@ PARSED, RAW_ONLY, BAD_DATE = "parsed", "raw_only", "bad_date"
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct line text (exact comparison; the empty line counts).
 
-    Planned as a hash aggregate with map-side combine, so repeated rows and a
-    hot line collapse before the shuffle.
+    A NULL is no line and is left out. Planned as a hash aggregate with
+    map-side combine, so repeated rows and a hot line collapse before the
+    shuffle.
     """
-    return lines.select("line").distinct()
+    return lines.select("line").where(F.col("line").isNotNull()).distinct()
 
 
 def with_row_key(lines: DataFrame) -> DataFrame:
