@@ -162,6 +162,19 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return tot.hourly_traffic(rows)
 
 
+def hourly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host request/byte correlation of each UTC hour of event time, one row per hour.
+
+    Host points are counted per hour (one grouped aggregate on hour and host,
+    combined map-side), then the eight statistics per hour in a second
+    aggregate; a dominant proxy shows up as the hours where r jumps.
+    """
+    rows = st.parsed_store_rows(_cells(spark, data_dir), ("host", "date_ms", "bytes"))
+    hourly = rows.withColumn("hour", tot.hour_of("date_ms"))
+    points = tot.host_totals(hourly, by=["hour"])
+    return stats_row(points, by=["hour"], names=STAT_LABELS, undefined_as_nan=True)
+
+
 def store_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The store as it stood at ``as_of``: newest versions written by then, flattened."""
     return st.flatten_log_cells(st.as_of(_cells(spark, data_dir), as_of))

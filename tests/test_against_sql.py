@@ -97,3 +97,27 @@ def duck(sf001):
 def test_job_matches_sql(spark, sf001, duck, name):
     job, sql = CASES[name]
     assert _rows(job(spark, sf001).collect()) == _rows(duck.sql(sql).fetchall())
+
+
+ODD_CASES = [
+    "ingest_logs", "dedup_lines", "load_outcome_counts", "raw_only_lines", "quarantine_bad_dates",
+    "flatten_log_cells", "store_host_totals", "correlate_logs", "correlate_deliveries",
+    "store_version_history", "merge_into_store",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_duck(data_root):
+    con = duckdb.connect()
+    for name in ("access_lines", "late_lines", "log_cells", "events"):
+        con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_root / 'odd'}/{name}.parquet'")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_sql_on_odd_rows(spark, data_root, odd_duck, name):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    got = job(spark, str(data_root / "odd")).collect()
+    assert _rows(got) == _rows(odd_duck.sql(sql).fetchall())
