@@ -35,8 +35,9 @@ from loglens.sources.cells import read_cells
 from loglens.sources.tables import read_text_report, write_text_report
 
 DEFAULT_AS_OF = dt.datetime(2031, 7, 22, 0, 0, 0)
-DEFAULT_RANGE_START_MS = 1941321600000  # 2031-07-08 00:00 UTC
-DEFAULT_RANGE_END_MS = 1941926400000  # 2031-07-15 00:00 UTC
+_UTC = dt.timezone.utc
+DEFAULT_RANGE_START_MS = int(dt.datetime(2031, 7, 8, tzinfo=_UTC).timestamp() * 1000)
+DEFAULT_RANGE_END_MS = int(dt.datetime(2031, 7, 15, tzinfo=_UTC).timestamp() * 1000)
 DEFAULT_EXCLUDED_HOSTS = ("gw-proxy.cachefarm.example",)
 
 

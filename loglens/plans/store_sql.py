@@ -108,7 +108,9 @@ points AS (SELECT count(*) AS x, sum(bytes) AS y FROM store_rows
 
 CORRELATE_FIRST_JULY_WEEK_SQL = f"""WITH {STORE_ROWS_CTE},
 points AS (SELECT count(*) AS x, sum(bytes) AS y FROM store_rows
-           WHERE host IS NOT NULL AND date_ms >= 1941321600000 AND date_ms < 1941926400000
+           WHERE host IS NOT NULL
+             AND date_ms >= epoch_ms(TIMESTAMP '2031-07-08 00:00:00')
+             AND date_ms < epoch_ms(TIMESTAMP '2031-07-15 00:00:00')
            GROUP BY host),
 {report_sql("points")}"""
 
