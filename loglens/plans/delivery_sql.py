@@ -6,7 +6,12 @@ line pattern, the lenient date arithmetic and the content key.
 """
 
 from loglens.functions.parse import DATE_TEXT_PATTERN, LOG_LINE_PATTERN, MONTH_NAMES
-from loglens.plans.store_sql import STORE_ROWS_CTE, STORE_REPARSE_DIFF_SQL_TEMPLATE, report_sql
+from loglens.plans.store_sql import (
+    STORE_REPARSE_DIFF_SQL_TEMPLATE,
+    STORE_ROWS_CTE,
+    report_sql,
+    wide_stats_sql,
+)
 
 
 def _month_case(word: str) -> str:
@@ -208,3 +213,91 @@ STORE_REPARSE_DIFF_SQL = STORE_REPARSE_DIFF_SQL_TEMPLATE.format(
 ),
 {_parsed("stored", "reparsed")}""",
 )
+
+
+def ingested_cte(relation: str, name: str, tz: str = "UTC") -> str:
+    """CTEs ending in ``name``: the ingest rows of the lines of one relation.
+
+    ``relation`` has a ``line`` column and, when the byte-order mark is to be
+    removed at offset 0, an ``"offset"`` column. ``tz`` is the zone clock
+    times are read in.
+    """
+    date_ms = "date_ms"
+    if tz != "UTC":
+        date_ms = f"epoch_ms(make_timestamp(date_ms * 1000) AT TIME ZONE '{tz}')"
+    return f"""
+{name}_lines AS (SELECT DISTINCT line FROM {relation}),
+{_parsed(f"{name}_lines", f"{name}_built")},
+{name} AS (
+  SELECT md5(line) AS row_key, line, host, {date_ms} AS date_ms, path, bytes
+  FROM {name}_built WHERE host IS NULL OR date_ms IS NOT NULL
+)"""
+
+
+def _clean(table: str) -> str:
+    return f"""(SELECT CASE WHEN "offset" = 0 AND starts_with(line, chr(65279))
+                     THEN substr(line, 2) ELSE line END AS line, source FROM {table})"""
+
+
+DAILY_CORRELATION_SQL = f"""WITH {_LOG_ROWS},
+points AS (
+  SELECT CAST(make_timestamp(date_ms * 1000) AS DATE) AS day, count(*) AS x, sum(bytes) AS y
+  FROM ingested WHERE host IS NOT NULL GROUP BY 1, host
+)
+{wide_stats_sql("points", "day")}"""
+
+
+def upsert_loads_sql(first: str, second: str) -> str:
+    """Rows added and held after loading ``first``, ``second``, then ``second`` again."""
+    return f"""WITH {ingested_cte(first, "one")}, {ingested_cte(second, "two")},
+counts AS (
+  SELECT (SELECT count(*) FROM one) AS a,
+         (SELECT count(*) FROM two WHERE row_key NOT IN (SELECT row_key FROM one)) AS b
+)
+SELECT 1 AS load_no, a AS added, a AS total FROM counts UNION ALL
+SELECT 2, b, a + b FROM counts UNION ALL
+SELECT 3, 0, a + b FROM counts"""
+
+
+def rezone_sql(first: str, second: str, tz: str = "America/New_York") -> str:
+    """``first`` read in UTC as version 1, ``second`` read in ``tz`` as version 2, newest wins."""
+    return f"""WITH {ingested_cte(first, "one")}, {ingested_cte(second, "two", tz)},
+versions AS (SELECT 1 AS v, * FROM one UNION ALL SELECT 2 AS v, * FROM two)
+SELECT row_key, line, host, date_ms, path, bytes FROM versions
+QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY v DESC) = 1"""
+
+
+UPSERT_DELIVERIES_SQL = upsert_loads_sql(_clean("access_lines"), _clean("late_lines"))
+
+REZONE_RELOAD_SQL = rezone_sql(_clean("access_lines"), _clean("late_lines"))
+
+# Each line is added on the first file day it appears on; every file day is reported.
+BACKFILL_BY_DAY_SQL = f"""WITH {_INPUT},
+dated AS (
+  SELECT line, CAST(regexp_extract(source, '(\\d{{4}}-\\d{{2}}-\\d{{2}})$', 1) AS DATE) AS day
+  FROM input
+),
+days AS (SELECT DISTINCT day FROM dated),
+first_day AS (SELECT line, min(day) AS day FROM dated GROUP BY line),
+{_parsed("first_day", "built")},
+added AS (
+  SELECT day, count(*) AS added FROM built WHERE host IS NULL OR date_ms IS NOT NULL GROUP BY day
+)
+SELECT day, coalesce(added, 0) AS added,
+       sum(coalesce(added, 0)) OVER (ORDER BY day) AS held
+FROM days LEFT JOIN added USING (day)"""
+
+# The store after reading every stored line again in UTC: new fields where the
+# line matches and its date reads, else the stored ones.
+REPARSE_STORE_DATES_SQL = f"""WITH {STORE_ROWS_CTE},
+stored AS (
+  SELECT row_key, line, host AS stored_host, date_ms AS stored_date_ms,
+         path AS stored_path, bytes AS stored_bytes FROM store_rows
+),
+{_parsed("stored", "reparsed")}
+SELECT row_key, line,
+       CASE WHEN ok THEN host ELSE stored_host END AS host,
+       CASE WHEN ok THEN date_ms ELSE stored_date_ms END AS date_ms,
+       CASE WHEN ok THEN path ELSE stored_path END AS path,
+       CASE WHEN ok THEN bytes ELSE stored_bytes END AS bytes
+FROM (SELECT *, coalesce(host IS NOT NULL AND date_ms IS NOT NULL, false) AS ok FROM reparsed)"""

@@ -167,15 +167,22 @@ def backfill_by_day(
 
     A file's day is the date ending its path. The distinct lines are staged
     once with the first day they appear on, partitioned by that day, so each
-    day's load reads only its own partition. Each finished day appends
+    day's load reads only its own partition; every file day is reported, a
+    day whose lines all came earlier with 0 added. Each finished day appends
     ``(day, added, held)`` to the ``progress`` table; a rerun skips recorded
     days, so it adds nothing. Returns the progress table.
     """
     staged = f"{progress}/_staged"
+    file_days = f"{progress}/_file_days"
     if not path_exists(spark, f"{staged}/_SUCCESS"):
         lines = read_log_lines(spark, *paths)
         first_day = lines.groupBy("line").agg(F.min(file_day("source")).alias("day"))
         first_day.write.mode("overwrite").partitionBy("day").parquet(staged)
+    if not path_exists(spark, f"{file_days}/_SUCCESS"):
+        sources = spark.read.parquet(*paths).select("source").distinct()
+        sources.select(file_day("source").alias("day")).distinct().write.mode(
+            "overwrite"
+        ).parquet(file_days)
     log = f"{progress}/days"
     done = set()
     held = 0
@@ -185,7 +192,8 @@ def backfill_by_day(
         held = spark.read.parquet(table).count() if path_exists(spark, table) else 0
     days = [
         r["day"]
-        for r in spark.read.parquet(staged).select("day").distinct().orderBy("day").collect()
+        for r in spark.read.parquet(file_days).where(F.col("day").isNotNull())
+        .orderBy("day").collect()
     ]
     for day in days:
         if day in done:

@@ -56,6 +56,23 @@ SELECT 7, 'r', r FROM stats UNION ALL
 SELECT 8, 'r2', r * r FROM stats"""
 
 
+def wide_stats_sql(points: str, by: str) -> str:
+    """The eight statistics as columns, one row per ``by`` group of ``(x, y)`` points."""
+    return f"""
+SELECT {by}, count(*)::DOUBLE AS n,
+       sum(x::HUGEINT)::DOUBLE AS Sx,
+       sum(x::HUGEINT * x::HUGEINT)::DOUBLE AS Sx2,
+       sum(y::HUGEINT)::DOUBLE AS Sy,
+       sum(y::HUGEINT * y::HUGEINT)::DOUBLE AS Sy2,
+       sum(x::HUGEINT * y::HUGEINT)::DOUBLE AS Sxy,
+       CASE WHEN count(*) >= 2 AND min(x) < max(x) AND min(y) < max(y)
+            THEN greatest(-1.0, least(1.0, covar_pop(x::DOUBLE, y::DOUBLE)
+                 / (stddev_pop(x::DOUBLE) * stddev_pop(y::DOUBLE))))
+            ELSE 'NaN'::DOUBLE END AS r,
+       r * r AS r2
+FROM {points} GROUP BY {by}"""
+
+
 FLATTEN_LOG_CELLS_SQL = f"WITH {STORE_ROWS_CTE} SELECT * FROM store_rows"
 
 LATEST_CELL_VERSIONS_SQL = f"""WITH {STORE_ROWS_CTE}
@@ -162,3 +179,59 @@ SELECT row_key, stored_date_ms, date_ms AS reparsed_date_ms,
 FROM reparsed
 WHERE stored_host IS DISTINCT FROM host OR stored_date_ms IS DISTINCT FROM date_ms
    OR stored_path IS DISTINCT FROM path OR stored_bytes IS DISTINCT FROM bytes"""
+
+# The fitted line from exact sums: slope = (n*Sxy - Sx*Sy) / (n*Sx2 - Sx^2).
+HOST_BYTES_REGRESSION_SQL = f"""WITH {STORE_ROWS_CTE}, {_HOST_TOTALS},
+sums AS (
+  SELECT count(*) AS n, min(requests) < max(requests) AS varies,
+         sum(requests::HUGEINT) AS sx, sum(requests::HUGEINT * requests::HUGEINT) AS sx2,
+         sum(total_bytes::HUGEINT) AS sy,
+         sum(requests::HUGEINT * total_bytes::HUGEINT) AS sxy
+  FROM host_totals
+),
+fit AS (
+  SELECT n, CASE WHEN n >= 2 AND varies
+                 THEN (n * sxy - sx * sy)::DOUBLE / (n * sx2 - sx * sx)::DOUBLE END AS slope,
+         sx, sy
+  FROM sums
+),
+report AS ({STORE_CORRELATION_REPORT_SQL})
+SELECT n, slope, (sy::DOUBLE - slope * sx::DOUBLE) / n AS intercept,
+       (SELECT value FROM report WHERE stat = 'r2') AS r2
+FROM fit"""
+
+HEAVY_HITTER_HOSTS_SQL = f"""WITH {STORE_ROWS_CTE}, {_HOST_TOTALS}
+SELECT host, requests AS est_requests FROM host_totals
+WHERE requests >= 0.01 * (SELECT sum(requests) FROM host_totals)"""
+
+# Rules per key on the newest cell versions; the store knows five cells.
+STORE_INTEGRITY_SQL = f"""WITH {STORE_ROWS_CTE},
+per_key AS (
+  SELECT row_key,
+         max(CASE WHEN family = 'raw' AND qualifier = 'line' THEN value END) AS line,
+         count(*) FILTER (WHERE family = 'struct'
+                          AND qualifier IN ('host', 'date', 'path', 'bytes')) AS n_struct,
+         max(CASE WHEN family = 'struct' AND qualifier = 'date' THEN decode(value) END) AS date_text,
+         max(CASE WHEN family = 'struct' AND qualifier = 'bytes' THEN decode(value) END) AS bytes_text,
+         count(*) FILTER (WHERE NOT ((family = 'raw' AND qualifier = 'line')
+                          OR (family = 'struct' AND qualifier IN ('host', 'date', 'path', 'bytes'))))
+           AS unknown
+  FROM newest GROUP BY row_key
+),
+rules AS (
+  SELECT lower(hex(row_key)) AS row_key, 'no_line' AS rule FROM per_key WHERE line IS NULL
+  UNION ALL
+  SELECT lower(hex(row_key)), 'partial_struct' FROM per_key WHERE n_struct BETWEEN 1 AND 3
+  UNION ALL
+  SELECT lower(hex(row_key)), 'bad_key' FROM per_key
+  WHERE line IS NOT NULL AND md5(line) <> lower(hex(row_key))
+  UNION ALL
+  SELECT lower(hex(row_key)), 'bad_date' FROM per_key
+  WHERE date_text IS NOT NULL AND NOT regexp_full_match(date_text, '-?[0-9]+')
+  UNION ALL
+  SELECT lower(hex(row_key)), 'bad_bytes' FROM per_key
+  WHERE bytes_text IS NOT NULL AND NOT regexp_full_match(bytes_text, '[0-9]+')
+  UNION ALL
+  SELECT lower(hex(row_key)), 'unknown_cell' FROM per_key WHERE unknown > 0
+)
+SELECT * FROM rules"""

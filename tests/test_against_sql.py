@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
+import hashlib
 import math
 
 import duckdb
+import pyarrow as pa
 import pytest
 
+from loglens.operators.store import integrity_violations
+
 from loglens.plans import delivery_reports as dr
 from loglens.plans import delivery_sql as ds
 from loglens.plans import loads as ld
 from loglens.plans import store_reports as sr
 from loglens.plans import store_sql as ss
+from loglens.sources.cells import CELLS_SCHEMA
 from loglens.streaming import jobs as streams
 
 CASES = {
@@ -65,6 +71,14 @@ CASES = {
     "store_as_of": (sr.store_as_of, ss.STORE_AS_OF_JULY_22_SQL),
     "correlate_as_of": (sr.correlate_as_of, ss.CORRELATE_AS_OF_JULY_22_SQL),
     "store_version_history": (sr.store_version_history, ss.STORE_VERSION_HISTORY_SQL),
+    "host_bytes_regression": (sr.host_bytes_regression, ss.HOST_BYTES_REGRESSION_SQL),
+    "heavy_hitter_hosts": (sr.heavy_hitter_hosts, ss.HEAVY_HITTER_HOSTS_SQL),
+    "store_integrity_check": (sr.store_integrity_check, ss.STORE_INTEGRITY_SQL),
+    "daily_correlation": (dr.daily_correlation, ds.DAILY_CORRELATION_SQL),
+    "upsert_deliveries": (ld.upsert_deliveries, ds.UPSERT_DELIVERIES_SQL),
+    "rezone_reload": (ld.rezone_reload, ds.REZONE_RELOAD_SQL),
+    "backfill_by_day": (ld.backfill_by_day, ds.BACKFILL_BY_DAY_SQL),
+    "reparse_store_dates": (ld.reparse_store_dates, ds.REPARSE_STORE_DATES_SQL),
 }
 
 
@@ -100,7 +114,7 @@ def test_job_matches_sql(spark, sf001, duck, name):
 
 
 ODD_CASES = [
-    "ingest_logs", "dedup_lines", "load_outcome_counts", "raw_only_lines", "quarantine_bad_dates",
+    "ingest_logs", "rezone_reload", "backfill_by_day", "daily_correlation", "dedup_lines", "load_outcome_counts", "raw_only_lines", "quarantine_bad_dates",
     "flatten_log_cells", "store_host_totals", "correlate_logs", "correlate_deliveries",
     "store_version_history", "merge_into_store",
 ]
@@ -121,3 +135,38 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, odd_duck, name):
     job, sql = CASES[name]
     got = job(spark, str(data_root / "odd")).collect()
     assert _rows(got) == _rows(odd_duck.sql(sql).fetchall())
+
+
+def test_integrity_sql_on_broken_store(spark):
+    """Spark rules and the SQL statement agree on a store that breaks every rule."""
+    def key(text):
+        return hashlib.md5(text.encode()).digest()
+
+    # Made-up cells: one clean key and keys breaking each rule.
+    line = 'b.example - - [02/Jul/2031:00:00:00 +0000] "GET /x HTTP/1.0" 200 5'
+    t1, t2 = dt.datetime(2031, 7, 10), dt.datetime(2031, 7, 20)
+    rows = [
+        (key(line), "raw", "line", t1, line.encode()),
+        (key(line), "struct", "host", t1, b"b.example"),
+        (key(line), "struct", "date", t1, b"12x"),
+        (key(line), "struct", "date", t2, b"-17"),  # the newest version is clean
+        (key(line), "struct", "path", t1, b"/x"),
+        (key(line), "struct", "bytes", t1, b"5"),
+        (key(line), "struct", "bytes", t1, b"5"),  # an exact copy is no violation
+        (key("gone"), "struct", "host", t1, b"h"),
+        (key("a"), "raw", "line", t1, b"not a"),
+        (key("a"), "struct", "date", t1, b"1.5"),
+        (key("a"), "struct", "bytes", t1, b"-5"),
+        (key("a"), "meta", "note", t1, b"?"),
+    ]
+    got = integrity_violations(spark.createDataFrame(rows, CELLS_SCHEMA)).collect()
+    con = duckdb.connect()
+    cols = list(zip(*rows))
+    con.register("log_cells", pa.table({
+        "row_key": pa.array(cols[0], pa.binary()), "family": cols[1], "qualifier": cols[2],
+        "ts": pa.array(cols[3], pa.timestamp("us")), "value": pa.array(cols[4], pa.binary()),
+    }))
+    expected = con.sql(ss.STORE_INTEGRITY_SQL).fetchall()
+    assert _rows(got) == _rows(expected)
+    assert {r.rule for r in got} == {
+        "no_line", "partial_struct", "bad_key", "bad_date", "bad_bytes", "unknown_cell"}
