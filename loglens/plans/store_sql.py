@@ -149,6 +149,15 @@ SELECT make_timestamp((date_ms // 3600000) * 3600000 * 1000)::TIMESTAMP AS hour,
        count(DISTINCT host) AS hosts
 FROM store_rows WHERE host IS NOT NULL GROUP BY 1"""
 
+# Host points per UTC hour of event time, then the statistics of each hour.
+HOURLY_CORRELATION_SQL = f"""WITH {STORE_ROWS_CTE},
+points AS (
+  SELECT make_timestamp((date_ms // 3600000) * 3600000 * 1000)::TIMESTAMP AS hour,
+         count(*) AS x, sum(bytes) AS y
+  FROM store_rows WHERE host IS NOT NULL GROUP BY 1, host
+)
+{wide_stats_sql("points", "hour")}"""
+
 STORE_AS_OF_JULY_22_SQL = FLATTEN_LOG_CELLS_SQL.replace(
     "FROM log_cells GROUP BY ALL",
     "FROM log_cells WHERE ts <= TIMESTAMP '2031-07-22 00:00:00' GROUP BY ALL",

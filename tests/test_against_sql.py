@@ -72,6 +72,7 @@ CASES = {
     "correlate_as_of": (sr.correlate_as_of, ss.CORRELATE_AS_OF_JULY_22_SQL),
     "store_version_history": (sr.store_version_history, ss.STORE_VERSION_HISTORY_SQL),
     "host_bytes_regression": (sr.host_bytes_regression, ss.HOST_BYTES_REGRESSION_SQL),
+    "hourly_correlation": (sr.hourly_correlation, ss.HOURLY_CORRELATION_SQL),
     "heavy_hitter_hosts": (sr.heavy_hitter_hosts, ss.HEAVY_HITTER_HOSTS_SQL),
     "store_integrity_check": (sr.store_integrity_check, ss.STORE_INTEGRITY_SQL),
     "daily_correlation": (dr.daily_correlation, ds.DAILY_CORRELATION_SQL),
