@@ -5,9 +5,13 @@ from loglens.functions.parse import (
     LOG_LINE_PATTERN,
     MILLIS_PER_DAY,
     MONTH_NAMES,
+    PATH_SEGMENT_PATTERN,
+    STATUS_PATTERN,
     epoch_millis,
     matches_log_form,
     month_number,
+    path_segment,
+    status_class,
     with_local_millis,
     with_log_fields,
 )
@@ -25,6 +29,8 @@ __all__ = [
     "LOG_LINE_PATTERN",
     "MILLIS_PER_DAY",
     "MONTH_NAMES",
+    "PATH_SEGMENT_PATTERN",
+    "STATUS_PATTERN",
     "epoch_millis",
     "with_java_double_text",
     "key_hex",
@@ -33,6 +39,8 @@ __all__ = [
     "with_local_millis",
     "with_log_fields",
     "month_number",
+    "path_segment",
+    "status_class",
     "row_key",
     "strip_bom",
     "utf8_text",

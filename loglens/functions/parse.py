@@ -31,6 +31,14 @@ MONTH_NAMES = [
     "july", "august", "september", "october", "november", "december",
 ]
 
+# The status code of a line that matches LOG_LINE_PATTERN: the number between
+# the closing quote of the request and the size that ends the line.
+STATUS_PATTERN = r'" (\d+) \d+\z'
+
+# The first segment of a request path: after any leading slashes, up to the
+# next slash, "?" or "#". The root path "/" has the empty segment.
+PATH_SEGMENT_PATTERN = r"^/*([^/?#]*)"
+
 MILLIS_PER_DAY = 86_400_000
 
 
@@ -125,3 +133,22 @@ def epoch_millis(local_millis: Column, tz: str = "UTC") -> Column:
     if tz.upper() in ("UTC", "Z", "ETC/UTC", "GMT"):
         return local_millis
     return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(local_millis), tz))
+
+
+def status_class(line: Column | str = "line") -> Column:
+    """``2xx``, ``3xx``, ... for a matched line's three-digit status, ``other`` for any other code.
+
+    Meant for lines already known to match the accepted form; the pattern
+    reads only the end of the line.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    code = F.regexp_extract(line, STATUS_PATTERN, 1)
+    return F.when(F.length(code) == 3, F.concat(F.substring(code, 1, 1), F.lit("xx"))).otherwise(
+        F.lit("other")
+    )
+
+
+def path_segment(path: Column | str = "path") -> Column:
+    """The first segment of a request path (``/images/a.gif`` gives ``images``)."""
+    path = F.col(path) if isinstance(path, str) else path
+    return F.regexp_extract(path, PATH_SEGMENT_PATTERN, 1)

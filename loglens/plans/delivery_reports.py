@@ -14,7 +14,7 @@ from loglens.operators import lines as ops
 from loglens.operators.approx import approx_distinct_by
 from loglens.operators.stats import STAT_LABELS, correlation_stats
 from loglens.operators.totals import daily_host_totals as daily_totals
-from loglens.operators.totals import host_totals
+from loglens.operators.totals import host_totals, status_totals
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, deliveries, store, table
 from loglens.plans.ingest import load_rows
 from loglens.sources.cells import read_cells
@@ -91,6 +91,17 @@ def daily_host_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(rows)
 
 
+def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and status class, distinct requests and bytes over both deliveries.
+
+    Counts the same rows as ``host_totals_deliveries`` (distinct lines, bad
+    dates left out), split by the class of the response status, so error
+    responses can be told apart from served bytes.
+    """
+    rows, _ = load_rows(_lines(spark, data_dir))
+    return status_totals(rows)
+
+
 def daily_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host correlation statistics of each event day, one row per day."""
     points = daily_host_totals(spark, data_dir)

@@ -5,7 +5,12 @@ the loader's rules in SQL: byte-order mark removal at offset 0, the accepted
 line pattern, the lenient date arithmetic and the content key.
 """
 
-from loglens.functions.parse import DATE_TEXT_PATTERN, LOG_LINE_PATTERN, MONTH_NAMES
+from loglens.functions.parse import (
+    DATE_TEXT_PATTERN,
+    LOG_LINE_PATTERN,
+    MONTH_NAMES,
+    STATUS_PATTERN,
+)
 from loglens.plans.store_sql import (
     STORE_REPARSE_DIFF_SQL_TEMPLATE,
     STORE_ROWS_CTE,
@@ -301,3 +306,13 @@ SELECT row_key, line,
        CASE WHEN ok THEN path ELSE stored_path END AS path,
        CASE WHEN ok THEN bytes ELSE stored_bytes END AS bytes
 FROM (SELECT *, coalesce(host IS NOT NULL AND date_ms IS NOT NULL, false) AS ok FROM reparsed)"""
+
+STATUS_BREAKDOWN_SQL = f"""WITH {_LOG_ROWS},
+coded AS (
+  SELECT host, regexp_extract(line, '{STATUS_PATTERN}', 1) AS code, bytes
+  FROM ingested WHERE host IS NOT NULL
+)
+SELECT host, CASE WHEN length(code) = 3 THEN substr(code, 1, 1) || 'xx' ELSE 'other' END
+         AS status_class,
+       count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM coded GROUP BY ALL"""

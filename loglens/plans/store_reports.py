@@ -176,6 +176,16 @@ def hourly_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_row(points, by=["hour"], names=STAT_LABELS, undefined_as_nan=True)
 
 
+def path_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first path segment over the store: requests, bytes and distinct hosts.
+
+    Shows which content drives the bytes; reads only the host, path and
+    bytes cells.
+    """
+    rows = st.parsed_store_rows(_cells(spark, data_dir), ("host", "path", "bytes"))
+    return tot.path_totals(rows)
+
+
 def store_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The store as it stood at ``as_of``: newest versions written by then, flattened."""
     return st.flatten_log_cells(st.as_of(_cells(spark, data_dir), as_of))

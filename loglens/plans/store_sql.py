@@ -5,6 +5,8 @@ independently of Spark. Sums are widened to HUGEINT before they are rounded
 to double; r comes from centered aggregates and is NaN where undefined.
 """
 
+from loglens.functions.parse import PATH_SEGMENT_PATTERN
+
 # Newest version of each cell, then one flat row per key.
 STORE_ROWS_CTE = """
 newest AS (
@@ -244,3 +246,8 @@ rules AS (
   SELECT lower(hex(row_key)), 'unknown_cell' FROM per_key WHERE unknown > 0
 )
 SELECT * FROM rules"""
+
+PATH_TOTALS_SQL = f"""WITH {STORE_ROWS_CTE}
+SELECT regexp_extract(path, '{PATH_SEGMENT_PATTERN}', 1) AS segment, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS total_bytes, count(DISTINCT host) AS hosts
+FROM store_rows WHERE host IS NOT NULL GROUP BY 1"""

@@ -73,6 +73,8 @@ CASES = {
     "store_version_history": (sr.store_version_history, ss.STORE_VERSION_HISTORY_SQL),
     "host_bytes_regression": (sr.host_bytes_regression, ss.HOST_BYTES_REGRESSION_SQL),
     "hourly_correlation": (sr.hourly_correlation, ss.HOURLY_CORRELATION_SQL),
+    "path_totals": (sr.path_totals, ss.PATH_TOTALS_SQL),
+    "status_breakdown": (dr.status_breakdown, ds.STATUS_BREAKDOWN_SQL),
     "heavy_hitter_hosts": (sr.heavy_hitter_hosts, ss.HEAVY_HITTER_HOSTS_SQL),
     "store_integrity_check": (sr.store_integrity_check, ss.STORE_INTEGRITY_SQL),
     "daily_correlation": (dr.daily_correlation, ds.DAILY_CORRELATION_SQL),
@@ -117,7 +119,7 @@ def test_job_matches_sql(spark, sf001, duck, name):
 ODD_CASES = [
     "ingest_logs", "rezone_reload", "backfill_by_day", "daily_correlation", "dedup_lines", "load_outcome_counts", "raw_only_lines", "quarantine_bad_dates",
     "flatten_log_cells", "store_host_totals", "correlate_logs", "correlate_deliveries",
-    "store_version_history", "merge_into_store",
+    "store_version_history", "merge_into_store", "status_breakdown", "path_totals",
 ]
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import lines_frame
+from loglens.functions import path_segment, status_class
 from loglens.operators import lines as ops
 from loglens.plans import ingest as ing
 from loglens.sources.tables import path_exists
@@ -181,3 +182,20 @@ def test_columns_kept_through_parse(spark):
     frame = lines_frame(spark, SAMPLE).withColumn("extra", F.lit(1))
     parsed = ops.parse_lines(frame)
     assert {"source", "offset", "line", "extra", "host", "date_ms", "bytes", "outcome"} <= set(parsed.columns)
+
+
+def test_status_class_and_path_segment(spark):
+    # Made-up lines and paths covering odd status codes and path shapes.
+    lines = [
+        'a.example - - [01/Jul/2031:00:00:00 +0000] "GET / HTTP/1.0" 200 10',
+        'a.example - - [01/Jul/2031:00:00:00 +0000] "GET /x HTTP/1.0" 404 0',
+        'a.example - - [01/Jul/2031:00:00:00 +0000] "GET /x HTTP/1.0" 2000 7',
+        'a.example - - [01/Jul/2031:00:00:00 +0000] "GET /x HTTP/1.0" 5 7',
+    ]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(status_class("line")).collect()]
+    assert got == ["2xx", "4xx", "other", "other"]
+    paths = ["/", "/images/a.gif", "/search?q=a/b", "//api/v1", "/ключ/x.html", "noslash/y", "/a#b"]
+    df = spark.createDataFrame([(x,) for x in paths], "path string")
+    got = [r[0] for r in df.select(path_segment("path")).collect()]
+    assert got == ["", "images", "search", "api", "ключ", "noslash", "a"]
