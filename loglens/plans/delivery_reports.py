@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from loglens.operators import lines as ops
 from loglens.operators.approx import approx_distinct_by
-from loglens.operators.stats import STAT_LABELS, correlation_stats
+from loglens.functions import status_class
+from loglens.operators.stats import STAT_LABELS, correlation_report, correlation_stats
 from loglens.operators.totals import daily_host_totals as daily_totals
 from loglens.operators.totals import host_totals, status_totals
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, deliveries, store, table
@@ -102,6 +103,18 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_totals(rows)
 
 
+def status_correlation(spark: SparkSession, data_dir: str, status: str = "2xx") -> DataFrame:
+    """The eight-row host correlation over both deliveries, counting only one status class.
+
+    With the default, error and redirect responses are left out, to see
+    whether they distort r. The class is read from each parsed line; the
+    rows, totals and report are those of ``correlate_deliveries`` otherwise.
+    """
+    rows, _ = load_rows(_lines(spark, data_dir))
+    kept = rows.where(F.col("host").isNotNull() & (status_class("line") == F.lit(status)))
+    return correlation_report(host_totals(kept))
+
+
 def daily_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host correlation statistics of each event day, one row per day."""
     points = daily_host_totals(spark, data_dir)

@@ -316,3 +316,11 @@ SELECT host, CASE WHEN length(code) = 3 THEN substr(code, 1, 1) || 'xx' ELSE 'ot
          AS status_class,
        count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM coded GROUP BY ALL"""
+
+STATUS_CORRELATION_SQL = f"""WITH {_LOG_ROWS},
+points AS (
+  SELECT count(*) AS x, sum(bytes) AS y FROM ingested
+  WHERE host IS NOT NULL AND regexp_extract(line, '{STATUS_PATTERN}', 1) LIKE '2__'
+  GROUP BY host
+),
+{report_sql("points")}"""
