@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions import path_segment
 from loglens.operators import store as st
 from loglens.operators import totals as tot
 from loglens.operators.approx import (
@@ -186,6 +187,18 @@ def path_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tot.path_totals(rows)
 
 
+def path_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host request/byte correlation within each first path segment, one row per segment.
+
+    Host points are counted per segment (one grouped aggregate on segment and
+    host, combined map-side), then the eight statistics per segment, NaN
+    where r is undefined; shows which kind of content carries the relation.
+    """
+    rows = st.parsed_store_rows(_cells(spark, data_dir), ("host", "path", "bytes"))
+    points = tot.host_totals(rows.withColumn("segment", path_segment("path")), by=["segment"])
+    return stats_row(points, by=["segment"], names=STAT_LABELS, undefined_as_nan=True)
+
+
 def store_as_of(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The store as it stood at ``as_of``: newest versions written by then, flattened."""
     return st.flatten_log_cells(st.as_of(_cells(spark, data_dir), as_of))

@@ -251,3 +251,11 @@ PATH_TOTALS_SQL = f"""WITH {STORE_ROWS_CTE}
 SELECT regexp_extract(path, '{PATH_SEGMENT_PATTERN}', 1) AS segment, count(*) AS requests,
        CAST(sum(bytes) AS BIGINT) AS total_bytes, count(DISTINCT host) AS hosts
 FROM store_rows WHERE host IS NOT NULL GROUP BY 1"""
+
+PATH_CORRELATION_SQL = f"""WITH {STORE_ROWS_CTE},
+points AS (
+  SELECT regexp_extract(path, '{PATH_SEGMENT_PATTERN}', 1) AS segment,
+         count(*) AS x, sum(bytes) AS y
+  FROM store_rows WHERE host IS NOT NULL GROUP BY 1, host
+)
+{wide_stats_sql("points", "segment")}"""

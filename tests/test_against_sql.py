@@ -74,6 +74,7 @@ CASES = {
     "host_bytes_regression": (sr.host_bytes_regression, ss.HOST_BYTES_REGRESSION_SQL),
     "hourly_correlation": (sr.hourly_correlation, ss.HOURLY_CORRELATION_SQL),
     "path_totals": (sr.path_totals, ss.PATH_TOTALS_SQL),
+    "path_correlation": (sr.path_correlation, ss.PATH_CORRELATION_SQL),
     "status_breakdown": (dr.status_breakdown, ds.STATUS_BREAKDOWN_SQL),
     "status_correlation": (dr.status_correlation, ds.STATUS_CORRELATION_SQL),
     "heavy_hitter_hosts": (sr.heavy_hitter_hosts, ss.HEAVY_HITTER_HOSTS_SQL),
@@ -121,7 +122,7 @@ ODD_CASES = [
     "ingest_logs", "rezone_reload", "backfill_by_day", "daily_correlation", "dedup_lines", "load_outcome_counts", "raw_only_lines", "quarantine_bad_dates",
     "flatten_log_cells", "store_host_totals", "correlate_logs", "correlate_deliveries",
     "store_version_history", "merge_into_store", "status_breakdown", "path_totals",
-    "status_correlation",
+    "status_correlation", "path_correlation",
 ]
 
 
