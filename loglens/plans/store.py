@@ -68,13 +68,16 @@ def merge_lines_into_store(
     """Adds the keyed rows of ``lines`` whose key the store lacks, as cells in ``delta``.
 
     Stored keys keep their values even where a fresh load would differ. The
-    anti join reads only the binary keys of the store. Bad-date lines add
-    nothing. Running it again adds nothing. Returns the number of keys added.
+    anti join reads only the binary keys of the store, made distinct first:
+    a key's several cells collapse map-side, and the join reuses the
+    distinct's partitioning on the key, so the store side is shuffled once,
+    one row per key. Bad-date lines add nothing. Running it again adds
+    nothing. Returns the number of keys added.
     """
     from pyspark.sql import Observation
 
     rows, _ = load_rows(lines, tz)
-    stored_keys = store_cells(spark, list(store) + [delta]).select("row_key")
+    stored_keys = store_cells(spark, list(store) + [delta]).select("row_key").distinct()
     fresh = rows.withColumn("_key", F.unhex("row_key")).join(
         stored_keys.withColumnRenamed("row_key", "_key"), "_key", "left_anti"
     )
