@@ -50,8 +50,11 @@ def first_seen(lines: DataFrame) -> DataFrame:
 
     Streaming deduplication keeps the seen keys as keyed state in the
     checkpoint, partitioned across the shuffle partitions, so a restart
-    remembers them. The state grows with the number of distinct lines; for
-    long-running streams use the RocksDB state store provider.
+    remembers them. The state holds the 16-byte binary digest of each
+    distinct line, so it grows with the number of distinct lines; for
+    long-running streams use the RocksDB state store provider. The hex key is
+    made only for emitted rows.
     """
-    keyed = lines.select(F.md5("line").alias("row_key"), "line")
-    return keyed.dropDuplicates(["row_key"])
+    keyed = lines.select(F.unhex(F.md5("line")).alias("_digest"), "line")
+    first = keyed.dropDuplicates(["_digest"])
+    return first.select(F.lower(F.hex("_digest")).alias("row_key"), "line")
