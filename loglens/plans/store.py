@@ -64,6 +64,7 @@ def merge_lines_into_store(
     delta: str,
     lines: DataFrame,
     tz: str = "UTC",
+    probe_store: bool = False,
 ) -> int:
     """Adds the keyed rows of ``lines`` whose key the store lacks, as cells in ``delta``.
 
@@ -71,16 +72,24 @@ def merge_lines_into_store(
     anti join reads only the binary keys of the store, made distinct first:
     a key's several cells collapse map-side, and the join reuses the
     distinct's partitioning on the key, so the store side is shuffled once,
-    one row per key. Bad-date lines add nothing. Running it again adds
-    nothing. Returns the number of keys added.
+    one row per key. With ``probe_store`` (for small inputs such as stream
+    batches) the input's keys are looked up in the store instead: a semi
+    join whose build side is the input's keys, broadcast by Spark when their
+    measured size is small, so the store's key column is scanned but not
+    shuffled, and the anti join runs against the few keys found. Bad-date
+    lines add nothing. Running it again adds nothing. Returns the number of
+    keys added.
     """
     from pyspark.sql import Observation
 
     rows, _ = load_rows(lines, tz)
-    stored_keys = store_cells(spark, list(store) + [delta]).select("row_key").distinct()
-    fresh = rows.withColumn("_key", F.unhex("row_key")).join(
-        stored_keys.withColumnRenamed("row_key", "_key"), "_key", "left_anti"
-    )
+    rows = rows.withColumn("_key", F.unhex("row_key"))
+    stored_keys = store_cells(spark, list(store) + [delta]).select(F.col("row_key").alias("_key"))
+    if probe_store:
+        stored_keys = stored_keys.join(rows.select("_key"), "_key", "left_semi")
+    else:
+        stored_keys = stored_keys.distinct()
+    fresh = rows.join(stored_keys, "_key", "left_anti")
     added = Observation()
     fresh = fresh.select(*LOG_ROW_COLUMNS).observe(added, F.count(F.lit(1)).alias("keys"))
     append_cells(log_rows_to_cells(fresh), delta)

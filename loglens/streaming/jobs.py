@@ -168,13 +168,15 @@ def merge_store_stream(
 ) -> StreamingQuery:
     """Upserts arriving lines into the log store as new cells; stored keys never change.
 
-    Each micro-batch anti-joins its keys with the store's keys, which makes a
-    replay harmless; that join reads the store's key column once per batch,
-    so batches should be large for large stores.
+    Each micro-batch looks its keys up in the store and adds the rows whose
+    key is absent, which makes a replay harmless. The lookup scans the
+    store's key column once per batch without shuffling it (the batch's keys
+    are the broadcast side when small), so a batch costs a key scan plus
+    work in proportion to its own size.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        stp.merge_lines_into_store(batch.sparkSession, base, delta, batch, tz)
+        stp.merge_lines_into_store(batch.sparkSession, base, delta, batch, tz, probe_store=True)
 
     return _foreach(arriving_lines(spark, landing, files_per_trigger), checkpoint, step)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import hashlib
 
@@ -135,14 +137,15 @@ def test_reparse_diff_and_repair(spark, workdir):
     assert spark.read.parquet(base).count() == 13  # old versions kept
 
 
-def test_merge_adds_only_absent_keys(spark, workdir):
+@pytest.mark.parametrize("probe_store", [False, True])
+def test_merge_adds_only_absent_keys(spark, workdir, probe_store):
     base = f"{workdir}/cells"
     make_store(spark, base)
     new = 'd.example - - [03/Jul/2031:00:00:00 +0000] "GET / HTTP/1.0" 200 1'
-    lines = spark.createDataFrame([(LINE_A,), (new,)], "line string")
+    lines = spark.createDataFrame([(LINE_A,), (new,), (new,)], "line string")
     delta = f"{workdir}/delta"
-    assert stp.merge_lines_into_store(spark, [base], delta, lines) == 1
-    assert stp.merge_lines_into_store(spark, [base], delta, lines) == 0
+    assert stp.merge_lines_into_store(spark, [base], delta, lines, probe_store=probe_store) == 1
+    assert stp.merge_lines_into_store(spark, [base], delta, lines, probe_store=probe_store) == 0
     rows = {r.line: r for r in st.flatten_log_cells(stp.store_cells(spark, [base, delta])).collect()}
     assert len(rows) == 4
     assert rows[LINE_A].date_ms == 1940644800000  # stored value kept
