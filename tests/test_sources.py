@@ -45,3 +45,18 @@ def test_line_tables_by_folder_and_glob(spark, workdir):
     df.write.parquet(os.path.join(workdir, "d2", "part"))
     got = read_log_lines(spark, os.path.join(workdir, "d*", "part"))
     assert sorted(r.line for r in got.collect()) == ["one", "one", "two", "two"]
+
+
+def test_raw_files_compressed_by_folder_and_glob(spark, workdir):
+    import gzip
+
+    folder = os.path.join(workdir, "raw")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "access.log.1.gz"), "wb") as fh:
+        fh.write(b"\xef\xbb\xbfg1\ng2\n")
+    write_bytes(os.path.join(folder, "access.log.2"), b"p1\np2\n")
+    by_folder = sorted(r.line for r in read_log_text(spark, folder).collect())
+    assert by_folder == ["g1", "g2", "p1", "p2"]
+    by_glob = read_log_text(spark, os.path.join(folder, "*.gz")).collect()
+    assert sorted(r.line for r in by_glob) == ["g1", "g2"]
+    assert all(r.source.endswith("access.log.1.gz") for r in by_glob)
