@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions import row_key
 from loglens.operators.lines import (
     LOG_ROW_COLUMNS,
     build_log_rows,
@@ -23,7 +24,7 @@ from loglens.operators.lines import (
     skip_bad_dates,
 )
 from loglens.sources.lines import read_log_lines
-from loglens.sources.tables import path_exists, upsert_rows
+from loglens.sources.tables import LOG_ROWS_SCHEMA, path_exists, read_keyed_table, upsert_rows
 
 SKIP, FAIL = "skip", "fail"
 
@@ -56,16 +57,19 @@ def ingest_lines(
     table: str,
     tz: str = "UTC",
     on_bad_date: str = SKIP,
+    check_keys: bool = True,
 ) -> LoadResult:
     """Loads a frame of lines (``line`` and, for BOM removal upstream, ``offset``).
 
     Under the fail policy a bad-date line fails the Spark job, which then
     commits nothing; if this load created the table folder, it removes it.
+    ``check_keys=False`` appends without looking up stored keys, for callers
+    that know the table holds none of these lines.
     """
     created = not path_exists(spark, table)
     rows, observation = load_rows(lines, tz, on_bad_date)
     try:
-        added = upsert_rows(spark, rows, table)
+        added = upsert_rows(spark, rows, table, check_keys)
     except Exception:
         if created and on_bad_date == FAIL:
             _remove_own_folder(spark, table)
@@ -169,14 +173,30 @@ def backfill_by_day(
     once with the first day they appear on, partitioned by that day, so each
     day's load reads only its own partition; every file day is reported, a
     day whose lines all came earlier with 0 added. Each finished day appends
-    ``(day, added, held)`` to the ``progress`` table; a rerun skips recorded
+    ``(day, added, held)`` to the ``progress`` table, ``held`` being the
+    table's rows after that day; a rerun skips recorded
     days, so it adds nothing. Returns the progress table.
+
+    Stored keys are looked up at most twice per run, not once per day. The
+    staged days hold disjoint lines, so a day cannot meet an earlier day's
+    rows: lines the table already held before the backfill are removed once,
+    at staging, with one anti join; a resumed run checks keys only for its
+    first unfinished day, whose rows may have been committed just before the
+    previous run stopped. Every other day is a plain append.
     """
     staged = f"{progress}/_staged"
     file_days = f"{progress}/_file_days"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
+    resuming = path_exists(spark, f"{staged}/_SUCCESS")
+    if not resuming:
         lines = read_log_lines(spark, *paths)
         first_day = lines.groupBy("line").agg(F.min(file_day("source")).alias("day"))
+        if path_exists(spark, table):
+            stored = spark.read.schema(LOG_ROWS_SCHEMA).parquet(table).select("row_key")
+            first_day = (
+                first_day.withColumn("row_key", row_key("line"))
+                .join(stored, "row_key", "left_anti")
+                .drop("row_key")
+            )
         first_day.write.mode("overwrite").partitionBy("day").parquet(staged)
     if not path_exists(spark, f"{file_days}/_SUCCESS"):
         sources = spark.read.parquet(*paths).select("source").distinct()
@@ -185,21 +205,22 @@ def backfill_by_day(
         ).parquet(file_days)
     log = f"{progress}/days"
     done = set()
-    held = 0
     if path_exists(spark, log):
         finished = spark.read.parquet(log)
         done = {r["day"] for r in finished.select("day").collect()}
-        held = spark.read.parquet(table).count() if path_exists(spark, table) else 0
+    held = read_keyed_table(spark, table).count()
     days = [
         r["day"]
         for r in spark.read.parquet(file_days).where(F.col("day").isNotNull())
         .orderBy("day").collect()
     ]
+    check_keys = resuming
     for day in days:
         if day in done:
             continue
         lines = spark.read.parquet(staged).where(F.col("day") == F.lit(day)).select("line")
-        result = ingest_lines(spark, lines, table, tz)
+        result = ingest_lines(spark, lines, table, tz, check_keys=check_keys)
+        check_keys = False
         held += result.added
         spark.createDataFrame(
             [(day, result.added, held)], "day date, added bigint, held bigint"

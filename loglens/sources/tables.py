@@ -47,17 +47,18 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_ROWS_SCHEMA).parquet(path)
 
 
-def upsert_rows(spark: SparkSession, rows: DataFrame, path: str) -> int:
+def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, check_keys: bool = True) -> int:
     """Appends the rows whose ``row_key`` the table lacks; returns how many were added.
 
     The table is created on first use. The anti join reads only the stored
     keys (column pruning) and lets Spark pick the join: a broadcast when the
     stored keys are small by its size estimate, else a sort-merge join on
-    evenly spread MD5 keys. The count comes from an observation on the write
-    itself, not a second pass.
+    evenly spread MD5 keys. ``check_keys=False`` skips the join, for callers
+    that know the table holds none of the keys. The count comes from an
+    observation on the write itself, not a second pass.
     """
     added = Observation()
-    if path_exists(spark, path):
+    if check_keys and path_exists(spark, path):
         stored = spark.read.schema(LOG_ROWS_SCHEMA).parquet(path).select("row_key")
         rows = rows.join(stored, "row_key", "left_anti")
     rows = rows.select(*LOG_ROWS_SCHEMA.fieldNames()).observe(

@@ -57,6 +57,52 @@ def test_backfill_by_day_resumes(spark, workdir):
     assert again.count() == 2 and read_keyed_table(spark, table).count() == 4
 
 
+def _two_day_source(spark, workdir):
+    src = f"{workdir}/lines"
+    day1 = lines_frame(spark, DAY1, source="/logs/x/access.log.2031-07-01")
+    day2 = lines_frame(spark, DAY2, source="/logs/x/access.log.2031-07-02")
+    day1.unionByName(day2).write.parquet(src)
+    return src
+
+
+def test_backfill_into_a_table_holding_rows(spark, workdir):
+    src = _two_day_source(spark, workdir)
+    table, progress = f"{workdir}/table", f"{workdir}/progress"
+    ing.ingest_lines(spark, lines_frame(spark, [DAY2[1]]), table)
+    got = sorted((str(r.day), r.added, r.held) for r in
+                 ing.backfill_by_day(spark, [src], table, progress).collect())
+    assert got == [("2031-07-01", 3, 4), ("2031-07-02", 0, 4)]
+    keys = [r.row_key for r in read_keyed_table(spark, table).collect()]
+    assert len(keys) == len(set(keys)) == 4
+
+
+def test_backfill_resumes_after_a_day_written_but_not_recorded(spark, workdir, monkeypatch):
+    src = _two_day_source(spark, workdir)
+    table, progress = f"{workdir}/table", f"{workdir}/progress"
+    original = ing.ingest_lines
+    calls = []
+
+    def stop_after_second_write(*args, **kwargs):
+        result = original(*args, **kwargs)
+        calls.append(result)
+        if len(calls) == 2:
+            raise RuntimeError("stopped before the day was recorded")
+        return result
+
+    monkeypatch.setattr(ing, "ingest_lines", stop_after_second_write)
+    try:
+        ing.backfill_by_day(spark, [src], table, progress)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(ing, "ingest_lines", original)
+    assert calls[1].added == 1 and read_keyed_table(spark, table).count() == 4
+    got = sorted((str(r.day), r.added, r.held) for r in
+                 ing.backfill_by_day(spark, [src], table, progress).collect())
+    assert got == [("2031-07-01", 3, 3), ("2031-07-02", 0, 4)]
+    keys = [r.row_key for r in read_keyed_table(spark, table).collect()]
+    assert len(keys) == len(set(keys)) == 4
+
+
 def test_incremental_totals_survive_a_repeat(spark, workdir):
     keyed, totals = f"{workdir}/table", f"{workdir}/totals"
     day1, day2 = lines_frame(spark, DAY1), lines_frame(spark, DAY2)
