@@ -58,6 +58,31 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Most input keys a store probe broadcasts: 16-byte keys, so at most about 32 MB.
+PROBE_MAX_KEYS = 2_000_000
+
+
+def rows_absent_from_store(
+    rows: DataFrame, cells: DataFrame, probe_store: bool = False
+) -> DataFrame:
+    """Keyed log rows whose key has no cell in the store; see ``merge_lines_into_store``.
+
+    With ``probe_store`` the input's keys are counted first; up to
+    ``PROBE_MAX_KEYS`` of them are broadcast into a semi join over the
+    store's key column, so the store is scanned but not shuffled, and only
+    the keys found are made distinct and joined. Beyond that bound, or
+    without ``probe_store``, the input is anti-joined against the distinct
+    stored keys.
+    """
+    rows = rows.withColumn("_key", F.unhex("row_key"))
+    stored_keys = cells.select(F.col("row_key").alias("_key"))
+    keys = rows.select("_key")
+    if probe_store and keys.count() <= PROBE_MAX_KEYS:
+        found = stored_keys.join(F.broadcast(keys), "_key", "left_semi").distinct()
+        return rows.join(found, "_key", "left_anti")
+    return rows.join(stored_keys.distinct(), "_key", "left_anti")
+
+
 def merge_lines_into_store(
     spark: SparkSession,
     store: list[str] | tuple[str, ...],
@@ -73,23 +98,17 @@ def merge_lines_into_store(
     a key's several cells collapse map-side, and the join reuses the
     distinct's partitioning on the key, so the store side is shuffled once,
     one row per key. With ``probe_store`` (for small inputs such as stream
-    batches) the input's keys are looked up in the store instead: a semi
-    join whose build side is the input's keys, broadcast by Spark when their
-    measured size is small, so the store's key column is scanned but not
-    shuffled, and the anti join runs against the few keys found. Bad-date
+    batches) the input's keys are looked up in the store instead: when their
+    count is within ``PROBE_MAX_KEYS`` they are broadcast into a semi join,
+    so the store's key column is scanned but not shuffled, and the anti join
+    runs against the few keys found. Bad-date
     lines add nothing. Running it again adds nothing. Returns the number of
     keys added.
     """
     from pyspark.sql import Observation
 
     rows, _ = load_rows(lines, tz)
-    rows = rows.withColumn("_key", F.unhex("row_key"))
-    stored_keys = store_cells(spark, list(store) + [delta]).select(F.col("row_key").alias("_key"))
-    if probe_store:
-        stored_keys = stored_keys.join(rows.select("_key"), "_key", "left_semi")
-    else:
-        stored_keys = stored_keys.distinct()
-    fresh = rows.join(stored_keys, "_key", "left_anti")
+    fresh = rows_absent_from_store(rows, store_cells(spark, list(store) + [delta]), probe_store)
     added = Observation()
     fresh = fresh.select(*LOG_ROW_COLUMNS).observe(added, F.count(F.lit(1)).alias("keys"))
     append_cells(log_rows_to_cells(fresh), delta)

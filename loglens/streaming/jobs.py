@@ -171,8 +171,8 @@ def merge_store_stream(
     Each micro-batch looks its keys up in the store and adds the rows whose
     key is absent, which makes a replay harmless. The lookup scans the
     store's key column once per batch without shuffling it (the batch's keys
-    are the broadcast side when small), so a batch costs a key scan plus
-    work in proportion to its own size.
+    are broadcast when their count is within a checked bound), so a batch
+    costs a key scan plus work in proportion to its own size.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:

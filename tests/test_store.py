@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import pytest
-
 import datetime as dt
 import hashlib
 
+import pytest
+
 from loglens.operators import store as st
 from loglens.operators.totals import host_totals
 from loglens.plans import store as stp
-from loglens.sources.cells import CELLS_SCHEMA
+from loglens.plans.ingest import load_rows
+from loglens.sources.cells import CELLS_SCHEMA, read_cells
 
 # Made-up stored lines and hosts for the test.
 LINE_A = 'a.example - - [01/Jul/2031:00:00:00 +0000] "GET / HTTP/1.0" 200 0010'
@@ -149,3 +150,15 @@ def test_merge_adds_only_absent_keys(spark, workdir, probe_store):
     rows = {r.line: r for r in st.flatten_log_cells(stp.store_cells(spark, [base, delta])).collect()}
     assert len(rows) == 4
     assert rows[LINE_A].date_ms == 1940644800000  # stored value kept
+
+
+def test_probing_a_store_does_not_shuffle_its_keys(spark, sf001):
+    new = 'd.example - - [03/Jul/2031:00:00:00 +0000] "GET / HTTP/1.0" 200 1'
+    rows, _ = load_rows(spark.createDataFrame([(LINE_A,), (new,)], "line string"))
+    cells = read_cells(spark, f"{sf001}/log_cells.parquet")
+    absent = stp.rows_absent_from_store(rows, cells, probe_store=True)
+    assert sorted(r.line for r in absent.collect()) == sorted([LINE_A, new])
+    absent.write.format("noop").mode("overwrite").save()
+    plan = absent._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
+    assert "hashpartitioning(row_key" not in plan  # the store's keys are never shuffled
