@@ -9,7 +9,7 @@ from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +27,20 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
+def text_function(
+    spark: SparkSession, function: Callable[[list[str]], list], kind: str
+) -> Callable[[str], Column]:
+    """A column function from one that takes a batch of whole texts; null texts arrive as empty."""
+    share_package(spark)
+    arrow_type = to_arrow_schema(StructType.fromDDL(f"value {kind}")).field(0).type
+
+    @F.arrow_udf(kind)
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array(function(texts.to_pylist()), arrow_type)
+
+    return lambda column: run(F.coalesce(column, F.lit("")))
+
+
 def map_arrow(
     frame: DataFrame,
     function: Callable[[Iterator[dict[str, list]]], Iterator[Iterable[tuple]]],
@@ -48,13 +62,6 @@ def map_arrow(
     return frame.mapInArrow(run, schema)
 
 
-def map_rows(
-    frame: DataFrame, function: Callable[[dict[str, list]], Iterable[tuple]], schema: str
-) -> DataFrame:
-    """``map_arrow`` for a function that treats each batch by itself."""
-    return map_arrow(frame, lambda batches: map(function, batches), schema)
-
-
 def share_package(spark: SparkSession) -> None:
     """Sends this package's code to the executors, which may not have it installed."""
     archive = _archive()

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loglens.llm import packing, token_counts
+from loglens.llm import decontamination, license_scan, packing, secret_scan, token_counts
 from loglens.llm.documents import read_table
 
 
@@ -22,11 +23,81 @@ def vocabulary(name: str) -> str:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds 4,096 tokens."""
-    docs = read_table(spark, data_dir, "documents")
-    return token_counts.count_tokens(docs, vocabulary("piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, vocabulary("piece_bpe_32k.model")).drop("text")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their places in windows of 2,048 tokens."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in 13-word passages of benchmark items.
+
+    ``n_items`` counts the items found and ``items_sha256`` is a digest of their
+    ids; a twentieth of a document's words makes it contaminated.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, read_table(spark, data_dir, "benchmark"))
+    ids = F.array_sort(F.array_compact(F.array_distinct("passages.item_id")))
+    n_hit = decontamination.words_covered(F.col("passages"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(ids).cast("long").alias("n_items"),
+        F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"),
+        decontamination.contaminated(n_hit, F.col("n_words")).alias("contaminated"),
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of secrets in each document as ``kind:start:end``, and counts of the common kinds.
+
+    ``base_sha256`` is a digest of the assigned credentials, access keys and
+    hexadecimal keys alone, so that a change of other rules leaves it as it is.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    common = ("assign", "access", "hex")
+    secrets = F.col("secrets")
+    base = F.filter(secrets, lambda s: s["kind"].isin(*common))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    return secret_scan.find_secrets(docs).select(
+        "doc_id",
+        *(
+            F.size(F.filter(secrets, lambda s, kind=kind: s["kind"] == kind))
+            .cast("long")
+            .alias(f"n_{kind}")
+            for kind in common
+        ),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(secrets).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License labels of each document, and where the plain license phrases stand."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    detections = F.col("detections")
+    phrases = F.filter(detections, lambda d: d["phrase"])
+
+    def labels(found: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+
+    return license_scan.find_licenses(docs).select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["first"]).alias("first_word"),
+        F.array_max(phrases["first"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(detections).alias("labels"),
+        F.coalesce(F.array_max(detections["weight"]), F.lit(0.0)).alias("score"),
+    )

@@ -11,6 +11,7 @@ once per distinct word while the worker remembers it.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import batched
 from pathlib import Path
@@ -19,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.documents import id_and_text, map_rows
+from loglens.llm.documents import text_function
 
 SPACE = "▁"
 #: A cut: the first space of a run. The model treats its space symbol as a space.
@@ -48,7 +49,7 @@ class WordTokenCounter:
         ) + self._model.encode(" b", out_type=str) + [SPACE]:
             raise ValueError("the model changes or drops spaces")
 
-    def count(self, texts: list[str]) -> list[int]:
+    def count(self, texts: Iterable[str]) -> list[int]:
         """Tokens of each whole text, without begin and end tokens."""
         split = [_words(text) for text in texts]
         if len(self._counts) > _REMEMBERED_WORDS:
@@ -72,24 +73,24 @@ def _counter(model: bytes) -> WordTokenCounter:
 
 
 def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` for every row of ``docs``.
+    """``docs`` with the UTF-8 length and the token count of every whole text.
 
-    Counts are those of the SentencePiece model for the whole text. A null text
-    counts as empty: 0 bytes, 0 tokens. Repeated rows and null ids are counted
-    like any others; an empty table gives an empty result; columns other than
-    ``doc_id`` and ``text`` are ignored. The model file is read here and sent to
-    the workers, which need no copy of it.
+    Adds ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens);
+    columns of ``docs`` with these names are replaced. A null text counts as
+    empty: 0 bytes, 0 tokens. Repeated rows and null ids are counted like any
+    others. The model file is read here and sent to the workers, which need no
+    copy of it.
     """
-    model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    spark = docs.sparkSession
+    model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 
-    def count(columns: dict[str, list]) -> list[tuple]:
+    def count(texts: list[str]) -> list[int]:
         counter = _counter(model.value)
-        return [
-            (doc_id, n_bytes, n_tokens)
-            for rows in batched(zip(*columns.values()), _TEXTS_AT_ONCE)
-            for (doc_id, n_bytes, _), n_tokens in zip(rows, counter.count([r[2] for r in rows]))
-        ]
-
-    texts = id_and_text(docs).select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
-    counted = map_rows(texts, count, "doc_id long, n_bytes long, n_tokens long")
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+        return [n for some in batched(texts, _TEXTS_AT_ONCE) for n in counter.count(some)]
+
+    return docs.withColumns(
+        {
+            "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
+            "n_tokens": text_function(spark, count, "long")(F.col("text")),
+        }
+    ).withColumn("over_limit", F.col("n_tokens") > limit)
