@@ -69,14 +69,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
             F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
         )
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda s: s["kind"] == kind)).cast("long")
+
     return secret_scan.find_secrets(docs).select(
         "doc_id",
-        *(
-            F.size(F.filter(secrets, lambda s, kind=kind: s["kind"] == kind))
-            .cast("long")
-            .alias(f"n_{kind}")
-            for kind in common
-        ),
+        *(count(kind).alias(f"n_{kind}") for kind in common),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(secrets).alias("spans"),
     )
