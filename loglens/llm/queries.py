@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, license_scan, packing, secret_scan, token_counts
+from loglens.llm import decontamination, license_scan, packing, quality, secret_scan, token_counts
 from loglens.llm.documents import read_table
 
 
@@ -99,3 +99,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(detections).alias("labels"),
         F.coalesce(F.array_max(detections["weight"]), F.lit(0.0)).alias("score"),
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of each document and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "source", "text")
+    measured = quality.measure(docs).select("doc_id", "lang", "source", "n_lines", *quality.MEASURES)
+    return quality.judge(measured.checkpoint()).select(
+        "doc_id", *quality.MEASURES, "base_failed", "kept"
+    )
