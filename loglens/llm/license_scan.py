@@ -56,8 +56,9 @@ def signatures() -> tuple[Signature, ...]:
 def detect(text: bytes, rules: tuple[Signature, ...]) -> list[tuple]:
     """(label, first word, end word, phrase, weight) of what the rules find in normalised text."""
     kept: list[tuple[int, int, Signature]] = []
-    for rule in rules:
-        if rule.keyword in text:
+    present = {keyword for keyword in {rule.keyword for rule in rules} if keyword in text}
+    for rule in rules if present else ():
+        if rule.keyword in present:
             for match in rule.expression.finditer(text):
                 start, end = match.span()
                 if rule.phrase or not any(a <= start and end <= b for a, b, _ in kept):

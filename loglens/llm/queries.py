@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, license_scan, packing, quality, secret_scan, token_counts
+from loglens.llm import decontamination, license_scan, packing, pseudonyms, quality, secret_scan, token_counts
 from loglens.llm.documents import read_table
 
 
@@ -108,3 +108,19 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(measured.checkpoint()).select(
         "doc_id", *quality.MEASURES, "base_failed", "kept"
     )
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal data, and how many of each kind it has.
+
+    The key comes from the environment variable ``PSEUDONYM_KEY``; without it, a
+    fixed key for trial runs is used, which protects nobody.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    key = os.environ.get("PSEUDONYM_KEY", "trial run")
+    return pseudonyms.pseudonymise(docs, key).select(
+        "doc_id",
+        "text",
+        F.size("replaced").cast("long").alias("n_replaced"),
+        F.array_join("replaced", ",").alias("kinds"),
+    )
