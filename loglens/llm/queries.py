@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import decontamination, license_scan, packing, pseudonyms, quality, secret_scan, token_counts
+from loglens.llm import (
+    decontamination,
+    language,
+    license_scan,
+    packing,
+    pseudonyms,
+    quality,
+    secret_scan,
+    token_counts,
+)
 from loglens.llm.documents import read_table
 
 
@@ -124,3 +133,10 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("replaced").cast("long").alias("n_replaced"),
         F.array_join("replaced", ",").alias("kinds"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of each document; a fifth of them is never learned from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identify_languages(docs, vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return found.select("doc_id", "held_out", "lang_pred", "score")
