@@ -5,7 +5,7 @@ from __future__ import annotations
 import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,6 +62,13 @@ def map_arrow(
     return frame.mapInArrow(run, schema)
 
 
+def map_rows(
+    frame: DataFrame, function: Callable[[dict[str, list]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """``map_arrow`` for a function that treats each batch by itself."""
+    return map_arrow(frame, partial(map, function), schema)
+
+
 def share_package(spark: SparkSession) -> None:
     """Sends this package's code to the executors, which may not have it installed."""
     archive = _archive()

@@ -16,6 +16,7 @@ from loglens.llm import (
     decontamination,
     language,
     license_scan,
+    ngram_join,
     packing,
     pseudonyms,
     quality,
@@ -140,3 +141,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     found = language.identify_languages(docs, vocabulary("byte_bpe_multi_50k.tiktoken"))
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word n-grams, by smallest id."""
+    docs = read_table(spark, data_dir, "documents")
+    return ngram_join.similar_documents(docs, size=3, percent=90)
