@@ -156,3 +156,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     return profiles.join(component, "key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def keep_one_per_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their group, columns unchanged.
+
+    An id stands for one document, so repeated rows stay or go together. Rows
+    without an id or without words stay.
+    """
+    groups = similar_documents(docs, size, percent)
+    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

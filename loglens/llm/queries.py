@@ -16,6 +16,7 @@ from loglens.llm import (
     decontamination,
     language,
     license_scan,
+    line_dedup,
     ngram_join,
     packing,
     pseudonyms,
@@ -147,3 +148,9 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word n-grams, by smallest id."""
     docs = read_table(spark, data_dir, "documents")
     return ngram_join.similar_documents(docs, size=3, percent=90)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that stand earlier in it or in another one."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs)

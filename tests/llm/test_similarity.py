@@ -9,7 +9,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from loglens.llm import linking, ngram_join
+from loglens.llm import line_dedup, linking, ngram_join
+from loglens.llm.words import words
 
 
 def smallest_reachable(ids, links):
@@ -80,3 +81,65 @@ def test_sketches_never_exceed_the_difference():
         a, b = (np.unique(rng.integers(5000, size=rng.integers(1, 900)).astype(np.uint64) << np.uint64(20)) for _ in range(2))
         bits = sum((x ^ y).bit_count() if x ^ y >= 0 else ((x ^ y) % 2**64).bit_count() for x, y in zip(ngram_join.sketch(a), ngram_join.sketch(b)))
         assert bits <= len(np.setxor1d(a, b))
+
+
+def distance(a, b):
+    """The textbook table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(last + (x != y), row[j] + 1, row[j - 1] + 1)
+    return row[-1]
+
+
+def test_edit_distance():
+    rng = random.Random(8)
+    for _ in range(2000):
+        a, b = (rng.choices("abc", k=rng.randrange(90 if rng.random() < 0.1 else 8)) for _ in range(2))
+        assert line_dedup.edit_distance(a, b) == distance(a, b)
+
+
+@pytest.mark.parametrize("broadcast", [0, 1_000_000])
+def test_lines_against_all_pairs(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast)
+    rng = random.Random(9)
+    bases = [[f"w{rng.randrange(900)}" for _ in range(length)] for length in (3, 12, 60, 300)]
+    lines = [edited(rng, base, rng.choice([0, 0, 1, 1, 2, 9])) for base in bases for _ in range(30)]
+    texts = ["\n".join(rng.choices([*lines, "", "#", "Ab c!", "ab C"], k=rng.randrange(1, 9))) for _ in range(150)]
+    texts += [None, "", "\n", "\n".join(["again and again"] * 40)]
+    rng.shuffle(texts)
+    rows = [(i, t, "z") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed string")
+
+    places = [(i, n, tuple(words(line))) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n"))]
+    distinct = list(dict.fromkeys(w for *_, w in places if w))
+    hashes = line_dedup.simhashes([list(w) for w in distinct])
+    links = [
+        (i, j)
+        for i, j in combinations(range(len(distinct)), 2)
+        if ((hashes[i] ^ hashes[j]) % 2**64).bit_count() <= 3
+        and 10 * distance(distinct[i], distinct[j]) <= max(len(distinct[i]), len(distinct[j]))
+        and min(len(distinct[i]), len(distinct[j])) >= 10
+    ]
+    assert len(links) > 20
+    group = smallest_reachable(range(len(distinct)), links)
+    number, seen, want = {w: i for i, w in enumerate(distinct)}, set(), {i: [] for i in range(len(texts))}
+    for i, n, found in places:
+        line = (texts[i] or "").split("\n")[n]
+        if not found or group[number[found]] not in seen:
+            want[i].append(line)
+        if found:
+            seen.add(group[number[found]])
+    for row in line_dedup.dedup_lines(docs).collect():
+        before = texts[row.doc_id]
+        assert row.text == (None if before is None else "\n".join(want[row.doc_id]))
+        assert row.n_removed == (before or "").count("\n") + 1 - len(want[row.doc_id])
+
+
+def test_lines_with_odd_ids(spark):
+    rows = [(None, "a b\nc"), (4, "x\na b"), (4, "x\na b"), (4, "c\nx"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in line_dedup.dedup_lines(docs).orderBy("doc_id", "n_removed").collect()]
+    assert len(got) == 5 and sum(t.split("\n").count("a b") for _, t, _ in got if t) == 2
+    assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
