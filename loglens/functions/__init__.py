@@ -16,6 +16,7 @@ from loglens.functions.parse import (
     with_log_fields,
 )
 from loglens.functions.text import (
+    fold_case,
     with_java_double_text,
     key_hex,
     ntz_literal,
@@ -32,6 +33,7 @@ __all__ = [
     "PATH_SEGMENT_PATTERN",
     "STATUS_PATTERN",
     "epoch_millis",
+    "fold_case",
     "with_java_double_text",
     "key_hex",
     "ntz_literal",

@@ -136,14 +136,14 @@ def epoch_millis(local_millis: Column, tz: str = "UTC") -> Column:
 
 
 def status_class(line: Column | str = "line") -> Column:
-    """``2xx``, ``3xx``, ... for a matched line's three-digit status, ``other`` for any other code.
+    """``2xx`` to ``5xx`` for a matched line's three-digit status, ``other`` for any other code.
 
     Meant for lines already known to match the accepted form; the pattern
     reads only the end of the line.
     """
     line = F.col(line) if isinstance(line, str) else line
     code = F.regexp_extract(line, STATUS_PATTERN, 1)
-    return F.when(F.length(code) == 3, F.concat(F.substring(code, 1, 1), F.lit("xx"))).otherwise(
+    return F.when(code.rlike("^[2-5]..$"), F.concat(F.substring(code, 1, 1), F.lit("xx"))).otherwise(
         F.lit("other")
     )
 

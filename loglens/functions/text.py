@@ -97,3 +97,13 @@ def ntz_literal(value) -> Column:
     """
     text = value if isinstance(value, str) else value.isoformat(sep=" ")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def fold_case(text: Column | str) -> Column:
+    """Text in lower case, character by character.
+
+    ``lower`` alone looks at the place of a capital sigma in its word, and turns a
+    dotted capital I into two characters.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))

@@ -193,9 +193,9 @@ def load_outcome_counts(lines: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def file_day(source: Column | str = "source") -> Column:
-    """The date in ``yyyy-mm-dd`` form that ends a log file's path."""
+    """The date in ``yyyy-mm-dd`` form that ends a log file's path; NULL where there is none."""
     source = F.col(source) if isinstance(source, str) else source
-    return F.to_date(F.regexp_extract(source, r"(\d{4}-\d{2}-\d{2})$", 1), "yyyy-MM-dd")
+    return F.regexp_extract(source, r"(\d{4}-\d{2}-\d{2})$", 1).try_cast("date")
 
 
 def event_day(date_ms: Column | str = "date_ms") -> Column:

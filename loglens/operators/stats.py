@@ -49,7 +49,8 @@ def _moment_aggs(x: Column, y: Column) -> list[Column]:
 
 
 def _sum_double(name: str) -> Column:
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+    """A sum as a number: 0 without points, and NULL when it overflowed."""
+    return F.when(F.col("_n") > 0, F.col(name).cast("double")).otherwise(0.0)
 
 
 def _defined() -> Column:

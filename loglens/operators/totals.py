@@ -123,7 +123,8 @@ def host_share(totals: DataFrame) -> DataFrame:
     literals, so the store is not scanned again and no row moves to a single
     partition. ``byte_share`` is NULL when no bytes were sent at all.
     """
-    grand = totals.agg(F.sum("requests").alias("r"), F.sum("total_bytes").alias("b")).first()
+    bytes_ = F.col("total_bytes").cast("decimal(38,0)")  # all hosts together may exceed 64 bits
+    grand = totals.agg(F.sum("requests").alias("r"), F.sum(bytes_).alias("b")).first()
     all_requests = float(grand["r"] or 0)
     all_bytes = float(grand["b"] or 0)
     byte_share = F.col("total_bytes") / F.lit(all_bytes) if all_bytes else F.lit(None)

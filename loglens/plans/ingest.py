@@ -10,6 +10,7 @@ table ends up the same.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,15 @@ from loglens.operators.lines import (
     build_log_rows,
     fail_on_bad_dates,
     file_day,
+    is_bad_date,
     skip_bad_dates,
 )
-from loglens.sources.lines import read_log_lines
-from loglens.sources.tables import LOG_ROWS_SCHEMA, path_exists, read_keyed_table, upsert_rows
+from loglens.sources.lines import read_lines, read_log_lines
+from loglens.sources.tables import observed, path_exists, read_keyed_table, upsert_rows
 
 SKIP, FAIL = "skip", "fail"
+#: Files that a backfill stages for each day, at most.
+_FILES_PER_DAY = 32
 
 
 @dataclass
@@ -74,7 +78,11 @@ def ingest_lines(
         if created and on_bad_date == FAIL:
             _remove_own_folder(spark, table)
         raise
-    dropped = int(observation.get.get("dropped", 0)) if observation is not None else None
+    if observation is None:
+        return LoadResult(added)
+    dropped = observed(observation, "dropped")
+    if dropped is None:
+        dropped = build_log_rows(lines, tz).where(is_bad_date()).count()
     return LoadResult(added, dropped)
 
 
@@ -84,14 +92,17 @@ def ingest_logs(
     table: str,
     tz: str = "UTC",
     on_bad_date: str = SKIP,
+    text: bool = False,
 ) -> LoadResult:
     """Loads line tables (paths, folders or globs) into the keyed table at ``table``.
 
+    With ``text`` the paths are raw log files instead.
+
     ``tz`` is the zone the clock times in the lines are read in; the offset
     written in each line is ignored. ``on_bad_date='skip'`` drops lines whose
     date cannot be read and reports how many; ``'fail'`` aborts the load.
     """
-    return ingest_lines(spark, read_log_lines(spark, *paths), table, tz, on_bad_date)
+    return ingest_lines(spark, read_lines(spark, *paths, text=text), table, tz, on_bad_date)
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -106,9 +117,7 @@ def upsert_loads(
     spark: SparkSession, loads: list[DataFrame], table: str, tz: str = "UTC"
 ) -> list[tuple[int, int, int]]:
     """Runs loads in order into one table: ``(load_no, added, total)`` per load."""
-    total = 0
-    if path_exists(spark, table):
-        total = spark.read.parquet(table).count()
+    total = read_keyed_table(spark, table).count()
     report = []
     for number, lines in enumerate(loads, start=1):
         result = ingest_lines(spark, lines, table, tz)
@@ -149,14 +158,20 @@ def rezone_reload(
 
 
 def load_one_file(
-    spark: SparkSession, paths: list[str] | tuple[str, ...], source: str, table: str
+    spark: SparkSession,
+    paths: list[str] | tuple[str, ...],
+    source: str,
+    table: str,
+    text: bool = False,
 ) -> LoadResult:
     """Loads the lines of one log file, failing the whole load on an unreadable date.
 
-    The file is selected with a filter on ``source`` that reaches the Parquet
-    scan; other files are not read. After a failure the table is as before.
+    The file is selected with a filter on ``source`` that reaches the scan; other
+    files are not read. With ``text`` the paths are raw log files, and ``source``
+    is a file's full path as Spark names it. After a failure the table is as
+    before.
     """
-    lines = read_log_lines(spark, *paths).where(F.col("source") == source)
+    lines = read_lines(spark, *paths, text=text).where(F.col("source") == source)
     return ingest_lines(spark, lines, table, on_bad_date=FAIL)
 
 
@@ -169,13 +184,16 @@ def backfill_by_day(
 ) -> DataFrame:
     """Loads deliveries one file day at a time, oldest first, resumable after any day.
 
-    A file's day is the date ending its path. The distinct lines are staged
-    once with the first day they appear on, partitioned by that day, so each
-    day's load reads only its own partition; every file day is reported, a
-    day whose lines all came earlier with 0 added. Each finished day appends
-    ``(day, added, held)`` to the ``progress`` table, ``held`` being the
-    table's rows after that day; a rerun skips recorded
-    days, so it adds nothing. Returns the progress table.
+    A file's day is the date ending its path; files without one come last, as a
+    NULL day. Returns ``day, added, held`` for every day of the deliveries:
+    the rows this run added, and the rows of the table after that day. A day
+    that an earlier run finished adds 0.
+
+    The distinct lines are staged once with the first day they appear on,
+    partitioned by that day, so each day's load reads only its own partition.
+    Staging and the record of finished days belong to the delivered files: the
+    same files resume, other files are staged anew in the same ``progress``
+    folder.
 
     Stored keys are looked up at most twice per run, not once per day. The
     staged days hold disjoint lines, so a day cannot meet an earlier day's
@@ -184,45 +202,35 @@ def backfill_by_day(
     first unfinished day, whose rows may have been committed just before the
     previous run stopped. Every other day is a plain append.
     """
-    staged = f"{progress}/_staged"
-    file_days = f"{progress}/_file_days"
+    lines = read_log_lines(spark, *paths)
+    files = "\n".join(sorted(lines.inputFiles()))
+    progress = f"{progress}/{hashlib.md5(files.encode()).hexdigest()}"
+    staged, file_days, log = (f"{progress}/{name}" for name in ("lines", "file_days", "finished"))
     resuming = path_exists(spark, f"{staged}/_SUCCESS")
     if not resuming:
-        lines = read_log_lines(spark, *paths)
         first_day = lines.groupBy("line").agg(F.min(file_day("source")).alias("day"))
-        if path_exists(spark, table):
-            stored = spark.read.schema(LOG_ROWS_SCHEMA).parquet(table).select("row_key")
-            first_day = (
-                first_day.withColumn("row_key", row_key("line"))
-                .join(stored, "row_key", "left_anti")
-                .drop("row_key")
-            )
-        first_day.write.mode("overwrite").partitionBy("day").parquet(staged)
+        stored = read_keyed_table(spark, table).select("row_key")
+        new = first_day.withColumn("row_key", row_key("line")).join(stored, "row_key", "left_anti")
+        spread = F.pmod(F.xxhash64("line"), F.lit(_FILES_PER_DAY))
+        new.select("line", "day").repartition("day", spread).write.mode("overwrite").partitionBy(
+            "day"
+        ).parquet(staged)
     if not path_exists(spark, f"{file_days}/_SUCCESS"):
-        sources = spark.read.parquet(*paths).select("source").distinct()
-        sources.select(file_day("source").alias("day")).distinct().write.mode(
-            "overwrite"
-        ).parquet(file_days)
-    log = f"{progress}/days"
+        days = lines.select(file_day("source").alias("day")).distinct()
+        days.write.mode("overwrite").parquet(file_days)
     done = set()
     if path_exists(spark, log):
-        finished = spark.read.parquet(log)
-        done = {r["day"] for r in finished.select("day").collect()}
+        done = {r.day for r in spark.read.parquet(log).select("day").collect()}
     held = read_keyed_table(spark, table).count()
-    days = [
-        r["day"]
-        for r in spark.read.parquet(file_days).where(F.col("day").isNotNull())
-        .orderBy("day").collect()
-    ]
-    check_keys = resuming
-    for day in days:
-        if day in done:
-            continue
-        lines = spark.read.parquet(staged).where(F.col("day") == F.lit(day)).select("line")
-        result = ingest_lines(spark, lines, table, tz, check_keys=check_keys)
-        check_keys = False
-        held += result.added
-        spark.createDataFrame(
-            [(day, result.added, held)], "day date, added bigint, held bigint"
-        ).write.mode("append").parquet(log)
-    return spark.read.parquet(log)
+    check_keys, report = resuming, []
+    for day in [r.day for r in spark.read.parquet(file_days).orderBy(F.asc_nulls_last("day")).collect()]:
+        added = 0
+        if day not in done:
+            of_day = spark.read.schema("line string, day date").parquet(staged)
+            of_day = of_day.where(F.col("day").eqNullSafe(F.lit(day).cast("date"))).select("line")
+            added = ingest_lines(spark, of_day, table, tz, check_keys=check_keys).added
+            check_keys = False
+            held += added
+            spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(log)
+        report.append((day, added, held))
+    return spark.createDataFrame(report, "day date, added bigint, held bigint")

@@ -6,6 +6,7 @@ the shared checkpoint location, and returns a DataFrame over what it wrote.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 
@@ -25,6 +26,7 @@ from loglens.sources.tables import (
     LOG_ROWS_SCHEMA,
     path_exists,
     read_keyed_table,
+    upsert_rows,
     write_text_report,
 )
 
@@ -118,92 +120,67 @@ def host_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed, totals = f"{work}/table", f"{work}/totals"
     access = read_log_lines(spark, table(data_dir, ACCESS_LINES))
     late = read_log_lines(spark, table(data_dir, LATE_LINES))
-    last = incremental_totals(spark, [access, late, late], keyed, totals)
+    loads = [(ACCESS_LINES, access), (LATE_LINES, late), (f"{LATE_LINES} again", late)]
+    last = incremental_totals(spark, loads, keyed, totals)
     return spark.read.parquet(last)
 
 
 def incremental_totals(
-    spark: SparkSession, loads: list[DataFrame], keyed: str, totals: str, tz: str = "UTC"
-) -> str:
-    """Runs the loads in order, keeping versioned host totals; returns the newest totals folder."""
-    newest = None
-    for number, lines in enumerate(loads, start=1):
-        newest = apply_load(spark, lines, keyed, totals, number, tz=tz)
-    return newest
-
-
-def _done_versions(spark: SparkSession, totals: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(totals)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_DONE")):
-            done.append(int(name[2:]))
-    return sorted(done)
-
-
-def apply_load(
     spark: SparkSession,
-    lines: DataFrame,
+    loads: list[tuple[str, DataFrame]],
     keyed: str,
     totals: str,
-    number: int,
-    by: list[str] | None = None,
     tz: str = "UTC",
 ) -> str:
-    """Applies load ``number`` to the keyed table and the versioned totals; returns its version.
+    """Runs named loads in order, keeping versioned host totals; returns the newest totals folder.
+
+    A load is known by its name: one that was finished under this name, in this
+    or an earlier call, is skipped.
+    """
+    for name, lines in loads:
+        apply_load(spark, lines, keyed, totals, name, tz)
+    return f"{totals}/v={max(finished_loads(spark, totals).values())}"
+
+
+def finished_loads(spark: SparkSession, totals: str) -> dict[str, int]:
+    """The version that each finished load wrote, by the load's name."""
+    done = f"{totals}/_finished"
+    if not path_exists(spark, done):
+        return {}
+    return {r.name: r.version for r in spark.read.parquet(done).collect()}
+
+
+def apply_load(
+    spark: SparkSession, lines: DataFrame, keyed: str, totals: str, name: str, tz: str = "UTC"
+) -> None:
+    """Applies the load called ``name`` to the keyed table and the versioned totals.
 
     Steps, each safe to repeat: (1) stage the rows this load adds (keys the
-    table lacks), kept once staged; (2) write totals version ``number`` as
-    the newest earlier version plus the staged rows' totals per ``by`` keys
-    and host; (3) append the staged rows to the keyed table by key; (4) mark
-    the version done. A finished load is skipped, so a repeat adds nothing.
+    table lacks), kept once staged; (2) write the next version of the totals,
+    the newest one plus the staged rows' totals per host; (3) append the
+    staged rows to the keyed table by key; (4) record the load as finished. A
+    finished load is skipped, so a repeat adds nothing.
     """
-    by = list(by or [])
-    version = f"{totals}/v={number}"
-    done = _done_versions(spark, totals)
-    if number in done:
-        return version
-    earlier = [v for v in done if v < number]
-    staged = f"{totals}/_added/load={number}"
+    finished = finished_loads(spark, totals)
+    if name in finished:
+        return
+    newest = max(finished.values(), default=0)
+    staged = f"{totals}/_added/{hashlib.md5(name.encode()).hexdigest()}"
     if not path_exists(spark, f"{staged}/_SUCCESS"):
         rows, _ = ing.load_rows(lines, tz)
-        if path_exists(spark, keyed):
-            stored = spark.read.schema(LOG_ROWS_SCHEMA).parquet(keyed).select("row_key")
-            rows = rows.join(stored, "row_key", "left_anti")
-        rows.write.mode("overwrite").parquet(staged)
+        stored = read_keyed_table(spark, keyed).select("row_key")
+        rows.join(stored, "row_key", "left_anti").write.mode("overwrite").parquet(staged)
     added = spark.read.schema(LOG_ROWS_SCHEMA).parquet(staged)
-    if by:
-        from loglens.operators.totals import daily_host_totals as per_day
-
-        delta = per_day(added)
-    else:
-        delta = host_totals(added)
-    if earlier:
-        delta = delta.unionByName(spark.read.parquet(f"{totals}/v={earlier[-1]}"))
-    merged = delta.groupBy(*by, "host").agg(
+    merged = host_totals(added)
+    if newest:
+        merged = merged.unionByName(spark.read.parquet(f"{totals}/v={newest}"))
+    merged = merged.groupBy("host").agg(
         F.sum("requests").alias("requests"), checked_byte_sum("total_bytes").alias("total_bytes")
     )
-    merged.write.mode("overwrite").parquet(version)
-    from loglens.sources.tables import upsert_rows
-
+    merged.write.mode("overwrite").parquet(f"{totals}/v={newest + 1}")
     upsert_rows(spark, added, keyed)
-    spark.createDataFrame([(number,)], "load_no int").write.mode("overwrite").parquet(
-        f"{version}/_DONE"
-    )
-    return version
-
-
-def newest_totals(spark: SparkSession, totals: str) -> DataFrame:
-    """The newest finished version of a versioned totals table."""
-    done = _done_versions(spark, totals)
-    if not done:
-        raise ValueError(f"no finished totals under {totals}")
-    return spark.read.parquet(f"{totals}/v={done[-1]}")
+    record = spark.createDataFrame([(name, newest + 1)], "name string, version int")
+    record.write.mode("append").parquet(f"{totals}/_finished")
 
 
 def merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +189,7 @@ def merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_log_lines(spark, *deliveries(data_dir))
     added = stp.merge_lines_into_store(spark, store(data_dir), delta, lines)
     log.info("merge_into_store added %d keys", added)
-    return flatten_log_cells(stp.store_cells(spark, store(data_dir) + [delta]))
+    return flatten_log_cells(stp.store_cells(spark, store(data_dir), delta))
 
 
 def merge_and_correlate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,7 +206,7 @@ def reparse_store_dates(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
     delta = f"{new_workdir(spark, 'reparse_store_dates')}/cells"
     changed = stp.reparse_store(spark, store(data_dir), delta, tz)
     log.info("reparse_store_dates changed %d keys", changed)
-    return flatten_log_cells(stp.store_cells(spark, store(data_dir) + [delta]))
+    return flatten_log_cells(stp.store_cells(spark, store(data_dir), delta))
 
 
 def write_log_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import ntz_literal
@@ -18,14 +18,20 @@ from loglens.operators.stats import correlation_report
 from loglens.operators.store import parsed_store_rows, store_rows
 from loglens.operators.totals import host_totals
 from loglens.plans.ingest import load_rows
-from loglens.sources.cells import FIELD_CELLS, append_cells, log_rows_to_cells, read_cells
-from loglens.sources.tables import path_exists, write_text_report
+from loglens.sources.cells import FIELD_CELLS, LINE_CELL, append_cells, log_rows_to_cells, read_cells
+from loglens.sources.tables import observed, path_exists, read_keyed_table, write_text_report
 
 
-def store_cells(spark: SparkSession, paths: list[str] | tuple[str, ...]) -> DataFrame:
-    """Cells of a store given as base table and delta folders (missing deltas skipped)."""
-    present = [p for p in paths if path_exists(spark, p)]
-    return read_cells(spark, *present)
+def store_cells(
+    spark: SparkSession, paths: list[str] | tuple[str, ...], delta: str | None = None
+) -> DataFrame:
+    """Cells of a store given as cell tables (paths, folders or globs).
+
+    ``delta`` is a folder that a merge or repair appends to, and may not exist
+    yet; every other path must.
+    """
+    added = [delta] if delta and path_exists(spark, delta) else []
+    return read_cells(spark, *paths, *added)
 
 
 def correlate_store(
@@ -38,7 +44,18 @@ def correlate_store(
     store is scanned once.
     """
     cells = store_cells(spark, store)
-    report = correlation_report(host_totals(parsed_store_rows(cells)))
+    return _reported(spark, correlation_report(host_totals(parsed_store_rows(cells))), out)
+
+
+def correlate_table(spark: SparkSession, table: str, out: str | None = None) -> DataFrame:
+    """Correlation report over the hosts of a keyed log table; written to ``out`` when given."""
+    if not path_exists(spark, table):
+        raise FileNotFoundError(f"no keyed log table at {table}")
+    rows = read_keyed_table(spark, table)
+    return _reported(spark, correlation_report(host_totals(rows)), out)
+
+
+def _reported(spark: SparkSession, report: DataFrame, out: str | None) -> DataFrame:
     if out is None:
         return report
     write_text_report(report, out)
@@ -58,29 +75,15 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Most input keys a store probe broadcasts: 16-byte keys, so at most about 32 MB.
-PROBE_MAX_KEYS = 2_000_000
-
+def rows_absent_from_store(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Keyed log rows whose key has no cell in the store.
 
-def rows_absent_from_store(
-    rows: DataFrame, cells: DataFrame, probe_store: bool = False
-) -> DataFrame:
-    """Keyed log rows whose key has no cell in the store; see ``merge_lines_into_store``.
-
-    With ``probe_store`` the input's keys are counted first; up to
-    ``PROBE_MAX_KEYS`` of them are broadcast into a semi join over the
-    store's key column, so the store is scanned but not shuffled, and only
-    the keys found are made distinct and joined. Beyond that bound, or
-    without ``probe_store``, the input is anti-joined against the distinct
-    stored keys.
+    Every stored key has a raw line cell, so the keys of those cells, one per
+    version, are all that the anti join reads of the store.
     """
-    rows = rows.withColumn("_key", F.unhex("row_key"))
-    stored_keys = cells.select(F.col("row_key").alias("_key"))
-    keys = rows.select("_key")
-    if probe_store and keys.count() <= PROBE_MAX_KEYS:
-        found = stored_keys.join(F.broadcast(keys), "_key", "left_semi").distinct()
-        return rows.join(found, "_key", "left_anti")
-    return rows.join(stored_keys.distinct(), "_key", "left_anti")
+    stored = cells.where((F.col("family") == LINE_CELL[0]) & (F.col("qualifier") == LINE_CELL[1]))
+    keys = stored.select(F.lower(F.hex("row_key")).alias("row_key"))
+    return rows.join(keys, "row_key", "left_anti")
 
 
 def merge_lines_into_store(
@@ -89,30 +92,19 @@ def merge_lines_into_store(
     delta: str,
     lines: DataFrame,
     tz: str = "UTC",
-    probe_store: bool = False,
 ) -> int:
     """Adds the keyed rows of ``lines`` whose key the store lacks, as cells in ``delta``.
 
-    Stored keys keep their values even where a fresh load would differ. The
-    anti join reads only the binary keys of the store, made distinct first:
-    a key's several cells collapse map-side, and the join reuses the
-    distinct's partitioning on the key, so the store side is shuffled once,
-    one row per key. With ``probe_store`` (for small inputs such as stream
-    batches) the input's keys are looked up in the store instead: when their
-    count is within ``PROBE_MAX_KEYS`` they are broadcast into a semi join,
-    so the store's key column is scanned but not shuffled, and the anti join
-    runs against the few keys found. Bad-date
+    Stored keys keep their values even where a fresh load would differ. Bad-date
     lines add nothing. Running it again adds nothing. Returns the number of
     keys added.
     """
-    from pyspark.sql import Observation
-
     rows, _ = load_rows(lines, tz)
-    fresh = rows_absent_from_store(rows, store_cells(spark, list(store) + [delta]), probe_store)
     added = Observation()
+    fresh = rows_absent_from_store(rows, store_cells(spark, store, delta))
     fresh = fresh.select(*LOG_ROW_COLUMNS).observe(added, F.count(F.lit(1)).alias("keys"))
     append_cells(log_rows_to_cells(fresh), delta)
-    return int(added.get.get("keys", 0))
+    return observed(added, "keys") or 0
 
 
 def reparse_store(
@@ -127,9 +119,7 @@ def reparse_store(
     versions stay. Returns the number of keys changed; a second run changes
     none.
     """
-    from pyspark.sql import Observation
-
-    cells = store_cells(spark, list(store) + [delta])
+    cells = store_cells(spark, store, delta)
     rows = store_rows(cells, with_last_ts=True)
     stored_names = ["host", "date_ms", "path", "bytes"]
     stored = rows.select(
@@ -164,7 +154,7 @@ def reparse_store(
         F.unhex("row_key").alias("row_key"), new_ts.alias("ts"), F.explode(new_cells).alias("c")
     ).select("row_key", "c.family", "c.qualifier", "ts", "c.value")
     append_cells(out, delta)
-    return int(counted.get.get("keys", 0))
+    return observed(counted, "keys") or 0
 
 
 def write_rows_as_cells(rows: DataFrame, out: str, ts: dt.datetime | None = None) -> None:

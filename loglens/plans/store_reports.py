@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions import path_segment
+from loglens.functions import fold_case, path_segment
 from loglens.operators import store as st
 from loglens.operators import totals as tot
 from loglens.operators.approx import (
@@ -140,7 +140,7 @@ def correlate_without_hosts(
 def correlate_case_folded_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host correlation with host names compared without case."""
     rows = st.parsed_store_rows(_cells(spark, data_dir))
-    return correlation_report(tot.host_totals(rows, host=F.lower(F.col("host"))))
+    return correlation_report(tot.host_totals(rows, host=fold_case("host")))
 
 
 def host_bytes_regression(spark: SparkSession, data_dir: str) -> DataFrame:

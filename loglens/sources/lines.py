@@ -53,6 +53,12 @@ def read_log_text(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, *paths: str, text: bool = False) -> DataFrame:
+    """``source`` and ``line`` of a delivery: line tables, or raw log files with ``text``."""
+    lines = read_log_text(spark, *paths) if text else read_log_lines(spark, *paths)
+    return lines.select("source", "line")
+
+
 def union_inputs(*inputs: DataFrame) -> DataFrame:
     """UNION ALL of any number of line inputs, columns matched by name."""
     if not inputs:

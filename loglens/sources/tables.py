@@ -9,6 +9,7 @@ rewritten. One writer per table at a time.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -41,10 +42,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed log table's rows (empty when the table does not exist yet)."""
+    """The keyed log table's rows (empty when the table does not exist yet).
+
+    Loads write files into the table's folder and streams into ``batch_id=N``
+    folders below it; all are read alike.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_ROWS_SCHEMA)
-    return spark.read.schema(LOG_ROWS_SCHEMA).parquet(path)
+    return spark.read.schema(LOG_ROWS_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+
+
+def read_loaded_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that loads, not streams, have written to the keyed table."""
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*.parquet")
+    fs = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.globStatus(files):
+        return spark.createDataFrame([], LOG_ROWS_SCHEMA)
+    return spark.read.schema(LOG_ROWS_SCHEMA).parquet(f"{path}/*.parquet")
+
+
+def observed(observation: Observation, name: str) -> int | None:
+    """An observed count after its action, or None when Spark had no rows to observe.
+
+    Adaptive execution drops a part of the plan, and what it observes, once it
+    finds that the part has no effect on the result.
+    """
+    try:
+        return int(observation.get[name])
+    except (KeyError, Py4JJavaError):  # Spark cannot convert the row that is missing
+        return None
 
 
 def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, check_keys: bool = True) -> int:
@@ -59,13 +85,12 @@ def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, check_keys: boo
     """
     added = Observation()
     if check_keys and path_exists(spark, path):
-        stored = spark.read.schema(LOG_ROWS_SCHEMA).parquet(path).select("row_key")
-        rows = rows.join(stored, "row_key", "left_anti")
+        rows = rows.join(read_keyed_table(spark, path).select("row_key"), "row_key", "left_anti")
     rows = rows.select(*LOG_ROWS_SCHEMA.fieldNames()).observe(
         added, F.count(F.lit(1)).alias("rows")
     )
     rows.write.mode("append").parquet(path)
-    return int(added.get.get("rows", 0))
+    return observed(added, "rows") or 0
 
 
 def write_text_report(report: DataFrame, path: str) -> None:

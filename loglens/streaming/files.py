@@ -16,20 +16,24 @@ from loglens.functions import strip_bom
 from loglens.sources.lines import LINES_SCHEMA
 
 
+#: Size of the files that a micro-batch takes, unless a job says otherwise.
+BATCH_BYTES = 1 << 30
+
+
 def deliver(lines: DataFrame, landing: str) -> None:
     """Drops a delivery of ``source, offset, line`` rows into the landing folder as new files."""
     lines.select("source", "offset", "line").write.mode("append").parquet(landing)
 
 
-def arriving_lines(spark: SparkSession, landing: str, files_per_trigger: int = 8) -> DataFrame:
+def arriving_lines(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the landing folder's rows, byte-order mark removed.
 
-    ``files_per_trigger`` bounds each micro-batch, so a backlog is worked off
-    in steps of known size rather than in one huge batch.
+    ``batch_bytes`` bounds the files of each micro-batch by their size (a larger
+    file comes alone), so a backlog is worked off in steps of known size.
     """
     stream = (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
     return stream.select("source", "offset", strip_bom().alias("line"))

@@ -6,9 +6,9 @@ across the shuffle partitions and checkpointed with each batch), so a
 micro-batch costs work in proportion to its own size. Outputs are written so
 that a replayed batch cannot land twice: Parquet file sinks with their commit
 log, or ``foreachBatch`` writing each batch to its own ``batch_id=N`` folder
-with overwrite. The store merge is the exception: it checks arriving keys
-against the existing store with an anti join in each batch. For long-running
-streams, use the RocksDB state store provider.
+with overwrite. The store merge and the loader also check arriving keys against
+what was stored by other means, with an anti join in each batch. For
+long-running streams, use the RocksDB state store provider.
 
 The ``(spark, data_dir)`` functions at the end deliver the first delivery,
 run the stream until it has caught up, stop it, deliver the late delivery
@@ -25,11 +25,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import lines as ops
 from loglens.operators.stats import correlation_report
+from loglens.operators.totals import daily_host_totals, host_totals
 from loglens.plans import store as stp
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, store, table
 from loglens.plans.workspace import new_workdir
-from loglens.sources.tables import read_keyed_table, write_text_report
-from loglens.streaming.files import arriving_lines, deliver, first_seen, run_until_caught_up
+from loglens.sources.tables import (
+    observed,
+    read_keyed_table,
+    read_loaded_rows,
+    write_text_report,
+)
+from loglens.streaming.files import (
+    BATCH_BYTES,
+    arriving_lines,
+    deliver,
+    first_seen,
+    run_until_caught_up,
+)
 
 
 def _foreach(
@@ -72,9 +84,9 @@ def new_log_rows(lines: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def ingest_stream(
     spark: SparkSession, landing: str, table_path: str, checkpoint: str, tz: str = "UTC",
-    files_per_trigger: int = 8,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Keys, parses and appends lines not seen before to the keyed table.
+    """Keys, parses and appends lines that neither the stream nor a load has stored before.
 
     Each micro-batch is written to its own ``batch_id=N`` folder of the table
     with overwrite, so a replayed batch replaces its own output instead of
@@ -84,127 +96,122 @@ def ingest_stream(
     metrics = f"{table_path}_metrics"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Observation
-
         session = batch.sparkSession
-        dropped = Observation()
-        kept = batch.observe(dropped, F.count_if(ops.is_bad_date()).alias("dropped")).where(
-            ~ops.is_bad_date()
+        loaded = read_loaded_rows(session, table_path).select("row_key")
+        kept, bad_dates = ops.skip_bad_dates(batch)
+        kept.join(loaded, "row_key", "left_anti").write.mode("overwrite").parquet(
+            _batch_path(table_path, batch_id)
+        )
+        dropped = session.createDataFrame(
+            [(batch_id, observed(bad_dates, "dropped"))], "batch_id bigint, dropped bigint"
         )
-        kept.write.mode("overwrite").parquet(_batch_path(table_path, batch_id))
-        session.createDataFrame(
-            [(batch_id, int(dropped.get.get("dropped", 0)))], "batch_id bigint, dropped bigint"
-        ).write.mode("overwrite").parquet(_batch_path(metrics, batch_id))
+        dropped.write.mode("overwrite").parquet(_batch_path(metrics, batch_id))
 
-    rows = new_log_rows(arriving_lines(spark, landing, files_per_trigger), tz)
+    rows = new_log_rows(arriving_lines(spark, landing, batch_bytes), tz)
     return _foreach(rows, checkpoint, step)
 
 
 def dedup_lines_stream(
-    spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 8
+    spark: SparkSession, landing: str, out: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Writes each distinct line once, the first time it arrives, to a Parquet sink."""
-    deduped = first_seen(arriving_lines(spark, landing, files_per_trigger))
+    deduped = first_seen(arriving_lines(spark, landing, batch_bytes))
     return _file_sink(deduped, out, checkpoint)
 
 
 def totals_stream(
     spark: SparkSession, landing: str, totals: str, checkpoint: str,
-    by: list[str] | None = None, tz: str = "UTC", files_per_trigger: int = 8,
+    by: list[str] | None = None, tz: str = "UTC", batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Per-host (or per ``by`` key and host) totals of distinct parsed lines, kept as state.
 
     Deduplication by key and the grouped totals are both stateful operators
-    of one query; each micro-batch writes the complete totals to its own
-    ``batch_id=N`` folder (overwrite, so a replay is harmless). The newest
-    folder is the current state. Totals are as many rows as hosts, far fewer
-    than lines.
+    of one query; each micro-batch writes the totals that it changed to its own
+    ``batch_id=N`` folder (overwrite, so a replay is harmless).
+    ``newest_totals`` reads the current ones.
     """
-    from loglens.operators.totals import daily_host_totals, host_totals
-
-    rows = new_log_rows(arriving_lines(spark, landing, files_per_trigger), tz)
+    rows = new_log_rows(arriving_lines(spark, landing, batch_bytes), tz)
     parsed = rows.where(F.col("date_ms").isNotNull())
-    grouped = daily_host_totals(parsed) if by else host_totals(parsed)
+    return _changes(daily_host_totals(parsed) if by else host_totals(parsed), totals, checkpoint)
+
+
+def _changes(grouped: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Writes the groups that each micro-batch changed to a folder of its own."""
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(totals, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
-    return _foreach(grouped, checkpoint, step, mode="complete")
+    return _foreach(grouped, checkpoint, step, mode="update")
 
 
-def newest_totals(spark: SparkSession, totals: str) -> DataFrame:
-    """The totals written by the newest finished micro-batch."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(totals)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    finished = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(root)
-        if st.getPath().getName().startswith("batch_id=")
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return spark.read.parquet(_batch_path(totals, max(finished)))
+def newest_totals(spark: SparkSession, totals: str, keys: tuple[str, ...] = ("host",)) -> DataFrame:
+    """The latest row of each group that a stream of changes has written."""
+    changes = spark.read.parquet(totals)
+    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
+    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
+    return newest.select(*keys, "newest.*")
 
 
 def quarantine_stream(
     spark: SparkSession, landing: str, quarantine: str, checkpoint: str,
-    tz: str = "UTC", files_per_trigger: int = 8,
+    tz: str = "UTC", batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Routes every input row whose date cannot be read to the quarantine table.
 
-    Rows are deduplicated by ``(source, offset)`` in the stream's state, so a
-    re-sent file or a replayed batch adds no duplicate; the file sink's commit
+    These rows alone are deduplicated by ``(source, offset)`` in the stream's
+    state, so a re-sent file or a replayed batch adds no duplicate; the file sink's commit
     log makes each batch land once. The other lines go to the loader, which
     reads the same landing folder with its own checkpoint (``ingest_stream``).
     """
-    rows = arriving_lines(spark, landing, files_per_trigger).dropDuplicates(["source", "offset"])
-    bad = ops.parse_lines(rows, tz).where(ops.is_bad_date())
-    return _file_sink(bad.select("source", "offset", "line", "date_text"), quarantine, checkpoint)
+    bad = ops.parse_lines(arriving_lines(spark, landing, batch_bytes), tz).where(ops.is_bad_date())
+    first = bad.select("source", "offset", "line", "date_text").dropDuplicates(["source", "offset"])
+    return _file_sink(first, quarantine, checkpoint)
 
 
 def merge_store_stream(
     spark: SparkSession, landing: str, base: list[str], delta: str, checkpoint: str,
-    tz: str = "UTC", files_per_trigger: int = 8,
+    tz: str = "UTC", batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Upserts arriving lines into the log store as new cells; stored keys never change.
 
     Each micro-batch looks its keys up in the store and adds the rows whose
-    key is absent, which makes a replay harmless. The lookup scans the
-    store's key column once per batch without shuffling it (the batch's keys
-    are broadcast when their count is within a checked bound), so a batch
-    costs a key scan plus work in proportion to its own size.
+    key is absent, which makes a replay harmless. Every batch reads the keys of
+    the store, so batches should be large; ``batch_bytes`` sets their size.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        stp.merge_lines_into_store(batch.sparkSession, base, delta, batch, tz, probe_store=True)
+        stp.merge_lines_into_store(batch.sparkSession, base, delta, batch, tz)
 
-    return _foreach(arriving_lines(spark, landing, files_per_trigger), checkpoint, step)
+    return _foreach(arriving_lines(spark, landing, batch_bytes), checkpoint, step)
 
 
 def load_counts_stream(
-    spark: SparkSession, landing: str, rows_path: str, checkpoint: str, tz: str = "UTC",
-    files_per_trigger: int = 8,
+    spark: SparkSession, landing: str, counts: str, checkpoint: str, tz: str = "UTC",
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Records the load outcome of each ``(source, offset)`` once as rows arrive.
+    """Keeps per-file counts of positions, distinct lines and load outcomes as rows arrive.
 
-    Positions are deduplicated in the stream's state and appended through a
-    file sink; ``outcome_counts`` sums the outcome table per file, so counts
-    are current after every batch.
+    Positions and line digests of each file are deduplicated in the stream's
+    state, and the counts are state too; each micro-batch writes the counts of
+    the files it changed. ``newest_totals`` with ``source`` as key reads them.
     """
-    rows = arriving_lines(spark, landing, files_per_trigger).dropDuplicates(["source", "offset"])
-    outcomes = ops.parse_lines(rows, tz).select("source", "offset", "line", "outcome")
-    return _file_sink(outcomes, rows_path, checkpoint)
-
-
-def outcome_counts(rows: DataFrame) -> DataFrame:
-    """Per file: positions, distinct lines, and positions per load outcome."""
-    return rows.groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("line").alias("distinct_lines"),
-        F.count_if(F.col("outcome") == ops.PARSED).alias(ops.PARSED),
-        F.count_if(F.col("outcome") == ops.RAW_ONLY).alias(ops.RAW_ONLY),
-        F.count_if(F.col("outcome") == ops.BAD_DATE).alias(ops.BAD_DATE),
+    rows = arriving_lines(spark, landing, batch_bytes)
+    outcomes = ops.parse_lines(rows, tz).select("source", "offset", "outcome")
+    lines = rows.select("source", F.unhex(F.md5("line")).alias("digest")).dropDuplicates()
+    both = (
+        outcomes.dropDuplicates(["source", "offset"])
+        .select("source", "outcome")
+        .unionByName(lines.select("source", F.lit(None).cast("string").alias("outcome")))
+    )
+    grouped = both.groupBy("source").agg(
+        F.count("outcome").alias("rows"),
+        F.count_if(F.col("outcome").isNull()).alias("distinct_lines"),
+        *(
+            F.count_if(F.col("outcome") == outcome).alias(outcome)
+            for outcome in (ops.PARSED, ops.RAW_ONLY, ops.BAD_DATE)
+        ),
     )
+    return _changes(grouped, counts, checkpoint)
 
 
 def _deliver_and_run(
@@ -238,7 +245,7 @@ def _totals_job(spark: SparkSession, data_dir: str, name: str, by=None) -> DataF
     _deliver_and_run(
         spark, data_dir, landing, lambda: totals_stream(spark, landing, totals, ckpt, by=by)
     )
-    return newest_totals(spark, totals)
+    return newest_totals(spark, totals, (*(by or ()), "host"))
 
 
 def host_totals_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,12 +294,12 @@ def merge_store_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _deliver_and_run(
         spark, data_dir, landing, lambda: merge_store_stream(spark, landing, base, delta, ckpt)
     )
-    return flatten_log_cells(stp.store_cells(spark, base + [delta]))
+    return flatten_log_cells(stp.store_cells(spark, base, delta))
 
 
 def load_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file load outcome counts kept while both deliveries stream in."""
     work = new_workdir(spark, "load_counts_stream")
-    landing, rows, ckpt = f"{work}/landing", f"{work}/outcomes", f"{work}/checkpoint"
-    _deliver_and_run(spark, data_dir, landing, lambda: load_counts_stream(spark, landing, rows, ckpt))
-    return outcome_counts(spark.read.parquet(rows))
+    landing, counts, ckpt = f"{work}/landing", f"{work}/counts", f"{work}/checkpoint"
+    _deliver_and_run(spark, data_dir, landing, lambda: load_counts_stream(spark, landing, counts, ckpt))
+    return newest_totals(spark, counts, ("source",))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from line_frames import lines_frame
 from loglens.functions import path_segment, status_class
 from loglens.operators import lines as ops
 from loglens.plans import ingest as ing

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as hs
 
-from conftest import lines_frame
+from line_frames import lines_frame
 from loglens.plans import ingest as ing
 from loglens.plans import loads as ld
+from loglens.plans import store as stp
+from loglens.sources.lines import read_log_text
 from loglens.sources.tables import read_keyed_table
 
 # Made-up log lines for the test.
@@ -54,7 +57,8 @@ def test_backfill_by_day_resumes(spark, workdir):
     got = sorted((str(r.day), r.added, r.held) for r in first.collect())
     assert got == [("2031-07-01", 3, 3), ("2031-07-02", 1, 4)]
     again = ing.backfill_by_day(spark, [src], table, progress)
-    assert again.count() == 2 and read_keyed_table(spark, table).count() == 4
+    assert sorted((r.added, r.held) for r in again.collect()) == [(0, 4), (0, 4)]
+    assert read_keyed_table(spark, table).count() == 4
 
 
 def _two_day_source(spark, workdir):
@@ -98,7 +102,7 @@ def test_backfill_resumes_after_a_day_written_but_not_recorded(spark, workdir, m
     assert calls[1].added == 1 and read_keyed_table(spark, table).count() == 4
     got = sorted((str(r.day), r.added, r.held) for r in
                  ing.backfill_by_day(spark, [src], table, progress).collect())
-    assert got == [("2031-07-01", 3, 3), ("2031-07-02", 0, 4)]
+    assert got == [("2031-07-01", 0, 4), ("2031-07-02", 0, 4)]
     keys = [r.row_key for r in read_keyed_table(spark, table).collect()]
     assert len(keys) == len(set(keys)) == 4
 
@@ -106,9 +110,10 @@ def test_backfill_resumes_after_a_day_written_but_not_recorded(spark, workdir, m
 def test_incremental_totals_survive_a_repeat(spark, workdir):
     keyed, totals = f"{workdir}/table", f"{workdir}/totals"
     day1, day2 = lines_frame(spark, DAY1), lines_frame(spark, DAY2)
-    ld.incremental_totals(spark, [day1, day2, day2], keyed, totals)
+    loads = [("one", day1), ("two", day2), ("two again", day2)]
+    ld.incremental_totals(spark, loads, keyed, totals)
     # Running the same loads again, as after a restart, changes nothing.
-    newest = ld.incremental_totals(spark, [day1, day2, day2], keyed, totals)
+    newest = ld.incremental_totals(spark, loads, keyed, totals)
     got = {r.host: (r.requests, r.total_bytes) for r in spark.read.parquet(newest).collect()}
     assert got == {"a.example": (1, 10), "b.example": (1, 20), "c.example": (1, 30)}
 
@@ -135,3 +140,43 @@ def test_result_ignores_order_and_partitioning(spark, order, parts):
         if "Foo" not in line
     )
     assert got == want
+
+
+def test_later_deliveries_are_loaded(spark, workdir):
+    keyed, totals = f"{workdir}/table", f"{workdir}/totals"
+    day1, day2 = lines_frame(spark, DAY1), lines_frame(spark, DAY2)
+    ld.incremental_totals(spark, [("one", day1)], keyed, totals)
+    newest = ld.incremental_totals(spark, [("two", day2)], keyed, totals)
+    assert {r.host for r in spark.read.parquet(newest).collect()} == {"a.example", "b.example", "c.example"}
+
+    table, progress = f"{workdir}/backfilled", f"{workdir}/progress"
+    for number, lines in enumerate((day1, lines_frame(spark, DAY2, source="/logs/access.log"))):
+        lines.write.parquet(f"{workdir}/delivery{number}")
+        report = ing.backfill_by_day(spark, [f"{workdir}/delivery{number}"], table, progress)
+    assert [tuple(r) for r in report.collect()] == [(None, 1, 4)]
+
+
+def test_loads_that_add_nothing(spark, workdir):
+    """With joins that adaptive execution removes once it knows that a side is empty."""
+    table = f"{workdir}/table"
+    ing.ingest_lines(spark, lines_frame(spark, DAY1), table)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        bad = 'a.example - - [03/Foo/2031:00:00:00 +0000] "GET / HTTP/1.0" 200 1'
+        for lines, dropped in (([], 0), ([bad], 1), (DAY1[:1], 0)):
+            assert ing.ingest_lines(spark, lines_frame(spark, lines), table) == ing.LoadResult(0, dropped)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_from_text_files_to_the_report(spark, workdir):
+    files = Path(workdir, "logs")
+    files.mkdir()
+    (files / "access.log").write_text("\n".join(DAY1 + DAY2))
+    ing.ingest_logs(spark, [str(files)], f"{workdir}/table", text=True)
+    report = stp.correlate_table(spark, f"{workdir}/table", f"{workdir}/report")
+    assert {r.stat: r.value for r in report.collect()}["n"] == 3 and report.count() == 8
+    (files / "good.log").write_text(DAY2[1])
+    source = {r.source for r in read_log_text(spark, str(files)).collect() if r.source.endswith("good.log")}.pop()
+    assert ing.load_one_file(spark, [str(files)], source, f"{workdir}/one", text=True).added == 1

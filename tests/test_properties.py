@@ -9,7 +9,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as hs
 
-from conftest import lines_frame
+from line_frames import lines_frame
 from loglens.functions import LOG_LINE_PATTERN
 from loglens.operators.stats import correlation_report
 from loglens.operators.totals import host_totals

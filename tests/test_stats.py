@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from loglens.functions import fold_case, status_class
 from loglens.operators.stats import (
     STAT_LABELS,
     correlation_report,
@@ -14,6 +15,7 @@ from loglens.operators.stats import (
     regression,
     unpivot_stats,
 )
+from loglens.operators.totals import host_share
 from loglens.plans.store import read_report
 from loglens.sources.tables import read_text_report, write_text_report
 
@@ -125,3 +127,21 @@ def test_shortest_double_text(spark):
     got = [r.t for r in with_java_double_text(df, "v", "t").collect()]
     assert got == ["1839.0", "1.0E7", "0.9836204", "2.0E23", "1.0E-5", "0.001", "9.9E-4",
                    "-2.5", "0.3333333333333333", "9999999.0"]
+
+
+def test_host_names_fold_character_by_character(spark):
+    names = ["\u039f\u0394\u039f\u03a3", "\u03bf\u03b4\u03bf\u03c3", "\u0130X.Example"]
+    frame = spark.createDataFrame([(n,) for n in names], "host string")
+    assert [r[0] for r in frame.select(fold_case("host")).collect()] == [names[1], names[1], "ix.example"]
+
+
+def test_shares_of_more_bytes_than_a_long_holds(spark):
+    rows = [("a", 1, 2**63 - 1), ("b", 3, 2**63 - 1)]
+    totals = spark.createDataFrame(rows, "host string, requests long, total_bytes long")
+    assert [(r.request_share, r.byte_share) for r in host_share(totals).orderBy("host").collect()] == [(0.25, 0.5), (0.75, 0.5)]
+
+
+def test_status_classes(spark):
+    line = 'h - - [01/Jul/2031:00:00:00 +0000] "GET / HTTP/1.0" {} 1'
+    frame = spark.createDataFrame([(line.format(c),) for c in (100, 200, 599, 600, 20)], "line string")
+    assert [r[0] for r in frame.select(status_class("line")).collect()] == ["other", "2xx", "5xx", "other", "other"]

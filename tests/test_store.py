@@ -133,32 +133,37 @@ def test_reparse_diff_and_repair(spark, workdir):
     delta = f"{workdir}/delta"
     assert stp.reparse_store(spark, [base], delta) == 1
     assert stp.reparse_store(spark, [base], delta) == 0
-    rows = {r.line: r for r in st.flatten_log_cells(stp.store_cells(spark, [base, delta])).collect()}
+    rows = {r.line: r for r in st.flatten_log_cells(stp.store_cells(spark, [base], delta)).collect()}
     assert rows[LINE_A].date_ms == 1940630400000
     assert spark.read.parquet(base).count() == 13  # old versions kept
 
 
-@pytest.mark.parametrize("probe_store", [False, True])
-def test_merge_adds_only_absent_keys(spark, workdir, probe_store):
+def test_merge_adds_only_absent_keys(spark, workdir):
     base = f"{workdir}/cells"
     make_store(spark, base)
     new = 'd.example - - [03/Jul/2031:00:00:00 +0000] "GET / HTTP/1.0" 200 1'
     lines = spark.createDataFrame([(LINE_A,), (new,), (new,)], "line string")
     delta = f"{workdir}/delta"
-    assert stp.merge_lines_into_store(spark, [base], delta, lines, probe_store=probe_store) == 1
-    assert stp.merge_lines_into_store(spark, [base], delta, lines, probe_store=probe_store) == 0
-    rows = {r.line: r for r in st.flatten_log_cells(stp.store_cells(spark, [base, delta])).collect()}
+    assert stp.merge_lines_into_store(spark, [base], delta, lines) == 1
+    assert stp.merge_lines_into_store(spark, [base], delta, lines) == 0
+    rows = {r.line: r for r in st.flatten_log_cells(stp.store_cells(spark, [base], delta)).collect()}
     assert len(rows) == 4
     assert rows[LINE_A].date_ms == 1940644800000  # stored value kept
 
 
-def test_probing_a_store_does_not_shuffle_its_keys(spark, sf001):
+def test_merge_reads_only_the_keys_of_line_cells(spark, sf001):
     new = 'd.example - - [03/Jul/2031:00:00:00 +0000] "GET / HTTP/1.0" 200 1'
     rows, _ = load_rows(spark.createDataFrame([(LINE_A,), (new,)], "line string"))
-    cells = read_cells(spark, f"{sf001}/log_cells.parquet")
-    absent = stp.rows_absent_from_store(rows, cells, probe_store=True)
+    absent = stp.rows_absent_from_store(rows, read_cells(spark, f"{sf001}/log_cells.parquet"))
     assert sorted(r.line for r in absent.collect()) == sorted([LINE_A, new])
-    absent.write.format("noop").mode("overwrite").save()
     plan = absent._jdf.queryExecution().executedPlan().toString()
-    assert "LeftSemi" in plan and "SortMergeJoin" not in plan
-    assert "hashpartitioning(row_key" not in plan  # the store's keys are never shuffled
+    assert "EqualTo(qualifier,line)" in plan
+    assert "ReadSchema: struct<row_key:binary,family:string,qualifier:string>" in plan
+
+
+def test_only_the_delta_may_be_absent(spark, workdir):
+    make_store(spark, f"{workdir}/base/one")
+    make_store(spark, f"{workdir}/base/two")
+    assert stp.store_cells(spark, [f"{workdir}/base/*"], f"{workdir}/delta").count() == 26
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stp.store_cells(spark, [f"{workdir}/mistyped"])

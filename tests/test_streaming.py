@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import lines_frame
+from line_frames import lines_frame
 from loglens.operators import lines as ops
 from loglens.plans import ingest as ing
 from loglens.sources.tables import read_keyed_table
@@ -36,7 +36,7 @@ def run_waves(spark, landing, start):
 
 def test_ingest_stream_equals_batch(spark, workdir):
     landing, table, ckpt = f"{workdir}/in", f"{workdir}/table", f"{workdir}/ckpt"
-    run_waves(spark, landing, lambda: jobs.ingest_stream(spark, landing, table, ckpt, files_per_trigger=1))
+    run_waves(spark, landing, lambda: jobs.ingest_stream(spark, landing, table, ckpt, batch_bytes=1))
     streamed = sorted(
         tuple(r) for r in read_keyed_table(spark, table).select(*ops.LOG_ROW_COLUMNS).collect()
     )
@@ -69,9 +69,22 @@ def test_load_counts_stream(spark, workdir):
     landing, out, ckpt = f"{workdir}/in", f"{workdir}/rows", f"{workdir}/ckpt"
     run_waves(spark, landing, lambda: jobs.load_counts_stream(spark, landing, out, ckpt))
     got = {r.source: (r.rows, r.parsed, r.raw_only, r.bad_date)
-           for r in jobs.outcome_counts(spark.read.parquet(out)).collect()}
+           for r in jobs.newest_totals(spark, out, ("source",)).collect()}
     assert got == {
         "/logs/e/access.log.2031-07-01": (3, 2, 0, 1),
         "/logs/e/access.log.2031-07-09": (3, 2, 1, 0),
     }
     assert ops.PARSED == "parsed"
+
+
+def test_streams_and_loads_share_a_table(spark, workdir):
+    landing, table, ckpt = f"{workdir}/in", f"{workdir}/table", f"{workdir}/ckpt"
+    first, second = waves(spark)
+    before = ing.ingest_lines(spark, first, table).added
+    deliver(second, landing)
+    run_until_caught_up(jobs.ingest_stream(spark, landing, table, ckpt))
+    extra = lines_frame(spark, [*WAVE1, *WAVE2, "one more line"])
+    assert before > 0 and ing.ingest_lines(spark, extra, table).added == 1
+    keys = [r.row_key for r in read_keyed_table(spark, table).collect()]
+    batch, _ = ing.load_rows(extra)
+    assert sorted(keys) == sorted(r.row_key for r in batch.collect())
