@@ -1,10 +1,11 @@
 """Grouping items by links between pairs, without listing all pairs of a group.
 
 Items that may be linked share a bucket. Most members of a large bucket are
-copies of one another, so each is compared with one hub of the bucket first.
-Only members that this leaves apart from the hub meet the other members, and
-only where they still belong to different groups. Every link lies inside a
-bucket, so the groups are exactly those of all links.
+copies of one another, so all are compared with one hub of the bucket first: the
+member that shares the most buckets with others, which is the one that the
+copies have changed least. Only members that this leaves apart from the hub meet
+the others of the bucket, and only where they still belong to different groups.
+Every link lies inside a bucket, so the groups are exactly those of all links.
 """
 
 from __future__ import annotations
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The rows ``bucket``, ``id`` of buckets with several members, with the smallest as ``hub``."""
-    hubs = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
-    return buckets.join(hubs.where("hub < last").drop("last"), "bucket").checkpoint()
+    """The distinct rows ``bucket``, ``id`` of buckets with several members, and each bucket's ``hub``."""
+    several = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("last"))
+    shared = buckets.join(several.where("least < last").select("bucket"), "bucket").checkpoint()
+    degrees = shared.groupBy("id").agg(F.count("*").alias("degree"))
+    hubs = shared.join(degrees, "id").groupBy("bucket").agg(F.max(F.struct("degree", "id")).alias("most"))
+    return shared.join(hubs.select("bucket", F.col("most.id").alias("hub")), "bucket").checkpoint()
 
 
 def link_groups(
@@ -33,25 +37,20 @@ def link_groups(
     ``id`` in them. ``alike`` rules out pairs by their traits cheaply; ``verify``
     keeps the pairs ``a``, ``b`` that are linked.
     """
-    one, other = traits.alias("one"), traits.alias("other")
-    stars = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
+    stars = members.where("id <> hub").select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
     near = (
         stars.distinct()
-        .join(one, F.col("a") == F.col("one.id"))
-        .join(other, F.col("b") == F.col("other.id"))
-        .where(alike(F.col("one.trait"), F.col("other.trait")))
+        .join(traits.select(F.col("id").alias("a"), F.col("trait").alias("trait_a")), "a")
+        .join(traits.select(F.col("id").alias("b"), F.col("trait").alias("trait_b")), "b")
+        .where(alike(F.col("trait_a"), F.col("trait_b")))
     )
     links = verify(near.select("a", "b")).checkpoint()
-    groups = components(links)
+    groups = components(links).checkpoint()
 
-    grouped = (
-        members.join(traits, "id")
-        .join(groups, "id", "left")
-        .withColumn("group", F.coalesce("group", "id"))
-    )
+    grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    grouped = grouped.join(traits, "id")
     hubs = grouped.where("id = hub").select("bucket", F.col("group").alias("hub_group"))
-    apart = grouped.join(hubs, "bucket").where("group <> hub_group").alias("one")
-    pairs = apart.join(
+    pairs = grouped.join(hubs, "bucket").where("group <> hub_group").alias("one").join(
         grouped.alias("other"),
         (F.col("one.bucket") == F.col("other.bucket"))
         & (F.col("one.group") != F.col("other.group"))
