@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PACKAGE = Path(__file__).resolve().parents[1]
+#: Rows that a function gets at once; an Arrow batch may hold 10,000 texts.
+ROWS_AT_ONCE = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,13 +32,17 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 def text_function(
     spark: SparkSession, function: Callable[[list[str]], list], kind: str
 ) -> Callable[[str], Column]:
-    """A column function from one that takes a batch of whole texts; null texts arrive as empty."""
+    """A column function from one that takes a few whole texts at once; null texts arrive as empty."""
     share_package(spark)
     arrow_type = to_arrow_schema(StructType.fromDDL(f"value {kind}")).field(0).type
 
     @F.arrow_udf(kind)
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(function(texts.to_pylist()), arrow_type)
+        parts = [
+            pa.array(function(texts.slice(at, ROWS_AT_ONCE).to_pylist()), arrow_type)
+            for at in range(0, len(texts), ROWS_AT_ONCE)
+        ]
+        return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
 
     return lambda column: run(F.coalesce(column, F.lit("")))
 
@@ -46,15 +52,21 @@ def map_arrow(
     function: Callable[[Iterator[dict[str, list]]], Iterator[Iterable[tuple]]],
     schema: str,
 ) -> DataFrame:
-    """Applies ``function`` to a task's batches, columns as lists; it yields output rows by the batch.
+    """Applies ``function`` to a task's rows, a few at a time with columns as lists.
 
-    Batches stream through a task, so memory holds one batch, never a partition.
+    It yields output rows by the batch. Rows stream through a task, so memory
+    never holds a whole partition.
     """
     share_package(frame.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in function(batch.to_pydict() for batch in batches):
+        few = (
+            batch.slice(at, ROWS_AT_ONCE).to_pydict()
+            for batch in batches
+            for at in range(0, len(batch), ROWS_AT_ONCE)
+        )
+        for rows in function(few):
             columns = list(zip(*rows)) or [()] * len(arrow)
             arrays = [pa.array(c, field.type) for c, field in zip(columns, arrow)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow)

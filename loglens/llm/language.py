@@ -31,7 +31,6 @@ LONGEST_WORD = 32
 _ROUNDS = 4
 _SMOOTHING = 0.01
 _REMEMBERED_WORDS = 400_000
-_TEXTS_AT_ONCE = 256
 _WORDS_AT_ONCE = 20_000
 
 
@@ -150,7 +149,7 @@ class LanguageModel:
             self._known.update(zip(some, range(len(self._known), len(self._known) + len(some))))
             self._scores = np.concatenate([self._scores, scores])
 
-    def predict(self, texts: tuple[str, ...]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its share of the likelihood."""
         split = [stretches(text) for text in texts]
         if len(self._known) > _REMEMBERED_WORDS:
@@ -212,7 +211,7 @@ def identify_languages(
     def predict(texts: list[str]) -> list[tuple[str, float]]:
         if not models:
             models.append(LanguageModel(_vocabulary(ranks.value), languages, chances.value))
-        return [best for some in batched(texts, _TEXTS_AT_ONCE) for best in models[0].predict(some)]
+        return models[0].predict(texts)
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     found = unknown

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, product
+from itertools import product
 from re import _constants as op
 from re import _parser as parser
 
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from loglens.llm.documents import text_function
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"
-_TEXTS_AT_ONCE = 256
 
 #: Alternatives; each is a set of lower-case trigrams that must all occur.
 Query = frozenset[frozenset[str]]
@@ -109,7 +108,7 @@ class SecretFinder:
         for trigram, i in self.number.items():
             self.slots[int.from_bytes(trigram.encode("latin-1"), "big")] = i + 1
 
-    def index(self, texts: tuple[str, ...]) -> np.ndarray:
+    def index(self, texts: list[str]) -> np.ndarray:
         """Posting lists: for each trigram, which texts contain it in any case."""
         encoded = [text.encode().lower() for text in texts]
         data = np.frombuffer(b"\0".join([*encoded, b"\0\0"]), np.uint8).astype(np.uint32)
@@ -127,7 +126,7 @@ class SecretFinder:
             chosen |= postings[[self.number[trigram] for trigram in need]].all(axis=0)
         return chosen
 
-    def find(self, texts: tuple[str, ...]) -> list[list[tuple[str, int, int]]]:
+    def find(self, texts: list[str]) -> list[list[tuple[str, int, int]]]:
         """(kind, start, end) of the secrets of each text, by start and then by rule."""
         found: list[list[tuple]] = [[] for _ in texts]
         postings = self.index(texts)
@@ -153,6 +152,6 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     def find(texts: list[str]) -> list[list[tuple[str, int, int]]]:
         if not finders:
             finders.append(SecretFinder(rules))
-        return [spans for some in batched(texts, _TEXTS_AT_ONCE) for spans in finders[0].find(some)]
+        return finders[0].find(texts)
 
     return docs.withColumn("secrets", text_function(docs.sparkSession, find, SPANS)(F.col("text")))

@@ -11,9 +11,7 @@ once per distinct word while the worker remembers it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from functools import lru_cache
-from itertools import batched
 from pathlib import Path
 
 import sentencepiece
@@ -26,7 +24,6 @@ SPACE = "▁"
 #: A cut: the first space of a run. The model treats its space symbol as a space.
 _CUT = re.compile(f"(?<=[^ {SPACE}]) ")
 _REMEMBERED_WORDS = 400_000
-_TEXTS_AT_ONCE = 64
 
 
 class WordTokenCounter:
@@ -49,7 +46,7 @@ class WordTokenCounter:
         ) + self._model.encode(" b", out_type=str) + [SPACE]:
             raise ValueError("the model changes or drops spaces")
 
-    def count(self, texts: Iterable[str]) -> list[int]:
+    def count(self, texts: list[str]) -> list[int]:
         """Tokens of each whole text, without begin and end tokens."""
         split = [_words(text) for text in texts]
         if len(self._counts) > _REMEMBERED_WORDS:
@@ -85,8 +82,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     model = spark.sparkContext.broadcast(Path(model_path).read_bytes())
 
     def count(texts: list[str]) -> list[int]:
-        counter = _counter(model.value)
-        return [n for some in batched(texts, _TEXTS_AT_ONCE) for n in counter.count(some)]
+        return _counter(model.value).count(texts)
 
     return docs.withColumns(
         {
