@@ -113,6 +113,18 @@ def build_log_rows(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     return parsed.select(row_key("line").alias("row_key"), *LOG_ROW_COLUMNS[1:])
 
 
+def distinct_requests(lines: DataFrame, tz: str = "UTC", *more: Column) -> DataFrame:
+    """The parsed rows of distinct lines without their text: ``host, date_ms, bytes``.
+
+    ``more`` are further columns made from a parsed line. Lines are parsed where
+    they are read, and told apart by their 16-byte digest, so reports that need no
+    text shuffle none.
+    """
+    parsed = parse_lines(lines.select("line"), tz).where(F.col("outcome") == PARSED)
+    digest = F.unhex(F.md5("line")).alias("digest")
+    return parsed.select(digest, "host", "date_ms", "bytes", *more).distinct().drop("digest")
+
+
 def is_bad_date(host: Column | str = "host", date_ms: Column | str = "date_ms") -> Column:
     host = F.col(host) if isinstance(host, str) else host
     date_ms = F.col(date_ms) if isinstance(date_ms, str) else date_ms
@@ -178,12 +190,13 @@ def quarantine_bad_dates(lines: DataFrame, tz: str = "UTC") -> DataFrame:
 def load_outcome_counts(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per source file: rows, distinct lines and rows per load outcome.
 
-    Lines are first counted per ``(source, line)``, so each distinct line of a
-    file is parsed once, then outcomes are summed per file.
+    Lines are parsed where they are read, then counted per file and digest, so
+    no text is shuffled, and summed per file.
     """
-    per_line = lines.groupBy("source", "line").agg(F.count(F.lit(1)).alias("n"))
-    parsed = parse_lines(per_line, tz)
-    return parsed.groupBy("source").agg(
+    parsed = parse_lines(lines.select("source", "line"), tz)
+    digest = F.unhex(F.md5("line")).alias("digest")
+    per_line = parsed.groupBy("source", digest, "outcome").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("source").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_lines"),
         F.sum(F.when(F.col("outcome") == PARSED, F.col("n")).otherwise(0)).alias(PARSED),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions import MILLIS_PER_DAY, path_segment, status_class
+from loglens.functions import MILLIS_PER_DAY, path_segment
 from loglens.operators.lines import event_day
 
 LONG_MAX = 2**63 - 1
@@ -87,16 +87,12 @@ def hourly_traffic(rows: DataFrame) -> DataFrame:
 def status_totals(rows: DataFrame) -> DataFrame:
     """Per host and status class: ``host, status_class, requests, total_bytes``.
 
-    ``rows`` are keyed log rows with their ``line``; the class is read from
-    the end of each parsed line. One grouped aggregate, combined map-side, so
-    a host or class holding most rows is no hot key.
+    ``rows`` are parsed requests with their ``status_class``. One grouped
+    aggregate, combined map-side, so a host or class holding most rows is no hot
+    key.
     """
-    parsed = rows.where(F.col("host").isNotNull()).select(
-        "host", status_class("line").alias("status_class"), "bytes"
-    )
-    return parsed.groupBy("host", "status_class").agg(
-        F.count(F.lit(1)).alias("requests"), checked_byte_sum().alias("total_bytes")
-    )
+    totals = host_totals(rows, by=["status_class"])
+    return totals.select("host", "status_class", "requests", "total_bytes")
 
 
 def path_totals(rows: DataFrame) -> DataFrame:

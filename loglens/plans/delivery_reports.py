@@ -17,7 +17,6 @@ from loglens.operators.stats import STAT_LABELS, correlation_report, correlation
 from loglens.operators.totals import daily_host_totals as daily_totals
 from loglens.operators.totals import host_totals, status_totals
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, deliveries, store, table
-from loglens.plans.ingest import load_rows
 from loglens.sources.cells import read_cells
 from loglens.sources.lines import read_log_lines as read_lines
 from loglens.sources.lines import union_inputs as union_all
@@ -82,14 +81,13 @@ def late_written_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_totals_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host, distinct requests and bytes over both deliveries, from the raw lines."""
-    rows, _ = load_rows(_lines(spark, data_dir))
+    rows = ops.distinct_requests(_lines(spark, data_dir))
     return host_totals(rows).select("host", "requests", "total_bytes")
 
 
 def daily_host_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC event day and host, distinct requests and bytes over both deliveries."""
-    rows, _ = load_rows(_lines(spark, data_dir))
-    return daily_totals(rows)
+    return daily_totals(ops.distinct_requests(_lines(spark, data_dir)))
 
 
 def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +97,7 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     dates left out), split by the class of the response status, so error
     responses can be told apart from served bytes.
     """
-    rows, _ = load_rows(_lines(spark, data_dir))
-    return status_totals(rows)
+    return status_totals(_with_status(spark, data_dir))
 
 
 def status_correlation(spark: SparkSession, data_dir: str, status: str = "2xx") -> DataFrame:
@@ -110,9 +107,13 @@ def status_correlation(spark: SparkSession, data_dir: str, status: str = "2xx")
     whether they distort r. The class is read from each parsed line; the
     rows, totals and report are those of ``correlate_deliveries`` otherwise.
     """
-    rows, _ = load_rows(_lines(spark, data_dir))
-    kept = rows.where(F.col("host").isNotNull() & (status_class("line") == F.lit(status)))
-    return correlation_report(host_totals(kept))
+    rows = _with_status(spark, data_dir).where(F.col("status_class") == status)
+    return correlation_report(host_totals(rows))
+
+
+def _with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    status = status_class("line").alias("status_class")
+    return ops.distinct_requests(_lines(spark, data_dir), "UTC", status)
 
 
 def daily_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +127,8 @@ def duplicate_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``repeated`` is rows minus distinct offsets. ``resend_of`` names the first
     delivery's file a ``/resend/`` file copies, when that file exists and
-    holds every ``(offset, line)`` of the resend; the check is an anti join on
-    ``(source, offset, line)``, so no file is compared row by row on one task.
+    holds every ``(offset, line)`` of the resend. Only such files are compared,
+    by an anti join on file, offset and the line's digest.
     """
     access = spark.read.parquet(table(data_dir, ACCESS_LINES))
     late = spark.read.parquet(table(data_dir, LATE_LINES))
@@ -136,14 +137,16 @@ def duplicate_input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("offset").alias("offsets")
     )
     original = F.regexp_replace(F.col("source"), "/resend/", "/")
+    digest = F.unhex(F.md5("line")).alias("digest")
     resent = (
         rows.where(F.col("source").contains("/resend/"))
-        .select("source", original.alias("orig"), "offset", "line")
+        .select("source", original.alias("orig"), "offset", digest)
         .distinct()
     )
-    first = access.select(F.col("source").alias("orig"), "offset", "line")
+    first = access.select(F.col("source").alias("orig"), "offset", digest)
+    first = first.join(resent.select("orig").distinct(), "orig", "left_semi")
     missing = (
-        resent.join(first, ["orig", "offset", "line"], "left_anti")
+        resent.join(first, ["orig", "offset", "digest"], "left_anti")
         .groupBy("source")
         .agg(F.count(F.lit(1)).alias("missing"))
     )

@@ -220,6 +220,6 @@ def write_log_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end from both deliveries' lines to the eight-row report, written as a file."""
     work = new_workdir(spark, "correlate_deliveries")
-    rows, _ = ing.load_rows(read_log_lines(spark, *deliveries(data_dir)))
+    rows = ops.distinct_requests(read_log_lines(spark, *deliveries(data_dir)))
     write_text_report(correlation_report(host_totals(rows)), f"{work}/report")
     return stp.read_report(spark, f"{work}/report")
