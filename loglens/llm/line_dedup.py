@@ -21,13 +21,14 @@ from loglens.llm.documents import id_and_text, map_rows
 from loglens.llm.expressions import let
 from loglens.llm.linking import link_groups, shared_buckets
 from loglens.llm.words import words
+from loglens.plans.workspace import materialize
 
 #: Least share of equal words, and the fewest words at which a line can differ and still reach it.
 SIMILARITY, FUZZY_WORDS = 0.9, 10
 BITS_APART = 3
 #: Bits where the five blocks of a hash begin and end.
 _BLOCKS = list(zip((0, 13, 26, 39, 52), (13, 26, 39, 52, 64)))
-#: Lines whose ids are sent to the scan for their words, 16 bytes each; more are joined.
+#: Lines that are sent to the scan for their words, 40 bytes each; more are joined.
 BROADCAST_LINES = 1_000_000
 
 
@@ -105,18 +106,27 @@ def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
     keys = F.array(*(F.xxhash64(F.lit(i), *two) for i, two in enumerate(combinations(blocks, 2))))
     hashed = lines.where("simhash IS NOT NULL")
     members = shared_buckets(hashed.select(F.explode(keys).alias("bucket"), "id"))
-    compared = hashed.join(members.select("id").distinct(), "id", "left_semi").checkpoint()
-    wanted = compared.select("id", "key")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
-    found = map_rows(texts.select("text"), _texts, "key binary, words string")
-    found = found.join(wanted, "key").select("id", "words").dropDuplicates(["id"]).checkpoint()
 
     def verify(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+        found = _words_of(hashed.join(ids, "id"), texts)
         a, b = found.toDF("a", "words_a"), found.toDF("b", "words_b")
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b")
         return map_rows(both, _similar, "a long, b long")
 
-    return link_groups(members, compared.select("id", F.col("simhash").alias("trait")), _alike, verify)
+    return link_groups(members, hashed.select("id", F.col("simhash").alias("trait")), _alike, verify)
+
+
+def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id`` and ``words`` of distinct lines, read again from the texts where they stand first."""
+    lines = lines.select("id", "key", "first.text_key").checkpoint()
+    wanted, found_in = lines.select("id", "key"), lines.select("text_key").distinct()
+    if lines.count() <= BROADCAST_LINES:
+        wanted, found_in = F.broadcast(wanted), F.broadcast(found_in)
+    texts = texts.join(found_in, "text_key", "left_semi").select("text")
+    found = map_rows(texts, _texts, "key binary, words string").join(wanted, "key")
+    return found.select("id", "words").dropDuplicates(["id"]).checkpoint()
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -134,21 +144,21 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     lines = map_rows(
         texts.select("doc_id", "text_key", "text"),
         _lines,
-        "doc_id long, text_key long, number long, key binary, simhash long",
-    ).checkpoint()
+        "doc_id long, text_key long, number int, key binary, simhash long",
+    )
+    lines = materialize(docs.sparkSession, lines, "lines")
     # Nulls are greatest here, though Spark sorts them first.
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "number")
     lines = lines.select("key", "simhash", place.alias("place"))
-    distinct = (
-        lines.groupBy("key")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"), F.min("simhash").alias("simhash"))
-        .withColumn("id", F.monotonically_increasing_id())
-        .checkpoint()
+    distinct = lines.groupBy("key").agg(
+        F.min("place").alias("first"), F.count("*").alias("copies"), F.min("simhash").alias("simhash")
     )
-    grouped = distinct.join(_groups(distinct, texts), "id", "left")
+    distinct = distinct.withColumn("id", F.monotonically_increasing_id())
+    distinct = materialize(docs.sparkSession, distinct, "distinct-lines")
+    grouped = distinct.join(_groups(distinct, texts), "id", "left").select("key", "first", "copies", "group")
     kept = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("first").alias("kept"))
     repeated = (
-        grouped.where("group IS NOT NULL OR first < last")
+        grouped.where("group IS NOT NULL OR copies > 1")
         .join(kept, "group", "left")
         .select("key", F.coalesce("kept", "first").alias("kept"))
     )
@@ -167,7 +177,7 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
     left = let(
         lines,
         lambda x: F.transform(
-            F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("removed.numbers").cast("array<int>")),
+            F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("removed.numbers")),
             lambda i: x[i],
         ),
     )
