@@ -26,6 +26,8 @@ from loglens.llm.linking import link_groups, shared_buckets
 
 FRAGMENTS = 8
 BANDS, ROWS = 40, 4
+#: Items that are sent to the scan of the texts, 50 bytes each; more are joined.
+BROADCAST_ITEMS = 1_000_000
 _SKETCH_WORDS = 8
 _AT_ONCE = 4096
 _FACTORS = np.random.default_rng(11).integers(1 << 62, size=(3 + BANDS * ROWS,), dtype=np.uint64) * 2 + 1
@@ -98,6 +100,20 @@ def _fragments(size: int, columns: dict[str, list]) -> list[tuple]:
     return rows
 
 
+def _fragments_of(items: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The n-grams of items by fragment, read again from the texts."""
+    items = items.select("id", "key", "doc_id").checkpoint()
+    wanted = F.broadcast(items) if items.count() <= BROADCAST_ITEMS else items
+    found = map_rows(
+        texts.alias("text")
+        .join(wanted.alias("item"), F.col("item.doc_id").eqNullSafe(F.col("text.doc_id")))
+        .select("id", "key", "text.text"),
+        partial(_fragments, size),
+        "id long, fragment int, size long, grams array<long>",
+    )
+    return found.dropDuplicates(["id", "fragment"]).checkpoint()
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -119,15 +135,6 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         .checkpoint()
     )
     members = shared_buckets(items.select(F.explode("bands").alias("bucket"), "id"))
-    compared = items.join(members.select("id").distinct(), "id", "left_semi")
-    fragments = map_rows(
-        compared.alias("item")
-        .join(texts.alias("text"), F.col("item.doc_id").eqNullSafe(F.col("text.doc_id")))
-        .select("id", "key", "text.text"),
-        partial(_fragments, size),
-        "id long, fragment int, size long, grams array<long>",
-    )
-    fragments = fragments.dropDuplicates(["id", "fragment"]).checkpoint()
 
     def linked(common: Column, a: Column, b: Column) -> Column:
         return 100 * common >= percent * (a + b - common)
@@ -138,6 +145,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         return linked((a["size"] + b["size"] - bits) / 2, a["size"], b["size"])
 
     def verify(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+        fragments = _fragments_of(items.join(ids, "id"), texts, size)
         one, other = fragments.alias("one"), fragments.alias("other")
         partial_overlaps = (
             pairs.join(one, F.col("a") == F.col("one.id"))
@@ -148,7 +158,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         overlaps = partial_overlaps.groupBy("a", "b", "size_a", "size_b").agg(F.sum("common").alias("common"))
         return overlaps.where(linked(F.col("common"), F.col("size_a"), F.col("size_b"))).select("a", "b")
 
-    traits = compared.select("id", F.struct(F.col("n_shingles").alias("size"), "sketch").alias("trait"))
+    traits = items.select("id", F.struct(F.col("n_shingles").alias("size"), "sketch").alias("trait"))
     groups = link_groups(members, traits, alike, verify)
     grouped = items.join(groups, "id", "left").select("key", "doc_id", F.coalesce("group", "id").alias("group"))
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -49,7 +49,8 @@ def test_components(spark):
 
 
 @pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_documents_against_all_pairs(spark, size, percent):
+def test_documents_against_all_pairs(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(ngram_join, "BROADCAST_ITEMS", 10**6 if size == 3 else 0)
     rng = random.Random(2)
     texts = [None, "", " \t", "one", "One", "one two", "a b c", "a b c", "A\nb c"]
     for length in (12, 40, 200):
