@@ -43,6 +43,17 @@ def simhashes(lines: list[list[bytes]]) -> list[int]:
     return np.packbits(2 * votes > sizes[:, None], axis=1).view(np.int64)[:, 0].tolist()
 
 
+def parities(line: list[bytes]) -> int:
+    """64 bits, each the parity of the number of words that fall on it.
+
+    An edit takes away a word, adds one, or both, so it changes at most two bits.
+    """
+    bits = 0
+    for word in line:
+        bits ^= 1 << (xxhash.xxh3_64_intdigest(word) >> 58)
+    return bits - (bits >> 63 << 64)
+
+
 def edit_distance(a: list, b: list) -> int:
     """Levenshtein distance, for all of ``a`` at once by Myers' bit vectors."""
     if not a:
@@ -63,7 +74,7 @@ def edit_distance(a: list, b: list) -> int:
 
 
 def _lines(columns: dict[str, list]) -> list[tuple]:
-    """Place, key and, if long enough, hash of every line with a word."""
+    """Place and key of every line with a word; if long enough, also what to compare first."""
     rows, fuzzy = [], []
     for doc_id, text_key, text in zip(*columns.values()):
         for number, line in enumerate(text.split("\n")):
@@ -72,8 +83,8 @@ def _lines(columns: dict[str, list]) -> list[tuple]:
                 rows.append([doc_id, text_key, number, key, None])
                 if len(found) >= FUZZY_WORDS:
                     fuzzy.append((len(rows) - 1, found))
-    for (row, _), value in zip(fuzzy, simhashes([found for _, found in fuzzy])):
-        rows[row][4] = value
+    for (row, found), simhash in zip(fuzzy, simhashes([found for _, found in fuzzy])):
+        rows[row][4] = {"simhash": simhash, "words": len(found), "parities": parities(found)}
     return rows
 
 
@@ -88,23 +99,29 @@ def _similar(columns: dict[str, list]) -> list[tuple]:
     pairs = []
     for a, b, one, other in zip(*columns.values()):
         one, other = one.split(" "), other.split(" ")
-        if edit_distance(one, other) <= (1 - SIMILARITY) * max(len(one), len(other)):
+        if edit_distance(one, other) <= (1 - SIMILARITY) * max(len(one), len(other)) + 1e-6:
             pairs.append((a, b))
     return pairs
 
 
 def _alike(a: Column, b: Column) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= BITS_APART
+    """The hashes are close, and neither lengths nor words differ by too many edits."""
+    edits = (1 - SIMILARITY) * F.greatest(a["words"], b["words"])
+    return (
+        (F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= BITS_APART)
+        & (F.abs(a["words"] - b["words"]) <= edits + 1e-6)
+        & (F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= 2 * edits + 1e-6)
+    )
 
 
 def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """``id`` and ``group`` of distinct lines that are similar to others."""
     blocks = [
-        F.shiftrightunsigned("simhash", start).bitwiseAND(F.lit((1 << (end - start)) - 1))
+        F.shiftrightunsigned("trait.simhash", start).bitwiseAND(F.lit((1 << (end - start)) - 1))
         for start, end in _BLOCKS
     ]
     keys = F.array(*(F.xxhash64(F.lit(i), *two) for i, two in enumerate(combinations(blocks, 2))))
-    hashed = lines.where("simhash IS NOT NULL")
+    hashed = lines.where("trait IS NOT NULL")
     members = shared_buckets(hashed.select(F.explode(keys).alias("bucket"), "id"))
 
     def verify(pairs: DataFrame) -> DataFrame:
@@ -115,7 +132,7 @@ def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b")
         return map_rows(both, _similar, "a long, b long")
 
-    return link_groups(members, hashed.select("id", F.col("simhash").alias("trait")), _alike, verify)
+    return link_groups(members, hashed.select("id", "trait"), _alike, verify)
 
 
 def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -144,14 +161,15 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     lines = map_rows(
         texts.select("doc_id", "text_key", "text"),
         _lines,
-        "doc_id long, text_key long, number int, key binary, simhash long",
+        "doc_id long, text_key long, number int, key binary, "
+        "trait struct<simhash:long,words:int,parities:long>",
     )
     lines = materialize(docs.sparkSession, lines, "lines")
     # Nulls are greatest here, though Spark sorts them first.
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "number")
-    lines = lines.select("key", "simhash", place.alias("place"))
+    lines = lines.select("key", "trait", place.alias("place"))
     distinct = lines.groupBy("key").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.min("simhash").alias("simhash")
+        F.min("place").alias("first"), F.count("*").alias("copies"), F.min("trait").alias("trait")
     )
     distinct = distinct.withColumn("id", F.monotonically_increasing_id())
     distinct = materialize(docs.sparkSession, distinct, "distinct-lines")

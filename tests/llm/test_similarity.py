@@ -138,6 +138,14 @@ def test_lines_against_all_pairs(spark, monkeypatch, broadcast):
         assert row.n_removed == (before or "").count("\n") + 1 - len(want[row.doc_id])
 
 
+def test_parities_bound_the_distance():
+    rng = random.Random(3)
+    for _ in range(500):
+        a, b = (rng.choices([b"a", b"b", b"c", b"d"], k=rng.randrange(1, 12)) for _ in range(2))
+        bits = (line_dedup.parities(a) ^ line_dedup.parities(b)) % 2**64
+        assert bits.bit_count() <= 2 * distance(a, b)
+
+
 def test_lines_with_odd_ids(spark):
     rows = [(None, "a b\nc"), (4, "x\na b"), (4, "x\na b"), (4, "c\nx"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
