@@ -1,16 +1,18 @@
 """Removing lines that repeat, exactly or nearly, across all documents.
 
 Lines are compared by their words. Equal ones are counted first; the distinct
-ones get a SimHash, whose five blocks are joined two by two: of two hashes that
-differ in at most three bits, two blocks at least are equal. Pairs found so are
-verified by the edit similarity of their words. Of every connected group of
-lines, the first occurrence stays.
+ones get ten keys, each made of two minimum hashes over their pairs of
+neighbouring words. Lines that share a key are verified by the edit similarity
+of their words. Of every connected group of lines, the first occurrence stays.
+
+An edit changes two of a line's word pairs at most, so similar lines have most
+of them in common: with a tenth of the words replaced, about one pair of lines
+in a thousand shares no key, and fewer with less replaced.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -23,35 +25,52 @@ from loglens.llm.linking import link_groups, shared_buckets
 from loglens.llm.words import words
 from loglens.plans.workspace import materialize
 
-#: Least share of equal words, and the fewest words at which a line can differ and still reach it.
-SIMILARITY, FUZZY_WORDS = 0.9, 10
-BITS_APART = 3
-#: Bits where the five blocks of a hash begin and end.
-_BLOCKS = list(zip((0, 13, 26, 39, 52), (13, 26, 39, 52, 64)))
+#: Least share of equal words, and the fewest words at which a line can differ and still reach it:
+#: nine are similar to ten.
+SIMILARITY, FUZZY_WORDS = 0.9, 9
+KEYS = 10
+#: Odd factors, each of which puts hashes in another order; a key takes two.
+_ORDERS = [np.uint64(xxhash.xxh3_64_intdigest(bytes([i])) | 1) for i in range(2 * KEYS)]
+_FACTOR, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 #: Lines that are sent to the scan for their words, 40 bytes each; more are joined.
 BROADCAST_LINES = 1_000_000
 
 
-def simhashes(lines: list[list[bytes]]) -> list[int]:
-    """A hash of each line in which every bit is the majority of its words' bits."""
-    if not lines:
-        return []
+def word_hashes(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, one line after the other, and the number of words in each line."""
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for line in lines for w in line), np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    sizes = np.array([len(line) for line in lines])
-    votes = np.add.reduceat(bits, np.cumsum(sizes) - sizes, axis=0, dtype=np.int32)
-    return np.packbits(2 * votes > sizes[:, None], axis=1).view(np.int64)[:, 0].tolist()
+    return hashes, np.array([len(line) for line in lines], np.int64)
 
 
-def parities(line: list[bytes]) -> int:
-    """64 bits, each the parity of the number of words that fall on it.
+def parities(hashes: np.ndarray, sizes: np.ndarray) -> list[int]:
+    """64 bits for each line, each the parity of the number of words that fall on it.
 
     An edit takes away a word, adds one, or both, so it changes at most two bits.
     """
-    bits = 0
-    for word in line:
-        bits ^= 1 << (xxhash.xxh3_64_intdigest(word) >> 58)
-    return bits - (bits >> 63 << 64)
+    bits = np.uint64(1) << (hashes >> np.uint64(58))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(sizes) - sizes).view(np.int64).tolist()
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ (hashes >> _HALF)) * _FACTOR
+    return hashes ^ (hashes >> _HALF)
+
+
+def line_keys(hashes: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
+    """``KEYS`` numbers for each line of two words or more; similar lines share one at the same place."""
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    inside = line[1:] == line[:-1]
+    pairs, line = _mixed(_mixed(hashes[:-1]) + hashes[1:])[inside], line[1:][inside]
+    # The copies of a pair within a line are numbered, so that each of them counts.
+    of_line = pairs ^ _mixed(line.astype(np.uint64) + _FACTOR)
+    order = np.argsort(of_line, kind="stable")
+    place, new = np.arange(len(order)), np.diff(of_line[order], prepend=~of_line[order[:1]]) != 0
+    copy = np.empty(len(order), np.uint64)
+    copy[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    pairs, starts = _mixed(pairs + copy), np.cumsum(sizes - 1) - (sizes - 1)
+    least = [np.minimum.reduceat(pairs * factor, starts) for factor in _ORDERS]
+    keys = [_mixed(_mixed(a) + b) >> _HALF for a, b in zip(least[::2], least[1::2])]
+    return np.stack(keys, axis=1).astype(np.uint32).view(np.int32).tolist()
 
 
 def edit_distance(a: list, b: list) -> int:
@@ -83,8 +102,10 @@ def _lines(columns: dict[str, list]) -> list[tuple]:
                 rows.append([doc_id, text_key, number, key, None])
                 if len(found) >= FUZZY_WORDS:
                     fuzzy.append((len(rows) - 1, found))
-    for (row, found), simhash in zip(fuzzy, simhashes([found for _, found in fuzzy])):
-        rows[row][4] = {"simhash": simhash, "words": len(found), "parities": parities(found)}
+    if fuzzy:
+        hashes = word_hashes([found for _, found in fuzzy])
+        for (row, found), bits, keys in zip(fuzzy, parities(*hashes), line_keys(*hashes)):
+            rows[row][4] = {"words": len(found), "parities": bits, "keys": keys}
     return rows
 
 
@@ -105,24 +126,19 @@ def _similar(columns: dict[str, list]) -> list[tuple]:
 
 
 def _alike(a: Column, b: Column) -> Column:
-    """The hashes are close, and neither lengths nor words differ by too many edits."""
+    """Neither lengths nor words differ by too many edits."""
     edits = (1 - SIMILARITY) * F.greatest(a["words"], b["words"])
-    return (
-        (F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= BITS_APART)
-        & (F.abs(a["words"] - b["words"]) <= edits + 1e-6)
-        & (F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= 2 * edits + 1e-6)
+    return (F.abs(a["words"] - b["words"]) <= edits + 1e-6) & (
+        F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= 2 * edits + 1e-6
     )
 
 
 def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """``id`` and ``group`` of distinct lines that are similar to others."""
-    blocks = [
-        F.shiftrightunsigned("trait.simhash", start).bitwiseAND(F.lit((1 << (end - start)) - 1))
-        for start, end in _BLOCKS
-    ]
-    keys = F.array(*(F.xxhash64(F.lit(i), *two) for i, two in enumerate(combinations(blocks, 2))))
     hashed = lines.where("trait IS NOT NULL")
-    members = shared_buckets(hashed.select(F.explode(keys).alias("bucket"), "id"))
+    keys = hashed.select("id", F.posexplode("trait.keys").alias("place", "key"))
+    members = shared_buckets(keys.select(F.xxhash64("place", "key").alias("bucket"), "id"))
+    traits = hashed.select("id", F.struct("trait.words", "trait.parities").alias("trait"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
@@ -132,7 +148,7 @@ def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b")
         return map_rows(both, _similar, "a long, b long")
 
-    return link_groups(members, hashed.select("id", "trait"), _alike, verify)
+    return link_groups(members, traits, _alike, verify)
 
 
 def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -162,7 +178,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         texts.select("doc_id", "text_key", "text"),
         _lines,
         "doc_id long, text_key long, number int, key binary, "
-        "trait struct<simhash:long,words:int,parities:long>",
+        "trait struct<words:int,parities:long,keys:array<int>>",
     )
     lines = materialize(docs.sparkSession, lines, "lines")
     # Nulls are greatest here, though Spark sorts them first.

@@ -115,13 +115,10 @@ def test_lines_against_all_pairs(spark, monkeypatch, broadcast):
 
     places = [(i, n, tuple(words(line))) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n"))]
     distinct = list(dict.fromkeys(w for *_, w in places if w))
-    hashes = line_dedup.simhashes([list(w) for w in distinct])
     links = [
         (i, j)
         for i, j in combinations(range(len(distinct)), 2)
-        if ((hashes[i] ^ hashes[j]) % 2**64).bit_count() <= 3
-        and 10 * distance(distinct[i], distinct[j]) <= max(len(distinct[i]), len(distinct[j]))
-        and min(len(distinct[i]), len(distinct[j])) >= 10
+        if 10 * distance(distinct[i], distinct[j]) <= max(len(distinct[i]), len(distinct[j]))
     ]
     assert len(links) > 20
     group = smallest_reachable(range(len(distinct)), links)
@@ -142,8 +139,25 @@ def test_parities_bound_the_distance():
     rng = random.Random(3)
     for _ in range(500):
         a, b = (rng.choices([b"a", b"b", b"c", b"d"], k=rng.randrange(1, 12)) for _ in range(2))
-        bits = (line_dedup.parities(a) ^ line_dedup.parities(b)) % 2**64
-        assert bits.bit_count() <= 2 * distance(a, b)
+        one, other = line_dedup.parities(*line_dedup.word_hashes([a, b]))
+        assert ((one ^ other) % 2**64).bit_count() <= 2 * distance(a, b)
+
+
+def test_similar_lines_share_a_key():
+    rng = random.Random(5)
+    lines = [[b"%d" % rng.randrange(900) for _ in range(rng.choice([10, 15, 20, 50, 200]))] for _ in range(3000)]
+    changed = [edited(rng, line, len(line) // 10).encode().split() for line in [[w.decode() for w in x] for x in lines]]
+    keys = [np.array(line_dedup.line_keys(*line_dedup.word_hashes(x))) for x in (lines, changed)]
+    assert (keys[0] == keys[1]).any(axis=1).mean() > 0.99
+
+
+def test_replaced_words_are_found(spark):
+    rng = random.Random(6)
+    lines = [" ".join(f"w{rng.randrange(5000)}" for _ in range(50)) for _ in range(300)]
+    texts = [*lines, *(edited(rng, line.split(), 5) for line in lines), "a b c d e f g h i", "a b c d e x f g h i"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.dedup_lines(docs).where("n_removed = 1").collect()}
+    assert removed <= {*range(300, 600), 601} and len(removed) > 297 and 601 in removed
 
 
 def test_lines_with_odd_ids(spark):
