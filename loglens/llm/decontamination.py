@@ -55,17 +55,20 @@ class PassageFinder:
     def find(self, text: str) -> tuple[int, list[tuple[int, int, int]]]:
         """Number of words, and (first word, end word, item number) of each passage."""
         document = tuple(map(self.vocabulary.get, words(text), repeat(0)))
-        found: dict[tuple[int, int], tuple[int, int]] = {}
+        # An item may match at one alignment several times, with other words in between.
+        found: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
         if not len(self.automaton):
             return len(document), []
         for last, (size, places) in self.automaton.iter(document):
             for i, position in places:
                 shift = last + 1 - size - position  # where the item would begin
-                if found.get((i, shift), (0, 0))[1] <= last:
-                    found[i, shift] = self._common(document, i, shift, position)
+                ranges = found[i, shift]
+                if not ranges or ranges[-1][1] <= last:
+                    ranges.append(self._common(document, i, shift, position))
         return len(document), [
             (first, end, i)
-            for (i, _), (first, end) in found.items()
+            for (i, _), ranges in found.items()
+            for first, end in ranges
             if end - first >= min(self.window, len(self.items[i]))
         ]
 
