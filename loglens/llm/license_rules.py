@@ -12,7 +12,7 @@ TEXTS = r"""
 apache-2.0 | apache | licensed under the apache license version 2 0
 apache-2.0 | apache | apache license version 2 0 january 2004
 apache-2.0 | contributor | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
-apache-2.0 | licenses | you may not use this file except in compliance with the license
+apache-2.0 | compliance | you may not use this file except in compliance with the license
 apache-1.1 | apache | this product includes software developed by the apache software foundation
 mit | permission | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
 mit | merchantability | the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability
@@ -38,7 +38,7 @@ gpl-3.0 | general public | gnu general public license (?:v|version )3
 gpl-3.0 | copyleft | the gnu general public license is a free copyleft license for software and other kinds of works
 gpl-2.0 | general public | gnu general public license (?:v|version )2
 gpl-1.0 | general public | gnu general public license (?:v|version )1
-gpl-classpath | exception | linking this library statically or dynamically with other modules is making a combined work
+gpl-classpath | linking | linking this library statically or dynamically with other modules is making a combined work
 mpl-2.0 | mozilla | this source code form is subject to the terms of the mozilla public license v 2 0
 mpl-2.0 | mozilla | mozilla public license (?:v |version )?2 0
 mpl-1.1 | mozilla | mozilla public license (?:v |version )?1 1
@@ -61,7 +61,7 @@ perl | perl | under the same terms as perl itself
 python-2.0 | python | python software foundation license version 2
 python-2.0 | python | psf license agreement for python
 cnri-python | cnri | cnri open source license agreement
-ruby | ruby | you can redistribute it and or modify it under either the terms of the 2 clause bsdl
+ruby | bsdl | you can redistribute it and or modify it under either the terms of the 2 clause bsdl
 php-3.01 | php | php license version 3 01
 zlib | misrepresented | the origin of this software must not be misrepresented you must not claim that you wrote the original software
 zlib | altered | altered source versions must be plainly marked as such
@@ -119,10 +119,10 @@ busl-1.1 | business | business source license(?: 1 1)?
 elastic-2.0 | elastic | elastic license (?:v |version )?2 0
 commons-clause | clause | commons clause license condition
 json | evil | the software shall be used for good not evil
-openrail | openrail | (?:creativeml |bigscience )?open ?rail(?: m)? license
+openrail | rail | (?:creativeml |bigscience )?open ?rail(?: m)? license
 llama | llama | llama \d?(?: \d)? ?community license
 public-domain | public domain | (?:is|are|was|were|been) (?:placed |released |dedicated )?(?:in|into|to) the public domain
-public-domain | public domain | no rights reserved
+public-domain | no rights | no rights reserved
 proprietary | confidential | proprietary and confidential
 proprietary | written | (?:may not|must not) be (?:reproduced|copied|redistributed)(?: \S+){0,12} without (?:the )?(?:prior )?written (?:permission|consent)
 proprietary | rewritten | this material may not be published broadcast rewritten or redistributed
@@ -132,7 +132,8 @@ proprietary | rewritten | this material may not be published broadcast rewritten
 NAMES = r"""
 apache-2.0 | apache | apache(?: software)?(?: license)?(?: version)?(?: v)? 2(?: 0)?
 apache | apache | apache(?: software)? license
-mit | mit | (?:mit|expat)(?: open source)?(?: license)?
+mit | mit | mit(?: open source)?(?: license)?
+mit | expat | expat(?: open source)?(?: license)?
 bsd-3-clause | bsd | (?:bsd 3 clause|3 clause bsd|new bsd|revised bsd|modified bsd)(?: license)?
 bsd-2-clause | bsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: license)?
 bsd | bsd | bsd(?: style)?(?: license)?
