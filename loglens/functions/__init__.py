@@ -2,12 +2,14 @@
 
 from loglens.functions.parse import (
     DATE_TEXT_PATTERN,
+    LOG_LINE_PARTS,
     LOG_LINE_PATTERN,
     MILLIS_PER_DAY,
     MONTH_NAMES,
     PATH_SEGMENT_PATTERN,
     STATUS_PATTERN,
     epoch_millis,
+    matched_beginning,
     matches_log_form,
     month_number,
     path_segment,
@@ -27,6 +29,7 @@ from loglens.functions.text import (
 
 __all__ = [
     "DATE_TEXT_PATTERN",
+    "LOG_LINE_PARTS",
     "LOG_LINE_PATTERN",
     "MILLIS_PER_DAY",
     "MONTH_NAMES",
@@ -37,6 +40,7 @@ __all__ = [
     "with_java_double_text",
     "key_hex",
     "ntz_literal",
+    "matched_beginning",
     "matches_log_form",
     "with_local_millis",
     "with_log_fields",

@@ -20,6 +20,20 @@ from pyspark.sql import functions as F
 # but not kept.
 LOG_LINE_PATTERN = r'^(\S+) - - \[(\S+) [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)$'
 
+# The parts of the accepted line in order, each with the space that follows it.
+LOG_LINE_PARTS = [
+    ("host", r"\S+ "),
+    ("identity", "- "),
+    ("user", "- "),
+    ("time", r"\[\S+ "),
+    ("offset", r"[+-]\d+\] "),
+    ("method", '"[A-Z]+ '),
+    ("path", r"\S+ "),
+    ("protocol", r'HTTP/\d\.\d" '),
+    ("status", r"\d+ "),
+    ("size", r"\d+"),
+]
+
 # The readable date text: day/month/year:hour:minute:second, numbers of one to
 # four digits, a month word; anything after the seconds that starts with a
 # non-digit (such as ".250") is ignored.
@@ -80,6 +94,18 @@ def matches_log_form(line: Column | str) -> Column:
     return line.rlike(_whole_match(LOG_LINE_PATTERN))
 
 
+def matched_beginning(df: DataFrame, out: str, line: str = "line") -> DataFrame:
+    """Adds ``out``: how far the line matches the parts of the accepted form, as text.
+
+    No part can end in two places, so the longest match of optional parts, each inside
+    the one before, is the only one, found in one pass.
+    """
+    pattern = ""
+    for _, part in reversed(LOG_LINE_PARTS):
+        pattern = f"(?:{part}{pattern})?"
+    return _once(df, out, F.regexp_extract(F.col(line), f"^{pattern}", 0))
+
+
 def with_log_fields(df: DataFrame, line: str = "line") -> DataFrame:
     """Adds ``host, date_text, path, size_text``; all NULL for an unmatched line."""
     df = _with_groups(df, line, LOG_LINE_PATTERN, 4, "_fields")

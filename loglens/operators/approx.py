@@ -6,6 +6,10 @@ the shuffle, so memory and shuffle stay bounded however many distinct values
 there are. With ``lg_k = 14`` the relative standard error is about 0.8 %, so
 an estimate stays within 5 % far more often than 95 % of the time; small
 cardinalities are kept as exact coupon lists and come out exact.
+
+Hosts shared by two days need sketches that can be intersected: theta sketches, which
+keep the smallest hashes of a set. With 2**14 of them the error is below 1 % of the two
+days' hosts together, and days with fewer hosts are counted exactly.
 """
 
 from __future__ import annotations
@@ -13,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.lines import event_day
 from loglens.operators.stats import correlation_report
 
 HLL_LG_K = 14
+THETA_LG_K = 14
 
 
 def approx_distinct_by(df: DataFrame, value: str, key: str, total_label=None) -> DataFrame:
@@ -71,3 +77,26 @@ def sampled_correlation_report(rows: DataFrame, fraction: float = 0.1, seed: int
 
     sampled = sample_hosts(rows.where(F.col("host").isNotNull()), fraction, seed)
     return correlation_report(host_totals(sampled))
+
+
+def daily_host_sketches(rows: DataFrame) -> DataFrame:
+    """One small summary per UTC day of parsed rows: ``day, sketch`` of its distinct hosts."""
+    dated = rows.where(F.col("host").isNotNull() & F.col("date_ms").isNotNull())
+    return dated.groupBy(event_day("date_ms").alias("day")).agg(
+        F.theta_sketch_agg("host", THETA_LG_K).alias("sketch")
+    )
+
+
+def returning_hosts(sketches: DataFrame) -> DataFrame:
+    """``day, hosts, returning``: how many of a day's hosts had also come on the day before.
+
+    Reads the daily summaries alone. A day after one without requests has none returning.
+    """
+    before = sketches.select(F.date_add("day", 1).alias("day"), F.col("sketch").alias("before"))
+    both = sketches.join(before, "day", "left")
+    hosts = F.theta_sketch_estimate("sketch")
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch", "before"))
+    returning = F.when(F.col("before").isNull(), 0).otherwise(F.least(shared, hosts))
+    return both.select(
+        "day", hosts.cast("bigint").alias("hosts"), returning.cast("bigint").alias("returning")
+    )

@@ -35,6 +35,16 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line").where(F.col("line").isNotNull()).distinct()
 
 
+def keyed_lines(lines: DataFrame) -> DataFrame:
+    """Distinct lines with their content key, spread over the tasks by that key.
+
+    Repeated lines are combined before they are shuffled. A join on the key that
+    follows finds the rows where they are, so the text moves once.
+    """
+    keyed = lines.where(F.col("line").isNotNull()).select(row_key("line").alias("row_key"), "line")
+    return keyed.groupBy("row_key").agg(F.any_value("line").alias("line"))
+
+
 def with_row_key(lines: DataFrame) -> DataFrame:
     """Distinct lines with their content key: ``row_key, line``."""
     return distinct_lines(lines).select(row_key("line").alias("row_key"), "line")
@@ -109,8 +119,7 @@ def build_log_rows(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     ``date_ms`` when its date also reads. ``bytes`` is NULL for a size beyond
     a 64-bit integer, which the totals operators reject.
     """
-    parsed = parse_lines(distinct_lines(lines), tz)
-    return parsed.select(row_key("line").alias("row_key"), *LOG_ROW_COLUMNS[1:])
+    return parse_lines(keyed_lines(lines), tz).select(*LOG_ROW_COLUMNS)
 
 
 def distinct_requests(lines: DataFrame, tz: str = "UTC", *more: Column) -> DataFrame:

@@ -18,7 +18,8 @@ from loglens.operators.lines import LOG_ROW_COLUMNS, parse_lines
 from loglens.sources.cells import FIELD_CELLS
 
 
-def _cell_is(family: str, qualifier: str) -> Column:
+def cell_is(family: str, qualifier: str) -> Column:
+    """True for versions of one cell."""
     return (F.col("family") == family) & (F.col("qualifier") == qualifier)
 
 
@@ -65,9 +66,9 @@ def store_rows(
     wanted = [FIELD_CELLS[c] for c in columns]
     keep = F.lit(False)
     for fam, qual in wanted:
-        keep = keep | _cell_is(fam, qual)
+        keep = keep | cell_is(fam, qual)
     newest = [
-        F.max(F.when(_cell_is(*FIELD_CELLS[c]), F.struct("ts", "value"))).alias(c)
+        F.max(F.when(cell_is(*FIELD_CELLS[c]), F.struct("ts", "value"))).alias(c)
         for c in columns
     ]
     if with_last_ts:
@@ -118,7 +119,7 @@ def version_history(cells: DataFrame, family: str = "struct", qualifier: str = "
     last_date_ms, shift_ms`` for the date cell. Exact duplicate rows count
     once because versions are distinct write times.
     """
-    one_cell = cells.where(_cell_is(family, qualifier))
+    one_cell = cells.where(cell_is(family, qualifier))
     per_key = one_cell.groupBy("row_key").agg(
         F.count_distinct("ts").alias("versions"),
         F.min(F.struct("ts", "value")).alias("first"),
@@ -151,11 +152,11 @@ def integrity_violations(cells: DataFrame) -> DataFrame:
     """
     known = F.lit(False)
     for fam, qual in FIELD_CELLS.values():
-        known = known | _cell_is(fam, qual)
+        known = known | cell_is(fam, qual)
     struct_cells = [c for c in FIELD_CELLS if c != "line"]
     per_key = cells.groupBy("row_key").agg(
         *[
-            F.max(F.when(_cell_is(*FIELD_CELLS[c]), F.struct("ts", "value"))).alias(c)
+            F.max(F.when(cell_is(*FIELD_CELLS[c]), F.struct("ts", "value"))).alias(c)
             for c in FIELD_CELLS
         ],
         F.max(F.when(~known, F.lit(1))).alias("unknown"),

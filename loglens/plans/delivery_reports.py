@@ -16,6 +16,8 @@ from loglens.functions import status_class
 from loglens.operators.stats import STAT_LABELS, correlation_report, correlation_stats
 from loglens.operators.totals import daily_host_totals as daily_totals
 from loglens.operators.totals import host_totals, status_totals
+from loglens.operators.unmatched import line_templates
+from loglens.operators.unmatched import unmatched_line_causes as causes
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, deliveries, store, table
 from loglens.sources.cells import read_cells
 from loglens.sources.lines import read_log_lines as read_lines
@@ -211,3 +213,13 @@ def approx_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     est = approx_distinct_by(tagged, "line", "delivery", total_label="both")
     return est.select("delivery", F.col("estimate").alias("lines"))
+
+
+def unmatched_line_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file, the part of the log form at which its unparsed lines break."""
+    return causes(_lines(spark, data_dir))
+
+
+def raw_line_templates(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:
+    """The few shapes that the lines outside the log form have, with counts and examples."""
+    return line_templates(_lines(spark, data_dir), share)

@@ -7,6 +7,7 @@ line pattern, the lenient date arithmetic and the content key.
 
 from loglens.functions.parse import (
     DATE_TEXT_PATTERN,
+    LOG_LINE_PARTS,
     LOG_LINE_PATTERN,
     MONTH_NAMES,
     STATUS_PATTERN,
@@ -73,7 +74,7 @@ def _parsed(relation: str, name: str) -> str:
 )"""
 
 
-_LOG_ROWS = f"""{_INPUT},
+LOG_ROWS_CTE = f"""{_INPUT},
 distinct_lines AS (SELECT DISTINCT line FROM input),
 {_parsed("distinct_lines", "built")},
 log_rows AS (
@@ -92,15 +93,15 @@ WITH_ROW_KEY_SQL = f"WITH {_INPUT} SELECT DISTINCT md5(line) AS row_key, line FR
 DEDUP_LINES_SQL = f"""WITH {_INPUT}
 SELECT md5(line) AS row_key, line, count(*) AS copies FROM input GROUP BY line"""
 
-PARSE_LOG_FIELDS_SQL = f"""WITH {_LOG_ROWS}
+PARSE_LOG_FIELDS_SQL = f"""WITH {LOG_ROWS_CTE}
 SELECT md5(line) AS row_key, line, host, date_text, path, size_text FROM built"""
 
-LENIENT_EVENT_TIME_SQL = f"""WITH {_LOG_ROWS}
+LENIENT_EVENT_TIME_SQL = f"""WITH {LOG_ROWS_CTE}
 SELECT md5(line) AS row_key, date_text, date_ms FROM built WHERE host IS NOT NULL"""
 
-BUILD_LOG_ROWS_SQL = f"WITH {_LOG_ROWS} SELECT * FROM log_rows"
+BUILD_LOG_ROWS_SQL = f"WITH {LOG_ROWS_CTE} SELECT * FROM log_rows"
 
-INGEST_LOGS_SQL = f"WITH {_LOG_ROWS} SELECT * FROM ingested"
+INGEST_LOGS_SQL = f"WITH {LOG_ROWS_CTE} SELECT * FROM ingested"
 
 RAW_ONLY_LINES_SQL = f"""WITH {_INPUT},
 per_source AS (SELECT DISTINCT line, source FROM input)
@@ -131,16 +132,16 @@ SELECT file_day, count(*) AS lines, count(*) FILTER (WHERE event_day < file_day)
        CAST(greatest(max(datediff('day', event_day, file_day)), 0) AS INTEGER) AS max_days_late
 FROM dated GROUP BY file_day"""
 
-HOST_TOTALS_DELIVERIES_SQL = f"""WITH {_LOG_ROWS}
+HOST_TOTALS_DELIVERIES_SQL = f"""WITH {LOG_ROWS_CTE}
 SELECT host, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM ingested WHERE host IS NOT NULL GROUP BY host"""
 
-DAILY_HOST_TOTALS_SQL = f"""WITH {_LOG_ROWS}
+DAILY_HOST_TOTALS_SQL = f"""WITH {LOG_ROWS_CTE}
 SELECT CAST(make_timestamp(date_ms * 1000) AS DATE) AS day, host,
        count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM ingested WHERE host IS NOT NULL GROUP BY ALL"""
 
-CORRELATE_DELIVERIES_SQL = f"""WITH {_LOG_ROWS},
+CORRELATE_DELIVERIES_SQL = f"""WITH {LOG_ROWS_CTE},
 points AS (SELECT count(*) AS x, sum(bytes) AS y FROM ingested
            WHERE host IS NOT NULL GROUP BY host),
 {report_sql("points")}"""
@@ -161,9 +162,9 @@ merged AS (
   SELECT * FROM ingested WHERE row_key NOT IN (SELECT row_key FROM store_rows)
 )"""
 
-MERGE_INTO_STORE_SQL = f"WITH {STORE_ROWS_CTE}, {_LOG_ROWS}, {_MERGED} SELECT * FROM merged"
+MERGE_INTO_STORE_SQL = f"WITH {STORE_ROWS_CTE}, {LOG_ROWS_CTE}, {_MERGED} SELECT * FROM merged"
 
-MERGE_AND_CORRELATE_SQL = f"""WITH {STORE_ROWS_CTE}, {_LOG_ROWS}, {_MERGED},
+MERGE_AND_CORRELATE_SQL = f"""WITH {STORE_ROWS_CTE}, {LOG_ROWS_CTE}, {_MERGED},
 points AS (SELECT count(*) AS x, sum(bytes) AS y FROM merged WHERE host IS NOT NULL GROUP BY host),
 {report_sql("points")}"""
 
@@ -244,7 +245,7 @@ def _clean(table: str) -> str:
                      THEN substr(line, 2) ELSE line END AS line, source FROM {table})"""
 
 
-DAILY_CORRELATION_SQL = f"""WITH {_LOG_ROWS},
+DAILY_CORRELATION_SQL = f"""WITH {LOG_ROWS_CTE},
 points AS (
   SELECT CAST(make_timestamp(date_ms * 1000) AS DATE) AS day, count(*) AS x, sum(bytes) AS y
   FROM ingested WHERE host IS NOT NULL GROUP BY 1, host
@@ -307,7 +308,7 @@ SELECT row_key, line,
        CASE WHEN ok THEN bytes ELSE stored_bytes END AS bytes
 FROM (SELECT *, coalesce(host IS NOT NULL AND date_ms IS NOT NULL, false) AS ok FROM reparsed)"""
 
-STATUS_BREAKDOWN_SQL = f"""WITH {_LOG_ROWS},
+STATUS_BREAKDOWN_SQL = f"""WITH {LOG_ROWS_CTE},
 coded AS (
   SELECT host, regexp_extract(line, '{STATUS_PATTERN}', 1) AS code, bytes
   FROM ingested WHERE host IS NOT NULL
@@ -317,10 +318,43 @@ SELECT host, CASE WHEN length(code) = 3 THEN substr(code, 1, 1) || 'xx' ELSE 'ot
        count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM coded GROUP BY ALL"""
 
-STATUS_CORRELATION_SQL = f"""WITH {_LOG_ROWS},
+STATUS_CORRELATION_SQL = f"""WITH {LOG_ROWS_CTE},
 points AS (
   SELECT count(*) AS x, sum(bytes) AS y FROM ingested
   WHERE host IS NOT NULL AND regexp_extract(line, '{STATUS_PATTERN}', 1) LIKE '2__'
   GROUP BY host
 ),
 {report_sql("points")}"""
+
+
+def _part_that_breaks() -> str:
+    beginning, whens = "^", []
+    for name, part in LOG_LINE_PARTS:
+        beginning += part
+        whens.append(f"WHEN NOT regexp_matches(line, '{beginning}') THEN '{name}'")
+    return f"CASE {' '.join(whens)} ELSE 'end' END"
+
+
+UNMATCHED_LINE_CAUSES_SQL = f"""WITH {_INPUT}
+SELECT source, {_part_that_breaks()} AS part, count(*) AS rows
+FROM input WHERE NOT regexp_matches(line, '{LOG_LINE_PATTERN}') GROUP BY ALL"""
+
+RAW_LINE_TEMPLATES_SQL = f"""WITH {_INPUT},
+lines AS (
+  SELECT DISTINCT line, regexp_extract_all(line, '[^ \\t\\n\\v\\f\\r]+') AS words
+  FROM input WHERE NOT regexp_matches(line, '{LOG_LINE_PATTERN}')
+),
+placed AS (
+  SELECT line, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM lines
+),
+shares AS (
+  SELECT *, count(*) OVER (PARTITION BY size, place, word) * 2
+            >= count(*) OVER (PARTITION BY size, place) AS is_fixed
+  FROM placed
+),
+shapes AS (
+  SELECT line, string_agg(CASE WHEN is_fixed THEN word ELSE '*' END, ' ' ORDER BY place) AS template
+  FROM shares GROUP BY line
+)
+SELECT coalesce(template, '') AS template, count(*) AS lines, min(line) AS example
+FROM lines LEFT JOIN shapes USING (line) GROUP BY 1"""

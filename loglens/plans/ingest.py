@@ -25,7 +25,7 @@ from loglens.operators.lines import (
     is_bad_date,
     skip_bad_dates,
 )
-from loglens.sources.lines import read_lines, read_log_lines
+from loglens.sources.lines import delivered_files, read_lines, read_log_lines
 from loglens.sources.tables import observed, path_exists, read_keyed_table, upsert_rows
 
 SKIP, FAIL = "skip", "fail"
@@ -191,19 +191,18 @@ def backfill_by_day(
 
     The distinct lines are staged once with the first day they appear on,
     partitioned by that day, so each day's load reads only its own partition.
-    Staging and the record of finished days belong to the delivered files: the
-    same files resume, other files are staged anew in the same ``progress``
-    folder.
-
-    Stored keys are looked up at most twice per run, not once per day. The
-    staged days hold disjoint lines, so a day cannot meet an earlier day's
-    rows: lines the table already held before the backfill are removed once,
-    at staging, with one anti join; a resumed run checks keys only for its
-    first unfinished day, whose rows may have been committed just before the
-    previous run stopped. Every other day is a plain append.
+    Staging and the record of finished days belong to the delivered files, known by
+    path, size and time of change: the same files resume, other or replaced ones are
+    staged anew in the same ``progress`` folder.
+
+    Stored keys are looked up once in a run that is not stopped: the staged days
+    hold disjoint lines, and what the table already held is removed at staging, so
+    each day is a plain append. After a stop, others may have loaded the same lines,
+    and the last day's rows may be in the table, so a resumed run checks every day's
+    keys.
     """
     lines = read_log_lines(spark, *paths)
-    files = "\n".join(sorted(lines.inputFiles()))
+    files = "\n".join(delivered_files(spark, *paths))
     progress = f"{progress}/{hashlib.md5(files.encode()).hexdigest()}"
     staged, file_days, log = (f"{progress}/{name}" for name in ("lines", "file_days", "finished"))
     resuming = path_exists(spark, f"{staged}/_SUCCESS")
@@ -222,14 +221,13 @@ def backfill_by_day(
     if path_exists(spark, log):
         done = {r.day for r in spark.read.parquet(log).select("day").collect()}
     held = read_keyed_table(spark, table).count()
-    check_keys, report = resuming, []
+    report = []
     for day in [r.day for r in spark.read.parquet(file_days).orderBy(F.asc_nulls_last("day")).collect()]:
         added = 0
         if day not in done:
             of_day = spark.read.schema("line string, day date").parquet(staged)
             of_day = of_day.where(F.col("day").eqNullSafe(F.lit(day).cast("date"))).select("line")
-            added = ingest_lines(spark, of_day, table, tz, check_keys=check_keys).added
-            check_keys = False
+            added = ingest_lines(spark, of_day, table, tz, check_keys=resuming).added
             held += added
             spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(log)
         report.append((day, added, held))

@@ -21,6 +21,7 @@ from loglens.plans import ingest as ing
 from loglens.plans import store as stp
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, deliveries, store, table
 from loglens.plans.workspace import new_workdir
+from loglens.sources.cells import read_cells
 from loglens.sources.lines import read_log_lines
 from loglens.sources.tables import (
     LOG_ROWS_SCHEMA,
@@ -209,6 +210,17 @@ def reparse_store_dates(spark: SparkSession, data_dir: str, tz: str = "UTC") ->
     return flatten_log_cells(stp.store_cells(spark, store(data_dir), delta))
 
 
+def erase_hosts(
+    spark: SparkSession, data_dir: str, hosts: tuple[str, ...] = ("gw-proxy.cachefarm.example",)
+) -> DataFrame:
+    """Writes the store without the listed hosts and returns its cells; the counts are kept beside them."""
+    work = new_workdir(spark, "erase_hosts")
+    erased = stp.erase_hosts(spark, store(data_dir), hosts, f"{work}/cells")
+    log.info("erase_hosts erased %d keys of %d hosts", sum(erased.values()), len(erased))
+    _write_metrics(spark, f"{work}/erased", erased)
+    return read_cells(spark, f"{work}/cells")
+
+
 def write_log_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes both deliveries' keyed rows in the store's cell form and returns the cells."""
     out = f"{new_workdir(spark, 'write_log_cells')}/cells"

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions import ntz_literal
+from loglens.operators.erasure import folded_names, keys_of_hosts, without_keys
 from loglens.operators.lines import LOG_ROW_COLUMNS, parse_lines
 from loglens.operators.stats import correlation_report
 from loglens.operators.store import parsed_store_rows, store_rows
 from loglens.operators.totals import host_totals
 from loglens.plans.ingest import load_rows
+from loglens.plans.workspace import materialize
 from loglens.sources.cells import FIELD_CELLS, LINE_CELL, append_cells, log_rows_to_cells, read_cells
 from loglens.sources.tables import observed, path_exists, read_keyed_table, write_text_report
 
@@ -157,6 +159,22 @@ def reparse_store(
     return observed(counted, "keys") or 0
 
 
+def erase_hosts(
+    spark: SparkSession, store: list[str] | tuple[str, ...], hosts: list[str] | tuple[str, ...], out: str
+) -> dict[str, int]:
+    """Writes the store without anything it holds about listed hosts to the new table ``out``.
+
+    All versions of an erased key go, its raw line included. Returns the number of keys
+    erased for each host, in small letters. The old store is left to its owner to delete,
+    once nobody reads it any more.
+    """
+    cells = read_cells(spark, *store)
+    erased = materialize(spark, keys_of_hosts(cells, hosts), "erased-keys")
+    without_keys(cells, erased).write.mode("errorifexists").parquet(out)
+    counts = {r.host: r["count"] for r in erased.groupBy("host").count().collect()}
+    return {host: counts.get(host, 0) for host in folded_names(hosts)}
+
+
 def write_rows_as_cells(rows: DataFrame, out: str, ts: dt.datetime | None = None) -> None:
     """Writes keyed log rows in the store's cell form to a new cell table."""
     log_rows_to_cells(rows, ts).write.mode("errorifexists").parquet(out)

@@ -21,6 +21,8 @@ from loglens.operators.approx import (
     sampled_correlation_report,
 )
 from loglens.operators.lines import event_day
+from loglens.operators.ranks import rank_correlation as spearman
+from loglens.operators.resampling import bootstrap_correlation as bootstrap
 from loglens.operators.stats import (
     STAT_LABELS,
     correlation_report,
@@ -143,6 +145,16 @@ def correlate_case_folded_hosts(spark: SparkSession, data_dir: str) -> DataFrame
     return correlation_report(tot.host_totals(rows, host=fold_case("host")))
 
 
+def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman's rank correlation of requests with bytes, which a few huge hosts can't decide."""
+    return spearman(materialize(spark, _totals(spark, data_dir), "rank_correlation"))
+
+
+def bootstrap_correlation(spark: SparkSession, data_dir: str, replicates: int = 1000) -> DataFrame:
+    """The host correlation with a 95% bootstrap interval around it."""
+    return bootstrap(materialize(spark, _totals(spark, data_dir), "bootstrap_correlation"), replicates)
+
+
 def host_bytes_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of a host's total bytes on its request count."""
     return regression(_totals(spark, data_dir))

@@ -259,3 +259,25 @@ points AS (
   FROM store_rows WHERE host IS NOT NULL GROUP BY 1, host
 )
 {wide_stats_sql("points", "segment")}"""
+
+RANK_CORRELATION_SQL = f"""WITH {STORE_ROWS_CTE}, {_HOST_TOTALS},
+ranks AS (
+  SELECT rank() OVER (ORDER BY requests) + (count(*) OVER (PARTITION BY requests) - 1) / 2 AS x,
+         rank() OVER (ORDER BY total_bytes) + (count(*) OVER (PARTITION BY total_bytes) - 1) / 2 AS y
+  FROM host_totals
+)
+SELECT count(*) AS n,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) ELSE 'NaN'::DOUBLE END AS rho
+FROM ranks"""
+
+ERASE_PROXY_SQL = """
+WITH named AS (
+  SELECT row_key FROM log_cells
+  WHERE family = 'struct' AND qualifier = 'host' AND lower(decode(value)) = 'gw-proxy.cachefarm.example'
+  UNION
+  SELECT row_key FROM log_cells
+  WHERE family = 'raw' AND qualifier = 'line'
+    AND regexp_matches(decode(value), '^(?i:gw-proxy\\.cachefarm\\.example)([ \\t]|$)')
+)
+SELECT DISTINCT row_key, family, qualifier, ts, value FROM log_cells
+WHERE row_key NOT IN (SELECT row_key FROM named)"""

@@ -36,6 +36,15 @@ def read_log_lines(spark: SparkSession, *paths: str) -> DataFrame:
     return df.select("source", "offset", strip_bom().alias("line"))
 
 
+def delivered_files(spark: SparkSession, *paths: str) -> list[str]:
+    """Path, size and time of change of every file with rows, as text, sorted."""
+    file = F.concat_ws(
+        " ", "_metadata.file_path", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time")
+    )
+    files = spark.read.schema(LINES_SCHEMA).parquet(*paths).select(file.alias("file")).distinct()
+    return sorted(row.file for row in files.collect())
+
+
 def read_log_text(spark: SparkSession, *paths: str) -> DataFrame:
     """Raw log files as ``source, line`` rows, one per text line.
 

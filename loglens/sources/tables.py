@@ -41,24 +41,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+def read_keyed_table(spark: SparkSession, path: str, without: str | None = None) -> DataFrame:
     """The keyed log table's rows (empty when the table does not exist yet).
 
-    Loads write files into the table's folder and streams into ``batch_id=N``
-    folders below it; all are read alike.
+    Loads write files into the table's folder and streams into folders below it; all
+    are read alike. ``without`` names one such folder that is left out.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], LOG_ROWS_SCHEMA)
-    return spark.read.schema(LOG_ROWS_SCHEMA).option("recursiveFileLookup", True).parquet(path)
-
-
-def read_loaded_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that loads, not streams, have written to the keyed table."""
-    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*.parquet")
-    fs = files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.globStatus(files):
-        return spark.createDataFrame([], LOG_ROWS_SCHEMA)
-    return spark.read.schema(LOG_ROWS_SCHEMA).parquet(f"{path}/*.parquet")
+    rows = spark.read.schema(LOG_ROWS_SCHEMA).option("recursiveFileLookup", True).parquet(path)
+    if without is None:
+        return rows
+    # File paths are URIs, in which "=" may stand as it is or escaped.
+    file = F.replace(F.col("_metadata.file_path"), F.lit("%3D"), F.lit("="))
+    return rows.where(~file.contains(f"/{without}/"))
 
 
 def observed(observation: Observation, name: str) -> int | None:

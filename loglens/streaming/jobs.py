@@ -17,6 +17,7 @@ and start it again from the same checkpoint.
 
 from __future__ import annotations
 
+import json
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators import lines as ops
 from loglens.operators.stats import correlation_report
 from loglens.operators.totals import daily_host_totals, host_totals
+from loglens.operators.visits import DEFAULT_GAP_MS, host_visits, join_visits
 from loglens.plans import store as stp
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, store, table
 from loglens.plans.workspace import new_workdir
-from loglens.sources.tables import (
-    observed,
-    read_keyed_table,
-    read_loaded_rows,
-    write_text_report,
-)
+from loglens.sources.tables import observed, path_exists, read_keyed_table, write_text_report
 from loglens.streaming.files import (
     BATCH_BYTES,
     arriving_lines,
@@ -72,6 +69,11 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream when it creates its checkpoint; a restart keeps it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def new_log_rows(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     """Keyed, parsed log rows of lines not seen before in the stream (bad dates kept).
 
@@ -88,24 +90,25 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Keys, parses and appends lines that neither the stream nor a load has stored before.
 
-    Each micro-batch is written to its own ``batch_id=N`` folder of the table
-    with overwrite, so a replayed batch replaces its own output instead of
-    adding to it. Bad-date lines are dropped; their count per batch goes to
+    Each micro-batch is written to a folder of its own, named after the stream's id
+    and the batch, with overwrite: a replayed batch replaces its own output, and
+    streams with other checkpoints never meet it. Lines that anything else has
+    stored are left out. Bad-date lines are dropped; their count per batch goes to
     ``<table>_metrics``.
     """
-    metrics = f"{table_path}_metrics"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        loaded = read_loaded_rows(session, table_path).select("row_key")
+        folder = _batch_path(f"stream={stream_id(session, checkpoint)}", batch_id)
+        stored = read_keyed_table(session, table_path, without=folder).select("row_key")
         kept, bad_dates = ops.skip_bad_dates(batch)
-        kept.join(loaded, "row_key", "left_anti").write.mode("overwrite").parquet(
-            _batch_path(table_path, batch_id)
+        kept.join(stored, "row_key", "left_anti").write.mode("overwrite").parquet(
+            f"{table_path}/{folder}"
         )
         dropped = session.createDataFrame(
             [(batch_id, observed(bad_dates, "dropped"))], "batch_id bigint, dropped bigint"
         )
-        dropped.write.mode("overwrite").parquet(_batch_path(metrics, batch_id))
+        dropped.write.mode("overwrite").parquet(f"{table_path}_metrics/{folder}")
 
     rows = new_log_rows(arriving_lines(spark, landing, batch_bytes), tz)
     return _foreach(rows, checkpoint, step)
@@ -144,14 +147,72 @@ def _changes(grouped: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     return _foreach(grouped, checkpoint, step, mode="update")
 
 
-def newest_totals(spark: SparkSession, totals: str, keys: tuple[str, ...] = ("host",)) -> DataFrame:
-    """The latest row of each group that a stream of changes has written."""
+def newest_totals(
+    spark: SparkSession, totals: str, keys: tuple[str, ...] = ("host",), before: int | None = None
+) -> DataFrame:
+    """The latest row of each group that a stream's batches (``before`` one) have written."""
     changes = spark.read.parquet(totals)
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
     values = [c for c in changes.columns if c not in (*keys, "batch_id")]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("newest"))
     return newest.select(*keys, "newest.*")
 
 
+def visits_stream(
+    spark: SparkSession, landing: str, visits: str, checkpoint: str,
+    gap_ms: int = DEFAULT_GAP_MS, tz: str = "UTC", batch_bytes: int = BATCH_BYTES,
+) -> StreamingQuery:
+    """Reports each host's visits while lines arrive, and corrects them when late lines do.
+
+    Each micro-batch writes what it changed to a folder of its own: new and longer
+    visits, and those that became part of another one, with no requests left.
+    ``reported_visits`` reads the current ones.
+
+    The stream works on the open visits alone, which may still go on: those within a
+    gap of the newest request. Finished ones leave the working table. Only for hosts
+    with lines from that long ago are they read again from the reports.
+    """
+    rows = new_log_rows(arriving_lines(spark, landing, batch_bytes), tz)
+
+    def working(batch_id: int) -> str:
+        # Two folders in turn: a replayed batch still finds what the one before it left.
+        return f"{visits}_open/{batch_id % 2}"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        fresh = host_visits(batch, gap_ms).persist()
+        known = fresh.limit(0)
+        if batch_id and path_exists(session, working(batch_id - 1)):
+            known = session.read.parquet(working(batch_id - 1))
+            newest = known.agg(F.max("last_ms")).first()[0] or 0
+            late = fresh.where(F.col("first_ms") < newest).select("host").distinct()
+            if late.take(1):
+                reported = reported_visits(session, visits, before=batch_id)
+                finished = reported.where(F.col("last_ms") < newest - gap_ms)
+                known = known.unionByName(finished.join(late, "host", "left_semi"))
+        current = join_visits(known.unionByName(fresh), gap_ms).persist()
+        changed = current.join(known, current.columns, "left_anti")
+        gone = known.join(current, ["host", "first_ms"], "left_anti")
+        gone = gone.withColumns({"requests": F.lit(0), "total_bytes": F.lit(0)})
+        changed.unionByName(gone).write.mode("overwrite").parquet(_batch_path(visits, batch_id))
+        newest = current.agg(F.max("last_ms")).first()[0] or 0
+        still_open = current.where(F.col("last_ms") >= newest - gap_ms)
+        still_open.write.mode("overwrite").parquet(working(batch_id))
+        fresh.unpersist()
+        current.unpersist()
+
+    return _foreach(rows, checkpoint, step)
+
+
+def reported_visits(spark: SparkSession, visits: str, before: int | None = None) -> DataFrame:
+    """The visits as the latest reports (of batches ``before`` one) have them."""
+    latest = newest_totals(spark, visits, ("host", "first_ms"), before)
+    return latest.where("requests > 0").select(
+        "host", "first_ms", "last_ms", "requests", "total_bytes"
+    )
+
+
 def quarantine_stream(
     spark: SparkSession, landing: str, quarantine: str, checkpoint: str,
     tz: str = "UTC", batch_bytes: int = BATCH_BYTES,
@@ -303,3 +364,11 @@ def load_counts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, counts, ckpt = f"{work}/landing", f"{work}/counts", f"{work}/checkpoint"
     _deliver_and_run(spark, data_dir, landing, lambda: load_counts_stream(spark, landing, counts, ckpt))
     return newest_totals(spark, counts, ("source",))
+
+
+def host_sessions_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's visits, reported and corrected while both deliveries stream in."""
+    work = new_workdir(spark, "host_sessions_stream")
+    landing, visits, ckpt = f"{work}/landing", f"{work}/visits", f"{work}/checkpoint"
+    _deliver_and_run(spark, data_dir, landing, lambda: visits_stream(spark, landing, visits, ckpt))
+    return reported_visits(spark, visits)

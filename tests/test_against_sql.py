@@ -18,6 +18,8 @@ from loglens.plans import delivery_sql as ds
 from loglens.plans import loads as ld
 from loglens.plans import store_reports as sr
 from loglens.plans import store_sql as ss
+from loglens.plans import visitor_reports as vr
+from loglens.plans import visitor_sql as vs
 from loglens.sources.cells import CELLS_SCHEMA
 from loglens.streaming import jobs as streams
 
@@ -83,6 +85,15 @@ CASES = {
     "upsert_deliveries": (ld.upsert_deliveries, ds.UPSERT_DELIVERIES_SQL),
     "rezone_reload": (ld.rezone_reload, ds.REZONE_RELOAD_SQL),
     "backfill_by_day": (ld.backfill_by_day, ds.BACKFILL_BY_DAY_SQL),
+    "host_sessions": (vr.host_sessions, vs.HOST_SESSIONS_SQL),
+    "host_sessions_stream": (streams.host_sessions_stream_job, vs.HOST_SESSIONS_OF_DELIVERIES_SQL),
+    "page_transitions": (vr.page_transitions, vs.PAGE_TRANSITIONS_SQL),
+    "returning_hosts": (vr.returning_hosts, vs.RETURNING_HOSTS_SQL),
+    "retries_after_errors": (vr.retries_after_errors, vs.RETRIES_AFTER_ERRORS_SQL),
+    "rank_correlation": (sr.rank_correlation, ss.RANK_CORRELATION_SQL),
+    "erase_hosts": (ld.erase_hosts, ss.ERASE_PROXY_SQL),
+    "unmatched_line_causes": (dr.unmatched_line_causes, ds.UNMATCHED_LINE_CAUSES_SQL),
+    "raw_line_templates": (dr.raw_line_templates, ds.RAW_LINE_TEMPLATES_SQL),
     "reparse_store_dates": (ld.reparse_store_dates, ds.REPARSE_STORE_DATES_SQL),
 }
 
@@ -122,7 +133,9 @@ ODD_CASES = [
     "ingest_logs", "rezone_reload", "backfill_by_day", "daily_correlation", "dedup_lines", "load_outcome_counts", "raw_only_lines", "quarantine_bad_dates",
     "flatten_log_cells", "store_host_totals", "correlate_logs", "correlate_deliveries",
     "store_version_history", "merge_into_store", "status_breakdown", "path_totals",
-    "status_correlation", "path_correlation",
+    "status_correlation", "path_correlation", "host_sessions", "page_transitions", "host_sessions_stream",
+    "returning_hosts", "retries_after_errors", "rank_correlation", "erase_hosts",
+    "unmatched_line_causes", "raw_line_templates",
 ]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from pathlib import Path
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as hs
 
@@ -107,6 +108,34 @@ def test_backfill_resumes_after_a_day_written_but_not_recorded(spark, workdir, m
     assert len(keys) == len(set(keys)) == 4
 
 
+def test_backfill_resumed_after_another_load(spark, workdir, monkeypatch):
+    src = _two_day_source(spark, workdir)
+    table, progress = f"{workdir}/table", f"{workdir}/progress"
+    original = ing.ingest_lines
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the first day")
+
+    monkeypatch.setattr(ing, "ingest_lines", stop)
+    with pytest.raises(RuntimeError):
+        ing.backfill_by_day(spark, [src], table, progress)
+    monkeypatch.setattr(ing, "ingest_lines", original)
+    loaded = ing.ingest_logs(spark, [src], table).added
+    added = [r.added for r in ing.backfill_by_day(spark, [src], table, progress).collect()]
+    assert added == [0, 0] and read_keyed_table(spark, table).count() == loaded
+
+
+def test_backfill_stages_a_replaced_file_anew(spark, workdir):
+    table, progress, src = f"{workdir}/table", f"{workdir}/progress", f"{workdir}/in"
+    source = "/logs/a.log.2031-07-01"
+    for text, held in (("one", 1), ("another line", 2)):
+        lines_frame(spark, [text], source=source).coalesce(1).write.mode("overwrite").parquet(src)
+        part = next(Path(src).glob("part-*"))
+        part.rename(f"{workdir}/delivery.parquet")
+        days = ing.backfill_by_day(spark, [f"{workdir}/delivery.parquet"], table, progress)
+        assert [r.held for r in days.collect()] == [held]
+
+
 def test_incremental_totals_survive_a_repeat(spark, workdir):
     keyed, totals = f"{workdir}/table", f"{workdir}/totals"
     day1, day2 = lines_frame(spark, DAY1), lines_frame(spark, DAY2)

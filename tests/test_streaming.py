@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from line_frames import lines_frame
 from loglens.operators import lines as ops
 from loglens.plans import ingest as ing
@@ -88,3 +90,26 @@ def test_streams_and_loads_share_a_table(spark, workdir):
     keys = [r.row_key for r in read_keyed_table(spark, table).collect()]
     batch, _ = ing.load_rows(extra)
     assert sorted(keys) == sorted(r.row_key for r in batch.collect())
+
+
+def test_two_streams_and_a_load_keep_each_key_once(spark, workdir):
+    landings, table = [f"{workdir}/in{i}" for i in (1, 2)], f"{workdir}/table"
+    first, second = waves(spark)
+    ing.ingest_lines(spark, lines_frame(spark, ["loaded before", WAVE1[0]]), table)
+    for number, (landing, wave) in enumerate(zip(landings, (first, second))):
+        deliver(wave, landing)
+        run_until_caught_up(jobs.ingest_stream(spark, landing, table, f"{workdir}/ckpt{number}"))
+    everything = lines_frame(spark, [*WAVE1, *WAVE2, "loaded before"])
+    stored = sorted(r.row_key for r in read_keyed_table(spark, table).collect())
+    assert stored == sorted(r.row_key for r in ing.load_rows(everything)[0].collect())
+
+
+def test_a_replayed_batch_replaces_its_own_rows(spark, workdir):
+    landing, table, ckpt = f"{workdir}/in", f"{workdir}/table", f"{workdir}/ckpt"
+    deliver(waves(spark)[0], landing)
+    run_until_caught_up(jobs.ingest_stream(spark, landing, table, ckpt))
+    before = sorted(map(tuple, read_keyed_table(spark, table).collect()))
+    for path in [*Path(ckpt).glob("commits/0"), *Path(ckpt).glob("commits/.0.crc")]:
+        path.unlink()  # as if the stream had stopped before it noted the batch as done
+    run_until_caught_up(jobs.ingest_stream(spark, landing, table, ckpt))
+    assert sorted(map(tuple, read_keyed_table(spark, table).collect())) == before
