@@ -1,7 +1,7 @@
 """One job per corpus operator: each takes ``(spark, data_dir)`` and returns its result.
 
-``data_dir`` holds ``documents`` and, for decontamination, ``benchmark`` as
-Parquet tables. Vocabulary files are looked up in the folder that the
+``data_dir`` holds ``documents``, for decontamination ``benchmark``, and for
+near-duplicate vectors ``embeddings`` as Parquet tables. Vocabulary files are looked up in the folder that the
 environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm import (
     decontamination,
+    embedding_dedup,
     language,
     license_scan,
     line_dedup,
@@ -154,3 +155,9 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the lines that stand earlier in it or in another one."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every vector; the first of each group is the one to keep."""
+    linked = embedding_dedup.link_vectors(read_table(spark, data_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
