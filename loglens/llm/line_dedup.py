@@ -1,13 +1,13 @@
 """Removing lines that repeat, exactly or nearly, across all documents.
 
 Lines are compared by their words. Equal ones are counted first; the distinct
-ones get ten keys, each made of two minimum hashes over their pairs of
+ones get eight keys, each made of two minimum hashes over their pairs of
 neighbouring words. Lines that share a key are verified by the edit similarity
 of their words. Of every connected group of lines, the first occurrence stays.
 
 An edit changes two of a line's word pairs at most, so similar lines have most
 of them in common: with a tenth of the words replaced, about one pair of lines
-in a thousand shares no key, and fewer with less replaced.
+in a hundred shares no key, and fewer with less replaced.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from loglens.plans.workspace import materialize
 #: Least share of equal words, and the fewest words at which a line can differ and still reach it:
 #: nine are similar to ten.
 SIMILARITY, FUZZY_WORDS = 0.9, 9
-KEYS = 10
+KEYS = 8
 #: Odd factors, each of which puts hashes in another order; a key takes two.
 _ORDERS = [np.uint64(xxhash.xxh3_64_intdigest(bytes([i])) | 1) for i in range(2 * KEYS)]
 _FACTOR, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
@@ -42,13 +42,14 @@ def word_hashes(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.array([len(line) for line in lines], np.int64)
 
 
-def parities(hashes: np.ndarray, sizes: np.ndarray) -> list[int]:
-    """64 bits for each line, each the parity of the number of words that fall on it.
+def parities(hashes: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
+    """128 bits for each line, each the parity of the number of words that fall on it.
 
     An edit takes away a word, adds one, or both, so it changes at most two bits.
     """
-    bits = np.uint64(1) << (hashes >> np.uint64(58))
-    return np.bitwise_xor.reduceat(bits, np.cumsum(sizes) - sizes).view(np.int64).tolist()
+    bit, is_high = np.uint64(1) << (hashes >> np.uint64(58)), hashes & np.uint64(1)
+    halves = np.stack([bit * (np.uint64(1) - is_high), bit * is_high], axis=1)
+    return np.bitwise_xor.reduceat(halves, np.cumsum(sizes) - sizes).view(np.int64).tolist()
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:
@@ -104,8 +105,8 @@ def _lines(columns: dict[str, list]) -> list[tuple]:
                     fuzzy.append((len(rows) - 1, found))
     if fuzzy:
         hashes = word_hashes([found for _, found in fuzzy])
-        for (row, found), bits, keys in zip(fuzzy, parities(*hashes), line_keys(*hashes)):
-            rows[row][4] = {"words": len(found), "parities": bits, "keys": keys}
+        for (row, found), (low, high), keys in zip(fuzzy, parities(*hashes), line_keys(*hashes)):
+            rows[row][4] = {"words": len(found), "low": low, "high": high, "keys": keys}
     return rows
 
 
@@ -129,7 +130,8 @@ def _alike(a: Column, b: Column) -> Column:
     """Neither lengths nor words differ by too many edits."""
     edits = (1 - SIMILARITY) * F.greatest(a["words"], b["words"])
     return (F.abs(a["words"] - b["words"]) <= edits + 1e-6) & (
-        F.bit_count(a["parities"].bitwiseXOR(b["parities"])) <= 2 * edits + 1e-6
+        F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
+        <= 2 * edits + 1e-6
     )
 
 
@@ -138,13 +140,13 @@ def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
     hashed = lines.where("trait IS NOT NULL")
     keys = hashed.select("id", F.posexplode("trait.keys").alias("place", "key"))
     members = shared_buckets(keys.select(F.xxhash64("place", "key").alias("bucket"), "id"))
-    traits = hashed.select("id", F.struct("trait.words", "trait.parities").alias("trait"))
+    traits = hashed.select("id", F.struct("trait.words", "trait.low", "trait.high").alias("trait"))
+
+    # The texts are read again once, for all lines that share a key with another.
+    found = _words_of(hashed.join(members.select("id").distinct(), "id"), texts)
+    a, b = found.toDF("a", "words_a"), found.toDF("b", "words_b")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-        found = _words_of(hashed.join(ids, "id"), texts)
-        a, b = found.toDF("a", "words_a"), found.toDF("b", "words_b")
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b")
         return map_rows(both, _similar, "a long, b long")
 
@@ -178,7 +180,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         texts.select("doc_id", "text_key", "text"),
         _lines,
         "doc_id long, text_key long, number int, key binary, "
-        "trait struct<words:int,parities:long,keys:array<int>>",
+        "trait struct<words:int,low:long,high:long,keys:array<int>>",
     )
     lines = materialize(docs.sparkSession, lines, "lines")
     # Nulls are greatest here, though Spark sorts them first.
@@ -190,12 +192,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     distinct = distinct.withColumn("id", F.monotonically_increasing_id())
     distinct = materialize(docs.sparkSession, distinct, "distinct-lines")
     grouped = distinct.join(_groups(distinct, texts), "id", "left").select("key", "first", "copies", "group")
-    kept = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("first").alias("kept"))
-    repeated = (
-        grouped.where("group IS NOT NULL OR copies > 1")
-        .join(kept, "group", "left")
-        .select("key", F.coalesce("kept", "first").alias("kept"))
-    )
+    similar = grouped.where("group IS NOT NULL")
+    kept = similar.groupBy("group").agg(F.min("first").alias("kept"))
+    equal = grouped.where("group IS NULL AND copies > 1").select("key", F.col("first").alias("kept"))
+    repeated = similar.join(kept, "group").select("key", "kept").union(equal)
     removed = (
         lines.join(repeated, "key")
         .where("place <> kept")

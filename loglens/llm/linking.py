@@ -1,9 +1,10 @@
 """Grouping items by links between pairs, without listing all pairs of a group.
 
 Items that may be linked share a bucket. Most members of a large bucket are
-copies of one another, so all are compared with one hub of the bucket first: the
+copies of one another, so all are compared with three hubs of the bucket first: the
 member that shares the most buckets with others, which is the one that the
-copies have changed least. Only members that this leaves apart from the hub meet
+copies have changed least, and two that a hash picks, for copies that have changed
+in other places. Only members that this leaves apart from the first hub meet
 the others of the bucket, and only where they still belong to different groups.
 Every link lies inside a bucket, so the groups are exactly those of all links.
 """
@@ -17,12 +18,17 @@ from pyspark.sql import functions as F
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """The distinct rows ``bucket``, ``id`` of buckets with several members, and each bucket's ``hub``."""
+    """The distinct rows ``bucket``, ``id`` of buckets with several members, and each bucket's ``hubs``."""
+    # Both the count and the join read what this shuffles once.
+    buckets = buckets.repartition("bucket")
     several = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("last"))
     shared = buckets.join(several.where("least < last").select("bucket"), "bucket").checkpoint()
     degrees = shared.groupBy("id").agg(F.count("*").alias("degree"))
-    hubs = shared.join(degrees, "id").groupBy("bucket").agg(F.max(F.struct("degree", "id")).alias("most"))
-    return shared.join(hubs.select("bucket", F.col("most.id").alias("hub")), "bucket").checkpoint()
+    picked = F.struct(F.xxhash64("id"), "id")
+    hubs = shared.join(degrees, "id").groupBy("bucket").agg(
+        F.array(F.max(F.struct("degree", "id"))["id"], F.min(picked)["id"], F.max(picked)["id"]).alias("hubs")
+    )
+    return shared.join(hubs, "bucket").checkpoint()
 
 
 def link_groups(
@@ -37,7 +43,8 @@ def link_groups(
     ``id`` in them. ``alike`` rules out pairs by their traits cheaply; ``verify``
     keeps the pairs ``a``, ``b`` that are linked.
     """
-    stars = members.where("id <> hub").select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
+    stars = members.select("id", F.explode("hubs").alias("hub")).where("id <> hub")
+    stars = stars.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b"))
     near = (
         stars.distinct()
         .join(traits.select(F.col("id").alias("a"), F.col("trait").alias("trait_a")), "a")
@@ -49,7 +56,7 @@ def link_groups(
 
     grouped = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     grouped = grouped.join(traits, "id")
-    hubs = grouped.where("id = hub").select("bucket", F.col("group").alias("hub_group"))
+    hubs = grouped.where("id = hubs[0]").select("bucket", F.col("group").alias("hub_group"))
     pairs = grouped.join(hubs, "bucket").where("group <> hub_group").alias("one").join(
         grouped.alias("other"),
         (F.col("one.bucket") == F.col("other.bucket"))

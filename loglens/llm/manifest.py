@@ -126,7 +126,8 @@ def build_manifest(docs: DataFrame, **carried: Column) -> Manifest:
     spark = docs.sparkSession
     leaves = docs.select("doc_id", "lang", leaf_digest().alias("leaf"), *(
         value.alias(name) for name, value in carried.items()))
-    leaves, trees = _ranked(spark, leaves)
+    # Sorting reads its rows twice, so it gets digests instead of texts.
+    leaves, trees = _ranked(spark, materialize(spark, leaves, "manifest-digests"))
     leaves = materialize(spark, leaves, "manifest-ranks")
     most = trees.agg(F.max("leaves"), F.count("*")).first()
     records = _grow(spark, leaves.withColumnRenamed("leaf", "digest"), _levels(most[0] or 0))

@@ -140,7 +140,8 @@ def test_parities_bound_the_distance():
     for _ in range(500):
         a, b = (rng.choices([b"a", b"b", b"c", b"d"], k=rng.randrange(1, 12)) for _ in range(2))
         one, other = line_dedup.parities(*line_dedup.word_hashes([a, b]))
-        assert ((one ^ other) % 2**64).bit_count() <= 2 * distance(a, b)
+        bits = sum(((x ^ y) % 2**64).bit_count() for x, y in zip(one, other))
+        assert bits <= 2 * distance(a, b)
 
 
 def test_similar_lines_share_a_key():
