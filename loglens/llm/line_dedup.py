@@ -36,10 +36,39 @@ _FACTOR, _HALF = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
 BROADCAST_LINES = 1_000_000
 
 
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number, and of its inverse, that fit 64 bits."""
+    base = int(_FACTOR)
+    return tuple(
+        np.cumprod(np.insert(np.full(count, x, np.uint64), 0, 1), dtype=np.uint64)
+        for x in (base, pow(base, -1, 2**64))
+    )
+
+
+_POWERS = _powers(1 << 16)
+
+
 def word_hashes(lines: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words, one line after the other, and the number of words in each line."""
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for line in lines for w in line), np.uint64)
-    return hashes, np.array([len(line) for line in lines], np.int64)
+    """The hashes of all words, one line after the other, and the number of words in each line.
+
+    A word's hash is a polynomial of its bytes, taken from running sums over all text.
+    """
+    sizes = np.array([len(line) for line in lines], np.int64)
+    text = np.frombuffer(b" ".join(map(b" ".join, lines)) + b" ", np.uint8)
+    ends = np.flatnonzero(text == 32)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    hashes, block = np.empty(len(ends), np.uint64), len(_POWERS[0]) - 1
+    first = 0
+    while first < len(ends):
+        last = max(np.searchsorted(ends, starts[first] + block, side="right"), first + 1)
+        start, end = starts[first], ends[last - 1]
+        power, inverse = _POWERS if end - start <= block else _powers(end - start)
+        terms = text[start:end] * power[: end - start]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+        from_start = starts[first:last] - start
+        hashes[first:last] = (sums[ends[first:last] - start] - sums[from_start]) * inverse[from_start]
+        first = last
+    return _mixed(_mixed(hashes)), sizes
 
 
 def parities(hashes: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
@@ -75,9 +104,13 @@ def line_keys(hashes: np.ndarray, sizes: np.ndarray) -> list[list[int]]:
 
 
 def edit_distance(a: list, b: list) -> int:
-    """Levenshtein distance, for all of ``a`` at once by Myers' bit vectors."""
-    if not a:
-        return len(b)
+    """Levenshtein distance of what differs, for all of ``a`` at once by Myers' bit vectors."""
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[same:], b[same:]
+    same = next((i for i, (x, y) in enumerate(zip(a[::-1], b[::-1])) if x != y), min(len(a), len(b)))
+    a, b = a[: len(a) - same], b[: len(b) - same]
+    if not a or not b:
+        return len(a) + len(b)
     places, full, last = defaultdict(int), (1 << len(a)) - 1, 1 << (len(a) - 1)
     for i, x in enumerate(a):
         places[x] |= 1 << i
@@ -142,11 +175,11 @@ def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
     members = shared_buckets(keys.select(F.xxhash64("place", "key").alias("bucket"), "id"))
     traits = hashed.select("id", F.struct("trait.words", "trait.low", "trait.high").alias("trait"))
 
-    # The texts are read again once, for all lines that share a key with another.
-    found = _words_of(hashed.join(members.select("id").distinct(), "id"), texts)
-    a, b = found.toDF("a", "words_a"), found.toDF("b", "words_b")
-
     def verify(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.checkpoint()
+        ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+        found = _words_of(hashed.join(ids, "id"), texts)
+        a, b = found.toDF("a", "words_a"), found.toDF("b", "words_b")
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b")
         return map_rows(both, _similar, "a long, b long")
 
@@ -199,10 +232,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     removed = (
         lines.join(repeated, "key")
         .where("place <> kept")
-        .groupBy("place.doc_id", "place.text_key")
+        .groupBy(F.col("place.doc_id").alias("doc_id"), F.col("place.text_key").alias("text_key"))
         .agg(F.collect_set("place.number").alias("numbers"))
     )
-    return _without(docs, removed)
+    # Written first, so that Spark knows its size and need not shuffle the texts for a small one.
+    return _without(docs, materialize(docs.sparkSession, removed, "removed-lines"))
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:

@@ -13,16 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The distinct rows ``bucket``, ``id`` of buckets with several members, and each bucket's ``hubs``."""
-    # Both the count and the join read what this shuffles once.
-    buckets = buckets.repartition("bucket")
-    several = buckets.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("last"))
-    shared = buckets.join(several.where("least < last").select("bucket"), "bucket").checkpoint()
+    of_bucket = Window.partitionBy("bucket")
+    ends = {"least": F.min("id").over(of_bucket), "last": F.max("id").over(of_bucket)}
+    shared = buckets.withColumns(ends).where("least < last").select("bucket", "id").checkpoint()
     degrees = shared.groupBy("id").agg(F.count("*").alias("degree"))
     picked = F.struct(F.xxhash64("id"), "id")
     hubs = shared.join(degrees, "id").groupBy("bucket").agg(
