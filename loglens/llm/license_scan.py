@@ -8,9 +8,11 @@ nothing new and is dropped.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,19 +55,44 @@ def signatures() -> tuple[Signature, ...]:
     )
 
 
+class Covered:
+    """Intervals in order, none of them inside another."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def holds(self, start: int, end: int) -> bool:
+        """Whether one of the intervals contains this one."""
+        before = bisect_right(self.starts, start)
+        return before > 0 and end <= self.ends[before - 1]
+
+    def add(self, start: int, end: int) -> None:
+        """Adds an interval that no other contains, and drops those inside it."""
+        first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[first:last], self.ends[first:last] = [start], [end]
+
+
 def detect(text: bytes, rules: tuple[Signature, ...]) -> list[tuple]:
     """(label, first word, end word, phrase, weight) of what the rules find in normalised text."""
     kept: list[tuple[int, int, Signature]] = []
+    covered = Covered()
     present = {keyword for keyword in {rule.keyword for rule in rules} if keyword in text}
     for rule in rules if present else ():
         if rule.keyword in present:
             for match in rule.expression.finditer(text):
                 start, end = match.span()
-                if rule.phrase or not any(a <= start and end <= b for a, b, _ in kept):
+                if rule.phrase:
+                    kept.append((start, end, rule))
+                elif not covered.holds(start, end):
+                    covered.add(start, end)
                     kept.append((start, end, rule))
+    if not kept:
+        return []
+    spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
+    places = np.searchsorted(spaces, [span[:2] for span in kept]).tolist()
     return sorted(
-        (r.label, text.count(b" ", 0, a), text.count(b" ", 0, b), r.phrase, r.weight)
-        for a, b, r in kept
+        (r.label, first, end, r.phrase, r.weight) for (first, end), (*_, r) in zip(places, kept)
     )
 
 

@@ -3,7 +3,9 @@
 Card, phone and social security numbers, network addresses and dates that pass
 their own validity rules are permuted among all valid values of the same kind.
 A permutation never maps two values to one, and equal values get equal
-pseudonyms in every document, so records stay linked. E-mail addresses have no
+pseudonyms in every document, so records stay linked. Dates are permuted as days and
+written in their own format; where that can be read day first or month first, two of
+them may look alike. E-mail addresses have no
 numbering to permute and get an address derived from a keyed digest.
 
 Everything is built-in column functions. A text is split at what looks like
@@ -21,7 +23,7 @@ ROUNDS = 10
 
 #: What each kind looks like. None may begin or end inside a longer number or word.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "address": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])",
     "date": r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?![\w/-]|\.[0-9])",
     "security": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
@@ -117,6 +119,27 @@ def _phone(value: Column, digits: Column, key: str, kept: Column) -> Column:
     return fill(value, F.concat(F.substring(digits, F.lit(1), kept), rest))
 
 
+def _national_phone(value: Column, digits: Column, key: str) -> Column:
+    """Permutes the last ten digits; area and exchange codes that are valid, from 200 up, stay so."""
+    at = F.length(digits) - 9
+    area, exchange, line = (
+        F.substring(digits, at + start, F.lit(size)).cast("long") for start, size in ((0, 3), (3, 3), (6, 4))
+    )
+    least = [F.when(code >= 200, 200).otherwise(0) for code in (area, exchange)]
+    codes = [F.when(code >= 200, 800).otherwise(200) for code in (area, exchange)]
+    number = ((area - least[0]) * codes[1] + exchange - least[1]) * 10_000 + line
+    text = let(
+        permute(number, (codes[0] * codes[1], 10_000), f"{key} phone"),
+        lambda v: F.format_string(
+            "%03d%03d%04d",
+            F.floor(v / (codes[1] * 10_000)) + least[0],
+            F.floor(v / 10_000) % codes[1] + least[1],
+            v % 10_000,
+        ),
+    )
+    return fill(value, F.concat(F.substring(digits, F.lit(1), at - 1), text))
+
+
 def _security(value: Column, digits: Column, key: str) -> Column:
     """Areas run from 001 to 899 without 666, groups from 01, serial numbers from 0001."""
     area, group, serial = (
@@ -181,7 +204,7 @@ def pseudonym(value: Column, key: str) -> Column:
             "date": lambda: _date(value, key),
             "security": lambda: _security(value, digits, key),
             "card": lambda: _card(value, digits, key),
-            "phone": lambda: _phone(value, digits, key, F.length(digits) - 10),
+            "phone": lambda: _national_phone(value, digits, key),
             "world_phone": lambda: _phone(value, digits, key, F.lit(3)),
         }[kind]()
 

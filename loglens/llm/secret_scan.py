@@ -54,7 +54,8 @@ class Rule:
         ]
 
 
-#: Order settles which of two secrets with the same start comes first.
+#: Order settles which of two secrets with the same start comes first. Where a rule begins with a run
+#: of letters, it looks back for the run's start, so that a long run is read once.
 RULES = (
     Rule(
         "assign",
@@ -69,8 +70,8 @@ RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]{16,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"[a-z]+://[^\s/:@]+:[^\s/:@]+@"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    Rule("url_login", r"(?<![a-z])[a-z]+://[^\s/:@]+:[^\s/:@]+@"),
 )
 
 

@@ -64,3 +64,20 @@ def test_runs_no_python(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     plan = pseudonyms.pseudonymise(docs, "k")._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_phone_numbers_stay_valid(spark):
+    codes = F.format_string("%03d-%03d-%04d", F.col("id") % 1000, F.floor(F.col("id") / 7) % 1000, F.col("id") % 5)
+    moved = spark.range(5000).select(codes.alias("old")).distinct().select("old", pseudonyms.pseudonym(F.col("old"), "k").alias("new")).collect()
+    assert len({r.new.text for r in moved}) == len(moved) > 4000
+    for old, new in ((r.old.split("-"), r.new.text.split("-")) for r in moved):
+        assert [len(part) for part in new] == [3, 3, 4]
+        assert [code >= "200" for code in new[:2]] == [code >= "200" for code in old[:2]]
+
+
+def test_long_texts(spark):
+    # Made-up text: an address with 100,000 parts, and one that never ends.
+    texts = ["x@" + "a." * 100_000 + "b", "x@" + "a" * 1_000_000, "1." * 500_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.replaced for r in pseudonyms.pseudonymise(docs, "k").orderBy("doc_id").collect()]
+    assert got == [["email"], [], []]
