@@ -3,7 +3,8 @@
 Every language gives each piece of a fixed public vocabulary a probability. A
 word's likelihood is the sum over all ways to cut it into pieces, found by a
 forward pass over its bytes; a text's is the product over its words. All single
-bytes are pieces, so every text has a likelihood. The probabilities come from
+bytes are pieces, so every text has a likelihood. Words of one length are read
+together; long ones, whose likelihoods no float can hold, one by one in logarithms. The probabilities come from
 expectation maximisation over a bounded sample of labelled texts.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from base64 import b64decode
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched, chain
@@ -24,14 +25,15 @@ from pyspark.sql import functions as F
 from loglens.llm.documents import text_function
 
 UNKNOWN = "und"
-#: Longer pieces add little and cost a look-up at every byte; eight bytes make one number.
-LONGEST_PIECE = 8
-#: Longer words are read in stretches of this many bytes, whose likelihoods a float can hold.
-LONGEST_WORD = 32
+#: Bytes of the longest words whose likelihoods a float can hold.
+SHORT_WORD = 32
 _ROUNDS = 4
 _SMOOTHING = 0.01
-_REMEMBERED_WORDS = 400_000
+#: Characters of the words whose scores a task remembers.
+_REMEMBERED = 8_000_000
 _WORDS_AT_ONCE = 20_000
+#: Numbers a piece by its bytes; 64 bits tell all pieces and all that stands in texts apart.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def stretches(text: str) -> list[str]:
@@ -56,10 +58,15 @@ class Lattice:
         sums = np.zeros((self.length + 1, len(self.rows), chances.shape[1]))
         sums[0] = 1
         for end in range(1, self.length + 1):
-            for size in range(1, min(end, LONGEST_PIECE) + 1):
-                sums[end] += sums[end - size] * chances[self.pieces[size][:, end - size]]
+            for size, pieces in self.pieces.items():
+                if size <= end:
+                    sums[end] += sums[end - size] * chances[pieces[:, end - size]]
         return sums
 
+    def scores(self, chances: np.ndarray) -> np.ndarray:
+        """Logarithm of each word's likelihood in each language."""
+        return np.log(self.forward(chances)[-1])
+
     def expected(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations; for one language."""
         before = self.forward(chances)[:, :, 0]
@@ -67,49 +74,102 @@ class Lattice:
         after[self.length] = weights[self.rows] / before[self.length]
         used = np.zeros(len(chances))
         for start in range(self.length - 1, -1, -1):
-            for size in range(1, min(self.length - start, LONGEST_PIECE) + 1):
-                pieces = self.pieces[size][:, start]
-                share = chances[pieces, 0] * after[start + size]
-                after[start] += share
-                used += np.bincount(pieces, before[start] * share, len(used))
+            for size, found in self.pieces.items():
+                if size <= self.length - start:
+                    pieces = found[:, start]
+                    share = chances[pieces, 0] * after[start + size]
+                    after[start] += share
+                    used += np.bincount(pieces, before[start] * share, len(used))
         return used
 
 
+class LongWord:
+    """One word and all pieces in it, by their places; sums are kept as logarithms."""
+
+    def __init__(self, row: int, length: int, pieces: dict[int, np.ndarray], nothing: int):
+        self.rows, self.length = np.array([row]), length
+        found = [(np.flatnonzero(numbers[0] != nothing), size) for size, numbers in pieces.items()]
+        self.starts = np.concatenate([starts for starts, _ in found])
+        self.ends = np.concatenate([starts + size for starts, size in found])
+        self.pieces = np.concatenate([pieces[size][0, starts] for starts, size in found])
+
+    def _sums(self, logs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Logarithm of the sum over all ways from 0 to each place."""
+        order = np.argsort(ends, kind="stable")
+        starts, logs = starts[order], logs[order]
+        first = np.searchsorted(ends[order], np.arange(self.length + 2))
+        sums = np.zeros((self.length + 1, logs.shape[1]))
+        for end in range(1, self.length + 1):
+            part = slice(first[end], first[end + 1])
+            sums[end] = np.logaddexp.reduce(sums[starts[part]] + logs[part])
+        return sums
+
+    def scores(self, chances: np.ndarray) -> np.ndarray:
+        return self._sums(np.log(chances[self.pieces]), self.starts, self.ends)[-1:]
+
+    def expected(self, chances: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """How often each piece is used, as in a lattice."""
+        logs = np.log(chances[self.pieces])
+        before = self._sums(logs, self.starts, self.ends)[:, 0]
+        after = self._sums(logs, self.length - self.ends, self.length - self.starts)[::-1, 0]
+        share = np.exp(before[self.starts] + logs[:, 0] + after[self.ends] - before[-1])
+        return np.bincount(self.pieces, share * weights[self.rows[0]], len(chances))
+
+
 class Vocabulary:
-    """Pieces of up to ``LONGEST_PIECE`` bytes, looked up for many words at once."""
+    """All pieces, looked up for many words at once."""
 
     def __init__(self, ranks: bytes):
         tokens = {b64decode(line.split()[0]) for line in ranks.splitlines()}
         by_size = defaultdict(list)
         for token in tokens | {bytes([b]) for b in range(256)}:
-            if len(token) <= LONGEST_PIECE:
-                by_size[len(token)].append(int.from_bytes(token, "big"))
-        self.keys = {size: np.array(sorted(keys), np.uint64) for size, keys in by_size.items()}
-        sizes = np.cumsum([0, *(len(self.keys.get(s, ())) for s in range(1, LONGEST_PIECE + 1))])
-        self.first, self.size = dict(enumerate(sizes[:-1].tolist(), 1)), int(sizes[-1])
-
-    def lattices(self, words: list[str]) -> Iterator[Lattice]:
-        """The words' stretches by length; ``rows`` are positions in ``words``."""
+            by_size[len(token)].append(token)
+        self.keys: dict[int, np.ndarray] = {}
+        self.first: dict[int, int] = {}
+        self.size = 0
+        for size, pieces in sorted(by_size.items()):
+            letters = np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, size)
+            self.keys[size] = np.sort(next(self._values(letters, [size]))[1][:, 0])
+            self.first[size] = self.size
+            self.size += len(pieces)
+
+    @staticmethod
+    def _values(letters: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """Each size with the numbers of the byte strings of that size, by where they begin."""
+        values = np.zeros((len(letters), letters.shape[1] + 1), np.uint64)
+        size = 0
+        for wanted in sizes:
+            while size < wanted:
+                values = values[:, :-1] * _BASE + letters[:, size:] + np.uint64(1)
+                size += 1
+            yield size, values
+
+    def find(self, letters: np.ndarray) -> dict[int, np.ndarray]:
+        """By size, the number of the piece that begins at each place, or ``size`` for none."""
+        found = {}
+        for size, values in self._values(letters, [s for s in self.keys if s <= letters.shape[1]]):
+            at = np.minimum(np.searchsorted(self.keys[size], values), len(self.keys[size]) - 1)
+            numbers = np.where(self.keys[size][at] == values, at + self.first[size], self.size)
+            if (numbers != self.size).any():
+                found[size] = numbers
+        return found
+
+    def lattices(self, words: list[str]) -> Iterator[Lattice | LongWord]:
+        """The words by length; ``rows`` are positions in ``words``."""
         by_length: dict[int, tuple[list[int], list[bytes]]] = defaultdict(lambda: ([], []))
         for row, word in enumerate(words):
             data = b" " + word.encode()
-            for at in range(0, len(data), LONGEST_WORD):
-                part = data[at : at + LONGEST_WORD]
-                rows, parts = by_length[len(part)]
-                rows.append(row)
-                parts.append(part)
+            rows, parts = by_length[len(data)]
+            rows.append(row)
+            parts.append(data)
         for length, (rows, parts) in by_length.items():
-            letters = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, length)
-            yield Lattice(np.array(rows), length, self._find(letters.astype(np.uint64)))
-
-    def _find(self, letters: np.ndarray) -> dict[int, np.ndarray]:
-        found, values = {}, np.zeros((len(letters), letters.shape[1] + 1), np.uint64)
-        for size in range(1, min(LONGEST_PIECE, letters.shape[1]) + 1):
-            values = (values[:, :-1] << np.uint64(8)) | letters[:, size - 1 :]
-            keys = self.keys.get(size, np.zeros(1, np.uint64))
-            at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-            found[size] = np.where(keys[at] == values, at + self.first[size], self.size)
-        return found
+            if length <= SHORT_WORD:
+                letters = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, length)
+                yield Lattice(np.array(rows), length, self.find(letters))
+            else:
+                for row, part in zip(rows, parts):
+                    pieces = self.find(np.frombuffer(part, np.uint8).reshape(1, -1))
+                    yield LongWord(row, length, pieces, self.size)
 
 
 @lru_cache(maxsize=2)
@@ -139,20 +199,22 @@ class LanguageModel:
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
+        self._characters = 0
         self._scores = np.zeros((0, len(self.languages)))
 
     def _read(self, words: list[str]) -> None:
         for some in batched(words, _WORDS_AT_ONCE):
             scores = np.zeros((len(some), len(self.languages)))
             for lattice in self.vocabulary.lattices(list(some)):
-                np.add.at(scores, lattice.rows, np.log(lattice.forward(self.chances)[-1]))
+                scores[lattice.rows] = lattice.scores(self.chances)
+            self._characters += sum(map(len, some))
             self._known.update(zip(some, range(len(self._known), len(self._known) + len(some))))
             self._scores = np.concatenate([self._scores, scores])
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its share of the likelihood."""
         split = [stretches(text) for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS:
+        if self._characters > _REMEMBERED:
             self._forget()
         self._read(list(set(chain.from_iterable(split)).difference(self._known)))
         return [self._best(words) for words in split]

@@ -16,26 +16,36 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
 def likelihood(word: bytes, chance: dict[bytes, float]) -> float:
-    """Tries every first piece."""
-    if not word:
-        return 1.0
-    return sum(p * likelihood(word[len(t) :], chance) for t, p in chance.items() if word.startswith(t))
+    """Tries every first piece of every rest."""
+    rest = {len(word): 1.0}
+    for at in range(len(word) - 1, -1, -1):
+        rest[at] = sum(p * rest[at + len(t)] for t, p in chance.items() if word.startswith(t, at))
+    return rest[0]
 
 
 def test_forward_sums_all_segmentations():
-    tokens = [b" a", b"ab", b"b", b"ba", b"\x00b", b" ", b"aba", b"\xc3\xa9"]
+    tokens = [b" a", b"ab", b"b", b"ba", b"\x00b", b" ", b"aba", b"\xc3\xa9", b"abcabcabcabc", b" abababababab", b"x" * 40]
     vocabulary = language.Vocabulary(b"\n".join(b64encode(t) + b" 0" for t in tokens))
-    words = ["aba", "b", "é", "abab", "c\x00b", "aba"]
-    found = learned = language.learn(vocabulary, Counter(words))
-    assert found.sum() == pytest.approx(1) and learned[-1] == 0
+    words = ["aba", "b", "é", "abab", "c\x00b", "aba", "abcabcabcabcabc", "ababababababab", "abc" * 25, "x" * 90 + "ab"]
+    found = language.learn(vocabulary, Counter(words))
+    assert found.sum() == pytest.approx(1) and found[-1] == 0 and vocabulary.size == len(tokens) - 2 + 256
     chance = {}
-    for size, keys in vocabulary.keys.items():
-        for i, key in enumerate(keys.tolist()):
-            chance[key.to_bytes(size, "big")] = found[vocabulary.first[size] + i]
-    assert {*tokens} <= {*chance} and len(chance) == vocabulary.size
+    for piece in {*tokens, *(bytes([b]) for b in range(256))}:
+        number = vocabulary.find(np.frombuffer(piece, np.uint8).reshape(1, -1))[len(piece)][0, 0]
+        chance[piece] = found[number]
+    assert len(chance) == vocabulary.size and sum(chance.values()) == pytest.approx(1)
     for lattice in vocabulary.lattices(words):
-        for row, got in zip(lattice.rows, lattice.forward(found[:, None])[-1, :, 0]):
-            assert got == pytest.approx(likelihood(b" " + words[row].encode(), chance))
+        for row, got in zip(lattice.rows, lattice.scores(found[:, None])):
+            assert np.exp(got[0]) == pytest.approx(likelihood(b" " + words[row].encode(), chance))
+
+
+def test_expected_uses_agree_for_short_and_long_words(monkeypatch):
+    tokens = [b"ab", b"ba", b" a", b"abab", b"babababab"]
+    vocabulary = language.Vocabulary(b"\n".join(b64encode(t) + b" 0" for t in tokens))
+    words = Counter({"ababab": 3, "abababababb": 1, "b": 2})
+    short = language.learn(vocabulary, words)
+    monkeypatch.setattr(language, "SHORT_WORD", 1)
+    assert language.learn(vocabulary, words) == pytest.approx(short)
 
 
 def test_held_out_accuracy(spark, sf001):
