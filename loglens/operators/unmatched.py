@@ -5,10 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions import LOG_LINE_PARTS, matched_beginning, matches_log_form
+from loglens.functions import (
+    LOG_LINE_PARTS,
+    epoch_millis,
+    matched_beginning,
+    matches_log_form,
+    with_local_millis,
+)
 from loglens.operators.lines import distinct_lines
 
 
+# A request in a looser form than the accepted one: any identity and user, any white space, a method
+# in any case, a path with spaces, any or no protocol, "-" for no size, and quoted fields at the end.
+# Groups: 1 host, 2 date text, 3 path, 6 size.
+LOOSE_LINE_PATTERN = (
+    r'(?s)^(\S+)\s+\S+\s+\S+\s+\[(\S+)\s+[+-]\d+\]\s+"[A-Za-z]+\s+(\S.*?)(\s+HTTP/\d+(\.\d+)?)?"'
+    r'\s+\d+\s+(\d+|-)(\s+".*")?\s*\z'
+)
+
+
+def recovered_requests(rows: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The requests among keyed lines that the accepted form rejected but a looser one reads.
+
+    Columns ``row_key, line, host, date_ms, path, size_text``; the size is in digits, 0
+    where none was logged. Lines whose date cannot be read are left out.
+    """
+    loose = rows.where(F.col("line").rlike(LOOSE_LINE_PATTERN))
+    fields = {"host": 1, "date_text": 2, "path": 3, "size_text": 6}
+    loose = loose.select("row_key", "line", *(
+        F.regexp_extract("line", LOOSE_LINE_PATTERN, group).alias(name) for name, group in fields.items()
+    ))
+    dated = with_local_millis(loose, "date_text", "local_ms").where("local_ms IS NOT NULL")
+    size = F.when(F.col("size_text") == "-", "0").otherwise(F.col("size_text"))
+    return dated.select(
+        "row_key", "line", "host", epoch_millis(F.col("local_ms"), tz).alias("date_ms"), "path",
+        size.alias("size_text"),
+    )
+
+
 def unmatched_line_causes(lines: DataFrame) -> DataFrame:
     """Per log file and part of the log form, the input rows that break there: ``source, part, rows``.
 

@@ -221,6 +221,16 @@ def erase_hosts(
     return read_cells(spark, f"{work}/cells")
 
 
+def recover_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovers stored requests that the log form rejected; the counts are kept beside their cells."""
+    work = new_workdir(spark, "recover_raw_lines")
+    rows, remaining = stp.recover_raw_lines(spark, store(data_dir), f"{work}/cells")
+    recovered = rows.count()
+    log.info("recover_raw_lines recovered %d lines, %d remain", recovered, remaining)
+    _write_metrics(spark, f"{work}/metrics", {"recovered": recovered, "remaining": remaining})
+    return rows
+
+
 def write_log_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes both deliveries' keyed rows in the store's cell form and returns the cells."""
     out = f"{new_workdir(spark, 'write_log_cells')}/cells"

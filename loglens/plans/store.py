@@ -16,8 +16,9 @@ from loglens.functions import ntz_literal
 from loglens.operators.erasure import folded_names, keys_of_hosts, without_keys
 from loglens.operators.lines import LOG_ROW_COLUMNS, parse_lines
 from loglens.operators.stats import correlation_report
-from loglens.operators.store import parsed_store_rows, store_rows
+from loglens.operators.store import parsed_store_rows, store_raw_only, store_rows
 from loglens.operators.totals import host_totals
+from loglens.operators.unmatched import recovered_requests
 from loglens.plans.ingest import load_rows
 from loglens.plans.workspace import materialize
 from loglens.sources.cells import FIELD_CELLS, LINE_CELL, append_cells, log_rows_to_cells, read_cells
@@ -175,6 +176,22 @@ def erase_hosts(
     return {host: counts.get(host, 0) for host in folded_names(hosts)}
 
 
+def recover_raw_lines(
+    spark: SparkSession, store: list[str] | tuple[str, ...], delta: str, tz: str = "UTC"
+) -> tuple[DataFrame, int]:
+    """Adds the fields of requests that the accepted form rejected to the store, as cells in ``delta``.
+
+    Returns the recovered rows and how many lines remain without fields. Stored cells
+    stay as they are, and a second run finds nothing to recover.
+    """
+    raw_only = materialize(spark, store_raw_only(store_cells(spark, store, delta)), "raw-only")
+    found = materialize(spark, recovered_requests(raw_only, tz), "recovered")
+    fields = log_rows_to_cells(found.withColumnRenamed("size_text", "bytes"))
+    append_cells(fields.where(F.col("family") != LINE_CELL[0]), delta)
+    rows = found.withColumn("bytes", F.col("size_text").try_cast("bigint")).drop("size_text")
+    return rows, raw_only.count() - found.count()
+
+
 def write_rows_as_cells(rows: DataFrame, out: str, ts: dt.datetime | None = None) -> None:
     """Writes keyed log rows in the store's cell form to a new cell table."""
     log_rows_to_cells(rows, ts).write.mode("errorifexists").parquet(out)

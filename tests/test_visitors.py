@@ -13,6 +13,7 @@ from line_frames import lines_frame
 from loglens.operators.ranks import rank_correlation
 from loglens.operators.resampling import bootstrap_correlation
 from loglens.operators.retries import retries_after_errors
+from loglens.operators.store import flatten_log_cells
 from loglens.operators.unmatched import line_templates, unmatched_line_causes
 from loglens.operators.lines import load_outcome_counts
 from loglens.operators.visits import host_visits, page_transitions
@@ -209,3 +210,27 @@ def test_templates_hold_what_most_lines_share(spark):
     exact = line_templates(lines_frame(spark, lines), share=1.0).collect()
     assert {r.template: r.lines for r in exact} == {"a * *": 4, "": 2, "one": 1}
     assert line_templates(lines_frame(spark, [line("a", 1)])).count() == 0
+
+
+def test_recovering_rejected_requests(spark, tmp_path):
+    when, old = "[02/Jul/2031:00:00:01 +0200]", dt.datetime(2031, 7, 1)
+    start = int(dt.datetime(2031, 7, 2, 0, 0, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    # Made-up lines, each with what it should give.
+    lines = {
+        f'a - bob {when} "get /x y HTTP/2" 200 -': ("a", start, "/x y", 0),
+        f'b\t- - {when} "GET /q" 404 7 "-" "agent \\"x\\""  ': ("b", start, "/q", 7),
+        f'c - - {when} "GET / HTTP/1.0" 200 {2**63} "-"': ("c", start, "/", None),
+        'd - - [02/Foo/2031:00:00:01 +0000] "GET / HTTP/2" 200 1': None,
+        "no request": None, "": None,
+    }
+    cells = [(text.encode(), "raw", "line", old, text.encode()) for text in lines]
+    spark.createDataFrame(cells, CELLS_SCHEMA).write.parquet(f"{tmp_path}/store")
+    store, delta = [f"{tmp_path}/store"], f"{tmp_path}/delta"
+    rows, remaining = stp.recover_raw_lines(spark, store, delta)
+    got = {r.line: (r.host, r.date_ms, r.path, r.bytes) for r in rows.collect()}
+    assert got == {text: want for text, want in lines.items() if want} and remaining == 3
+    again, still = stp.recover_raw_lines(spark, store, delta)
+    assert again.count() == 0 and still == 3
+    stored = {r.host: (r.date_ms, r.path, r.bytes) for r in flatten_log_cells(
+        stp.store_cells(spark, store, delta)).where("host IS NOT NULL").collect()}
+    assert stored == {want[0]: want[1:] for want in lines.values() if want}
