@@ -42,9 +42,7 @@ def bootstrap_correlation(
     ``points`` have distinct keys and should be a written table. Replicates whose r is
     undefined are left out; where r itself is undefined, all three values are NaN.
     """
-    whole = correlation_stats(points, x, y, undefined_as_nan=True).select(
-        F.col("n").cast("bigint").alias("n"), "r"
-    )
+    whole = correlation_stats(points, x, y, undefined_as_nan=True).first()
     scale = points.agg(F.avg(x), F.avg(y), F.stddev_pop(x), F.stddev_pop(y)).first()
     mean_x, mean_y, sd_x, sd_y = (float(v or 0) for v in scale)
     # Sums of centred values keep their digits, however large the totals are.
@@ -73,8 +71,9 @@ def bootstrap_correlation(
     low_high = defined.select(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r")).agg(
         F.percentile("r", F.lit(0.025)).alias("low"), F.percentile("r", F.lit(0.975)).alias("high")
     )
-    nan = F.lit(float("nan"))
-    ends = [F.when(~F.isnan("r"), F.col(c)).otherwise(nan) for c in ("low", "high")]
-    return whole.crossJoin(F.broadcast(low_high)).select(
-        "n", "r", *[F.coalesce(end, nan).alias(c) for end, c in zip(ends, ("low", "high"))]
+    # Without a point whose draws vary, no replicate has an r.
+    return low_high.select(
+        F.lit(int(whole["n"])).cast("bigint").alias("n"),
+        F.lit(whole["r"]).alias("r"),
+        *[F.coalesce(F.col(end), F.lit(float("nan"))).alias(end) for end in ("low", "high")],
     )

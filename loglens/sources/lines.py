@@ -50,12 +50,12 @@ def read_log_text(spark: SparkSession, *paths: str) -> DataFrame:
 
     Lines end at LF, CR LF or CR. A UTF-8 byte-order mark opening a file is
     dropped by the reader, and bytes that are not valid UTF-8 become U+FFFD,
-    so the content key is that of the decoded text. Accepts files, folders,
-    globs and compressed files.
+    so the content key is that of the decoded text. Accepts files, folders with
+    all below them, globs and compressed files.
     """
     if not paths:
         raise ValueError("read_log_text needs at least one path")
-    df = spark.read.text(list(paths))
+    df = spark.read.option("recursiveFileLookup", True).text(list(paths))
     return df.select(
         F.col("_metadata.file_path").alias("source"),
         F.make_valid_utf8("value").alias("line"),
