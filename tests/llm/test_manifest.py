@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.llm import manifest
 
@@ -41,8 +42,8 @@ def test_against_a_plain_tree(spark, sizes):
     rng.shuffle(rows)
     made = manifest.build_manifest(spark.createDataFrame(rows, SCHEMA).repartition(3))
     got = {r.doc_id: r for r in manifest.prove(made).withColumn(
-        "folded", manifest.fold(manifest.F.col("leaf"), manifest.F.col("proof"))).withColumn(
-        "beside", manifest.proof_text(manifest.F.col("proof"))).collect()}
+        "folded", manifest.fold(F.col("leaf"), F.col("proof"))).withColumn(
+        "beside", manifest.proof_text(F.col("proof"))).collect()}
     assert len(got) == len(rows)
     langs = sorted(sizes, key=lambda x: (x is not None, (x or "").encode()))
     trees = {x: sorted((r for r in rows if r[2] == x), key=lambda r: r[0]) for x in langs}
@@ -60,7 +61,7 @@ def test_against_a_plain_tree(spark, sizes):
 def test_repeated_and_missing_ids(spark):
     rows = [(None, None, None, None, None, "x"), (1, "a", "en", 1, "t", "x")] + [(2, "a", "en", 1, "t", "x")] * 20
     made = manifest.build_manifest(spark.createDataFrame(rows, SCHEMA))
-    folded = manifest.prove(made).select(manifest.fold(manifest.F.col("leaf"), manifest.F.col("proof")))
+    folded = manifest.prove(made).select(manifest.fold(F.col("leaf"), F.col("proof")))
     assert [r[0] for r in folded.collect()] == [made.root] * 22
     none = manifest.build_manifest(spark.createDataFrame([], SCHEMA))
     assert none.root is None and manifest.prove(none).count() == 0
@@ -68,7 +69,7 @@ def test_repeated_and_missing_ids(spark):
 
 def test_a_changed_document_does_not_fold_to_the_root(spark):
     docs = spark.createDataFrame([(i, "a", "en", 1, f"Text {i}", "x") for i in range(30)], SCHEMA)
-    changed = manifest.leaf_digest(text=manifest.F.lower("text"))
+    changed = manifest.leaf_digest(text=F.lower("text"))
     made = manifest.build_manifest(docs, other=changed)
-    other = manifest.fold(manifest.F.col("other"), manifest.F.col("proof"))
+    other = manifest.fold(F.col("other"), F.col("proof"))
     assert manifest.prove(made).where(other == made.root).count() == 0
