@@ -35,25 +35,36 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select("line").where(F.col("line").isNotNull()).distinct()
 
 
+def dealt_by_key(lines: DataFrame) -> DataFrame:
+    """The rows with their line's content key, ``row_key``, dealt to the tasks by that key.
+
+    Only the rows themselves are shuffled: the key is made again where they arrive.
+    Copies of a line meet in one task. Grouping by the key, or joining on it, needs no
+    further shuffle, and no task holds the text of a whole input split before the first.
+    """
+    return lines.repartition(row_key("line")).select(row_key("line").alias("row_key"), "*")
+
+
 def keyed_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with their content key, spread over the tasks by that key.
+    """One row per distinct line text with its content key: ``row_key, line``.
 
-    Repeated lines are combined before they are shuffled. A join on the key that
-    follows finds the rows where they are, so the text moves once.
+    The comparison is exact, and the empty line counts; a NULL is no line and is left out.
+    A join on the key that follows finds the rows where they are, so the text moves once.
     """
-    keyed = lines.where(F.col("line").isNotNull()).select(row_key("line").alias("row_key"), "line")
+    keyed = dealt_by_key(lines.select("line").where(F.col("line").isNotNull()))
     return keyed.groupBy("row_key").agg(F.any_value("line").alias("line"))
 
 
 def with_row_key(lines: DataFrame) -> DataFrame:
     """Distinct lines with their content key: ``row_key, line``."""
-    return distinct_lines(lines).select(row_key("line").alias("row_key"), "line")
+    return keyed_lines(lines)
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
     """One keyed row per distinct line with ``copies``, the input rows carrying it."""
-    counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
-    return counted.select(row_key("line").alias("row_key"), "line", "copies")
+    return dealt_by_key(lines.select("line")).groupBy("row_key").agg(
+        F.any_value("line").alias("line"), F.count(F.lit(1)).alias("copies")
+    )
 
 
 def _parsed(df: DataFrame, tz: str) -> DataFrame:
@@ -73,10 +84,8 @@ def parse_log_fields(lines: DataFrame) -> DataFrame:
     Columns ``row_key, line, host, date_text, path, size_text``; the fields
     are NULL for a line that does not wholly match the accepted form.
     """
-    fields = with_log_fields(distinct_lines(lines))
-    return fields.select(
-        row_key("line").alias("row_key"), "line", "host", "date_text", "path", "size_text"
-    )
+    fields = with_log_fields(keyed_lines(lines))
+    return fields.select("row_key", "line", "host", "date_text", "path", "size_text")
 
 
 def parse_lines(df: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -106,10 +115,8 @@ def lenient_event_time(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     Columns ``row_key, date_text, date_ms``; ``date_ms`` is NULL when the date
     text cannot be read.
     """
-    parsed = _parsed(distinct_lines(lines), tz)
-    return parsed.where(F.col("host").isNotNull()).select(
-        row_key("line").alias("row_key"), "date_text", "date_ms"
-    )
+    parsed = _parsed(keyed_lines(lines), tz)
+    return parsed.where(F.col("host").isNotNull()).select("row_key", "date_text", "date_ms")
 
 
 def build_log_rows(lines: DataFrame, tz: str = "UTC") -> DataFrame:

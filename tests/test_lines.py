@@ -199,3 +199,15 @@ def test_status_class_and_path_segment(spark):
     df = spark.createDataFrame([(x,) for x in paths], "path string")
     got = [r[0] for r in df.select(path_segment("path")).collect()]
     assert got == ["", "images", "search", "api", "ключ", "noslash", "a"]
+
+
+@pytest.mark.parametrize(
+    "step", [ops.with_row_key, ops.dedup_lines, ops.parse_log_fields, ops.lenient_event_time, ops.build_log_rows]
+)
+def test_lines_move_once_and_are_combined_after_that(spark, step):
+    """So no task has to hold the text of a whole input split, and no key is shuffled."""
+    lines = lines_frame(spark, [SAMPLE[0], SAMPLE[0], "", SAMPLE[1]])
+    plan = step(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    assert "Aggregate" not in plan.split("Exchange ")[1]
+    assert step(lines).count() == (2 if step is ops.lenient_event_time else 3)
