@@ -167,3 +167,10 @@ def test_only_the_delta_may_be_absent(spark, workdir):
     assert stp.store_cells(spark, [f"{workdir}/base/*"], f"{workdir}/delta").count() == 26
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         stp.store_cells(spark, [f"{workdir}/mistyped"])
+
+
+def test_stored_text_is_not_sorted_before_the_shuffle(spark, workdir):
+    make_store(spark, f"{workdir}/cells")
+    rows = st.flatten_log_cells(read_cells(spark, f"{workdir}/cells"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan.split("Exchange ")[1]
