@@ -4,7 +4,8 @@ The keyed table is a Parquet folder of log rows, one per ``row_key``. Writes
 are keyed upserts: only keys the table lacks are appended, found with a left
 anti join on the key, so loading the same lines again adds nothing and a
 load that was stopped part-way can simply be run again. Stored rows are never
-rewritten. One writer per table at a time.
+rewritten. One writer per table at a time. Files are compressed with Zstandard, as log
+text takes much less space that way.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, check_keys: boo
     rows = rows.select(*LOG_ROWS_SCHEMA.fieldNames()).observe(
         added, F.count(F.lit(1)).alias("rows")
     )
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").option("compression", "zstd").parquet(path)
     return observed(added, "rows") or 0
 
 

@@ -209,3 +209,14 @@ def test_from_text_files_to_the_report(spark, workdir):
     (files / "good.log").write_text(DAY2[1])
     source = {r.source for r in read_log_text(spark, str(files)).collect() if r.source.endswith("good.log")}.pop()
     assert ing.load_one_file(spark, [str(files)], source, f"{workdir}/one", text=True).added == 1
+
+
+def _not_compressed_with_zstd(folder: str) -> list[str]:
+    files = [p.name for p in Path(folder).rglob("*.parquet") if p.is_file()]
+    assert files
+    return [name for name in files if not name.endswith(".zstd.parquet")]
+
+
+def test_loaded_tables_take_little_space(spark, workdir):
+    ing.ingest_lines(spark, lines_frame(spark, DAY1), f"{workdir}/table")
+    assert not _not_compressed_with_zstd(f"{workdir}/table")
