@@ -170,7 +170,8 @@ def apply_load(
     if not path_exists(spark, f"{staged}/_SUCCESS"):
         rows, _ = ing.load_rows(lines, tz)
         stored = read_keyed_table(spark, keyed).select("row_key")
-        rows.join(stored, "row_key", "left_anti").write.mode("overwrite").parquet(staged)
+        new = rows.join(stored, "row_key", "left_anti")
+        new.write.mode("overwrite").option("compression", "zstd").parquet(staged)
     added = spark.read.schema(LOG_ROWS_SCHEMA).parquet(staged)
     merged = host_totals(added)
     if newest:

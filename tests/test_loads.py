@@ -220,3 +220,8 @@ def _not_compressed_with_zstd(folder: str) -> list[str]:
 def test_loaded_tables_take_little_space(spark, workdir):
     ing.ingest_lines(spark, lines_frame(spark, DAY1), f"{workdir}/table")
     assert not _not_compressed_with_zstd(f"{workdir}/table")
+
+
+def test_staged_loads_take_little_space(spark, workdir):
+    ld.incremental_totals(spark, [("one", lines_frame(spark, DAY1))], f"{workdir}/table", f"{workdir}/totals")
+    assert not _not_compressed_with_zstd(f"{workdir}/totals/_added")
