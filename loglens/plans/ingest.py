@@ -1,8 +1,7 @@
 """Loading log deliveries into the keyed log table.
 
 One load is one Spark plan: read the line tables, strip the byte-order mark,
-deduplicate lines (hash aggregate, combined map-side), key and parse each
-distinct line once, apply the bad-date policy, anti-join against the stored
+deal the lines out by their key, keep one copy of each, parse each distinct line once, apply the bad-date policy, anti-join against the stored
 keys and append. Because only absent keys are appended, a load can be
 repeated, resumed after a stop, or split into parts (by day, by file) and the
 table ends up the same.
@@ -16,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions import row_key
 from loglens.operators.lines import (
     LOG_ROW_COLUMNS,
     build_log_rows,
+    dealt_by_key,
     fail_on_bad_dates,
     file_day,
     is_bad_date,
@@ -175,6 +174,12 @@ def load_one_file(
     return ingest_lines(spark, lines, table, on_bad_date=FAIL)
 
 
+def first_days(lines: DataFrame) -> DataFrame:
+    """Every distinct line with its key and the first file day it appears on."""
+    dated = dealt_by_key(lines.select("line", file_day("source").alias("day")))
+    return dated.groupBy("row_key").agg(F.any_value("line").alias("line"), F.min("day").alias("day"))
+
+
 def backfill_by_day(
     spark: SparkSession,
     paths: list[str] | tuple[str, ...],
@@ -207,9 +212,8 @@ def backfill_by_day(
     staged, file_days, log = (f"{progress}/{name}" for name in ("lines", "file_days", "finished"))
     resuming = path_exists(spark, f"{staged}/_SUCCESS")
     if not resuming:
-        first_day = lines.groupBy("line").agg(F.min(file_day("source")).alias("day"))
         stored = read_keyed_table(spark, table).select("row_key")
-        new = first_day.withColumn("row_key", row_key("line")).join(stored, "row_key", "left_anti")
+        new = first_days(lines).join(stored, "row_key", "left_anti")
         spread = F.pmod(F.xxhash64("line"), F.lit(_FILES_PER_DAY))
         new.select("line", "day").repartition("day", spread).write.mode("overwrite").partitionBy(
             "day"

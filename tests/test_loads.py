@@ -225,3 +225,12 @@ def test_loaded_tables_take_little_space(spark, workdir):
 def test_staged_loads_take_little_space(spark, workdir):
     ld.incremental_totals(spark, [("one", lines_frame(spark, DAY1))], f"{workdir}/table", f"{workdir}/totals")
     assert not _not_compressed_with_zstd(f"{workdir}/totals/_added")
+
+
+def test_first_days_move_each_line_once(spark):
+    day1 = lines_frame(spark, DAY1, source="/logs/x/access.log.2031-07-01")
+    day2 = lines_frame(spark, DAY2, source="/logs/x/access.log.2031-07-02")
+    days = ing.first_days(day2.unionByName(day1))
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan.split("Exchange ")[1]
+    assert {r.line: r.day.day for r in days.collect()} == dict.fromkeys(DAY2, 2) | dict.fromkeys(DAY1, 1)
