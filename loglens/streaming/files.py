@@ -22,7 +22,9 @@ BATCH_BYTES = 1 << 30
 
 def deliver(lines: DataFrame, landing: str) -> None:
     """Drops a delivery of ``source, offset, line`` rows into the landing folder as new files."""
-    lines.select("source", "offset", "line").write.mode("append").parquet(landing)
+    lines.select("source", "offset", "line").write.mode("append").option(
+        "compression", "zstd"
+    ).parquet(landing)
 
 
 def arriving_lines(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -102,9 +102,8 @@ def ingest_stream(
         folder = _batch_path(f"stream={stream_id(session, checkpoint)}", batch_id)
         stored = read_keyed_table(session, table_path, without=folder).select("row_key")
         kept, bad_dates = ops.skip_bad_dates(batch)
-        kept.join(stored, "row_key", "left_anti").write.mode("overwrite").parquet(
-            f"{table_path}/{folder}"
-        )
+        new = kept.join(stored, "row_key", "left_anti")
+        new.write.mode("overwrite").option("compression", "zstd").parquet(f"{table_path}/{folder}")
         dropped = session.createDataFrame(
             [(batch_id, observed(bad_dates, "dropped"))], "batch_id bigint, dropped bigint"
         )

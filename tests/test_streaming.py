@@ -113,3 +113,10 @@ def test_a_replayed_batch_replaces_its_own_rows(spark, workdir):
         path.unlink()  # as if the stream had stopped before it noted the batch as done
     run_until_caught_up(jobs.ingest_stream(spark, landing, table, ckpt))
     assert sorted(map(tuple, read_keyed_table(spark, table).collect())) == before
+
+
+def test_delivered_and_streamed_files_take_little_space(spark, workdir):
+    landing, table = f"{workdir}/in", f"{workdir}/table"
+    run_waves(spark, landing, lambda: jobs.ingest_stream(spark, landing, table, f"{workdir}/ckpt"))
+    files = [p.name for folder in (landing, table) for p in Path(folder).rglob("part-*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
