@@ -13,6 +13,7 @@ in a hundred shares no key, and fewer with less replaced.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import numpy as np
 import xxhash
@@ -23,7 +24,7 @@ from loglens.llm.documents import id_and_text, map_rows
 from loglens.llm.expressions import let
 from loglens.llm.linking import link_groups, shared_buckets
 from loglens.llm.words import words
-from loglens.plans.workspace import materialize
+from loglens.plans.workspace import materialize, temporary_tables
 
 #: Least share of equal words, and the fewest words at which a line can differ and still reach it:
 #: nine are similar to ten.
@@ -160,30 +161,36 @@ def _similar(columns: dict[str, list]) -> list[tuple]:
 
 
 def _alike(a: Column, b: Column) -> Column:
-    """Neither lengths nor words differ by too many edits."""
-    edits = (1 - SIMILARITY) * F.greatest(a["words"], b["words"])
-    return (F.abs(a["words"] - b["words"]) <= edits + 1e-6) & (
-        F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
-        <= 2 * edits + 1e-6
-    )
+    """Neither lengths nor words differ by too many edits.
+
+    Edits are whole, and one that changes the length changes a single parity.
+    """
+    edits = F.floor((1 - SIMILARITY) * F.greatest(a["words"], b["words"]) + 1e-6)
+    longer = F.abs(a["words"] - b["words"])
+    bits = F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
+    return (longer <= edits) & (bits <= 2 * edits - longer)
 
 
-def _groups(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """``id`` and ``group`` of distinct lines that are similar to others."""
+def _similar_lines(lines: DataFrame, texts: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The distinct lines that are similar to others, with their ``group``."""
     hashed = lines.where("trait IS NOT NULL")
     keys = hashed.select("id", F.posexplode("trait.keys").alias("place", "key"))
     members = shared_buckets(keys.select(F.xxhash64("place", "key").alias("bucket"), "id"))
-    traits = hashed.select("id", F.struct("trait.words", "trait.low", "trait.high").alias("trait"))
+    # Most lines share no key, and the steps that follow leave them out.
+    trait = F.struct("trait.words", "trait.low", "trait.high").alias("trait")
+    near = hashed.select("id", "key", "first", trait)
+    near = keep(near.join(members.select("id").distinct(), "id", "left_semi"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
         ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
-        found = _words_of(hashed.join(ids, "id"), texts)
+        found = _words_of(near.join(ids, "id"), texts)
         a, b = found.toDF("a", "words_a"), found.toDF("b", "words_b")
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "words_a", "words_b")
         return map_rows(both, _similar, "a long, b long")
 
-    return link_groups(members, traits, _alike, verify)
+    groups = link_groups(members, near.select("id", "trait"), _alike, verify)
+    return near.join(groups, "id").select("id", "key", "first", "group")
 
 
 def _words_of(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -208,6 +215,14 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     stays, with an empty text. A null text stays null. Rows equal in id and text
     are one document and keep the same lines.
     """
+    # Written first, so that Spark knows its size and need not shuffle the texts for a small one.
+    with temporary_tables(docs.sparkSession, "line-dedup") as keep:
+        removed = materialize(docs.sparkSession, _removed_lines(docs, keep), "removed-lines")
+    return _without(docs, removed)
+
+
+def _removed_lines(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``doc_id``, ``text_key`` and the ``numbers`` of the lines that go, for documents that have any."""
     texts = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
     lines = map_rows(
         texts.select("doc_id", "text_key", "text"),
@@ -215,28 +230,24 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         "doc_id long, text_key long, number int, key binary, "
         "trait struct<words:int,low:long,high:long,keys:array<int>>",
     )
-    lines = materialize(docs.sparkSession, lines, "lines")
+    lines = keep(lines)
     # Nulls are greatest here, though Spark sorts them first.
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "number")
     lines = lines.select("key", "trait", place.alias("place"))
     distinct = lines.groupBy("key").agg(
         F.min("place").alias("first"), F.count("*").alias("copies"), F.min("trait").alias("trait")
     )
-    distinct = distinct.withColumn("id", F.monotonically_increasing_id())
-    distinct = materialize(docs.sparkSession, distinct, "distinct-lines")
-    grouped = distinct.join(_groups(distinct, texts), "id", "left").select("key", "first", "copies", "group")
-    similar = grouped.where("group IS NOT NULL")
+    distinct = keep(distinct.withColumn("id", F.monotonically_increasing_id()))
+    similar = _similar_lines(distinct, texts, keep).checkpoint()
     kept = similar.groupBy("group").agg(F.min("first").alias("kept"))
-    equal = grouped.where("group IS NULL AND copies > 1").select("key", F.col("first").alias("kept"))
+    equal = distinct.where("copies > 1").join(similar, "id", "left_anti").select("key", F.col("first").alias("kept"))
     repeated = similar.join(kept, "group").select("key", "kept").union(equal)
-    removed = (
+    return (
         lines.join(repeated, "key")
         .where("place <> kept")
         .groupBy(F.col("place.doc_id").alias("doc_id"), F.col("place.text_key").alias("text_key"))
         .agg(F.collect_set("place.number").alias("numbers"))
     )
-    # Written first, so that Spark knows its size and need not shuffle the texts for a small one.
-    return _without(docs, materialize(docs.sparkSession, removed, "removed-lines"))
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ the same files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +43,25 @@ def materialize(spark: SparkSession, df, job: str):
     path = f"{new_workdir(spark, job)}/data"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that writes a frame once and reads it back; the copies go when the block ends.
+
+    They lie in a new folder of their own, and only that folder is removed.
+    """
+    made = new_workdir(spark, job)
+    count = 0
+
+    def keep(df: DataFrame) -> DataFrame:
+        nonlocal count
+        count += 1
+        df.write.parquet(f"{made}/{count}")
+        return spark.read.parquet(f"{made}/{count}")
+
+    try:
+        yield keep
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

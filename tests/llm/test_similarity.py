@@ -144,6 +144,14 @@ def test_parities_bound_the_distance():
         assert bits <= 2 * distance(a, b)
 
 
+def test_pairs_between_groups_are_made_once(spark):
+    members = [(b, i, group, 1) for b in (7, 8, 9) for i, group in ((2, 1), (3, 1), (4, 4), (5, 5))]
+    divided = spark.createDataFrame(members, "bucket long, id long, group long, hub_group long")
+    traits = spark.createDataFrame([(i, i) for i in range(2, 6)], "id long, trait long")
+    pairs = linking.pairs_between_groups(divided, traits, lambda a, b: a + b != 9)
+    assert sorted(map(tuple, pairs.collect())) == [(2, 4), (2, 5), (3, 4), (3, 5)]
+
+
 def test_similar_lines_share_a_key():
     rng = random.Random(5)
     lines = [[b"%d" % rng.randrange(900) for _ in range(rng.choice([10, 15, 20, 50, 200]))] for _ in range(3000)]
