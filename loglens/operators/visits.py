@@ -36,24 +36,34 @@ def host_visits(rows: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         checked_byte_sum().alias("total_bytes"),
     )
-    return join_visits(slices.drop("slice"), gap_ms)
+    return join_visits(with_visit_start(slices.drop("slice"), gap_ms))
 
 
-def join_visits(parts: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
-    """Visits from parts of visits, which may overlap: parts within ``gap_ms`` become one."""
+def with_visit_start(parts: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:
+    """Parts of visits, which may overlap, with ``visit_ms``: when the visit of each begins.
+
+    Parts within ``gap_ms`` of each other belong to one visit.
+    """
     in_order = Window.partitionBy("host").orderBy("first_ms", "last_ms")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens = F.col("first_ms") - F.max("last_ms").over(earlier) > gap_ms
-    numbered = parts.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))
-    numbered = numbered.withColumn("visit", F.sum("opens").over(so_far))
-    joined = numbered.groupBy("host", "visit").agg(
-        F.min("first_ms").alias("first_ms"),
+    opened = parts.withColumn("opened_ms", F.when(F.coalesce(opens, F.lit(True)), F.col("first_ms")))
+    return opened.withColumn("visit_ms", F.max("opened_ms").over(so_far)).drop("opened_ms")
+
+
+def join_visits(parts: DataFrame, *more: Column) -> DataFrame:
+    """The visits that parts with the start of their visit add up to.
+
+    ``more`` are further aggregates over the parts of each visit.
+    """
+    joined = parts.groupBy("host", "visit_ms").agg(
         F.max("last_ms").alias("last_ms"),
         F.sum("requests").alias("requests"),
         checked_byte_sum("total_bytes").alias("total_bytes"),
+        *more,
     )
-    return joined.drop("visit")
+    return joined.withColumnRenamed("visit_ms", "first_ms")
 
 
 def page_transitions(rows: DataFrame, gap_ms: int = DEFAULT_GAP_MS) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators import lines as ops
 from loglens.operators.stats import correlation_report
 from loglens.operators.totals import daily_host_totals, host_totals
-from loglens.operators.visits import DEFAULT_GAP_MS, host_visits, join_visits
+from loglens.operators.visits import DEFAULT_GAP_MS, host_visits, join_visits, with_visit_start
 from loglens.plans import store as stp
 from loglens.plans.data import ACCESS_LINES, LATE_LINES, store, table
 from loglens.plans.workspace import new_workdir
@@ -190,16 +190,24 @@ def visits_stream(
                 reported = reported_visits(session, visits, before=batch_id)
                 finished = reported.where(F.col("last_ms") < newest - gap_ms)
                 known = known.unionByName(finished.join(late, "host", "left_semi"))
-        current = join_visits(known.unionByName(fresh), gap_ms).persist()
-        changed = current.join(known, current.columns, "left_anti")
-        gone = known.join(current, ["host", "first_ms"], "left_anti")
+        parts = known.withColumn("reported", F.lit(True)).unionByName(
+            fresh.withColumn("reported", F.lit(False))
+        )
+        parts = with_visit_start(parts, gap_ms).persist()
+        # A visit is as it was reported when that report is its only part.
+        as_reported = F.bool_and("reported") & (F.count(F.lit(1)) == 1)
+        current = join_visits(parts, as_reported.alias("as_reported"))
+        changed = current.where(~F.col("as_reported")).drop("as_reported")
+        gone = parts.where(F.col("reported") & (F.col("first_ms") > F.col("visit_ms")))
         gone = gone.withColumns({"requests": F.lit(0), "total_bytes": F.lit(0)})
-        changed.unionByName(gone).write.mode("overwrite").parquet(_batch_path(visits, batch_id))
-        newest = current.agg(F.max("last_ms")).first()[0] or 0
-        still_open = current.where(F.col("last_ms") >= newest - gap_ms)
+        changed.unionByName(gone.select(changed.columns)).write.mode("overwrite").parquet(
+            _batch_path(visits, batch_id)
+        )
+        newest = parts.agg(F.max("last_ms")).first()[0] or 0
+        still_open = current.drop("as_reported").where(F.col("last_ms") >= newest - gap_ms)
         still_open.write.mode("overwrite").parquet(working(batch_id))
         fresh.unpersist()
-        current.unpersist()
+        parts.unpersist()
 
     return _foreach(rows, checkpoint, step)
 

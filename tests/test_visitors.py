@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from line_frames import lines_frame
 from loglens.operators.ranks import rank_correlation
@@ -108,6 +109,22 @@ def test_visit_stream_corrects_visits_whatever_the_order(spark, tmp_path):
     assert still_open == ["a"]  # the finished visits have left the working table
 
 
+def test_visit_stream_reads_reports_once_and_writes_only_changes(spark, tmp_path, monkeypatch):
+    rows_read, reported = spark.sparkContext.accumulator(0), jobs.reported_visits
+    counted = F.udf(lambda host: rows_read.add(1) or host, "string").asNondeterministic()
+    monkeypatch.setattr(jobs, "reported_visits",
+                        lambda *a, **more: reported(*a, **more).withColumn("host", counted("host")))
+    landing, out, ckpt = (f"{tmp_path}/{x}" for x in ("in", "visits", "ckpt"))
+    for wave in ([line("a", 0), line("a", 150), line("b", 2000), line("a", 3000)], [line("a", 75)]):
+        deliver(lines_frame(spark, wave), landing)
+        run_until_caught_up(jobs.visits_stream(spark, landing, out, ckpt, gap_ms=100_000))
+    assert rows_read.value == 4
+    start = int(dt.datetime(2031, 7, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    changes = [(r.host, (r.first_ms - start) // 1000, (r.last_ms - start) // 1000, r.requests, r.total_bytes)
+               for r in spark.read.parquet(f"{out}/batch_id=1").collect()]
+    assert sorted(changes) == [("a", 0, 150, 3, 3), ("a", 150, 150, 0, 0)]
+
+
 def test_retries_against_all_pairs(spark):
     rng = random.Random(2)
     requests = {(rng.choice("ab"), rng.randrange(200), rng.choice(["/x", "/y?z"]),
