retries_after_errors: look up next requests in one pass, by digests

Symptom: The query shuffled about ten times the size of its input and parsed every line twice.
Evidence: Requests were written to eight shuffles with host and path as text, and what was found for every request, error or not, was shuffled again to be joined with the errors.
Fix: A digest stands for host and path. The first request of each day comes from the same window as the next one, so no second branch reads the input, and only errors are kept for the join. Repeated times are still combined before the first shuffle, and no target is put in order whole.
Effect: at 1 GB of input CPU 1288 -> 600 s, shuffle 7.59 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.40 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 6770 -> 2606 s, shuffle 48.16 -> 12.92 GB, spill 0.00 -> 0.00 GB, read 12.75 -> 8.50 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 1333 -> 585 s, shuffle 7.59 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.40 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -19,27 +19,44 @@ def retries_after_errors(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     asked for the path again, NULL if it never did; ``recovered`` says whether any
     request at that time was no error.
 
-    Requests are first reduced to one row per host, path and time. The next time is
-    looked up within a day, and for a day's last time among the first times of the
-    host's days, so a host that asks for one path all year is not put in order at once.
+    Requests are first reduced to one row per host, path and time, told apart by the digest
+    of host and path. The next time is looked up within a day, and for a day's last time
+    among the first times of later days, so a host that asks for one path all year is not
+    put in order at once. Only errors are joined with what was found for them.
     """
     parsed = parse_lines(lines.select("line"), tz).where(F.col("outcome") == PARSED)
     status = F.regexp_extract("line", STATUS_PATTERN, 1)
     requests = parsed.select(
-        row_key("line").alias("row_key"), *_TARGET, "date_ms", status.rlike(r"^5\d\d\z").alias("is_error")
+        row_key("line").alias("row_key"),
+        *_TARGET,
+        # Neither a host nor a path holds a space.
+        F.unhex(F.md5(F.concat_ws(" ", *_TARGET))).alias("target"),
+        "date_ms",
+        status.rlike(r"^5\d\d\z").alias("is_error"),
+    )
+    times = requests.groupBy("target", "date_ms").agg(
+        F.bool_or(~F.col("is_error")).alias("served"), F.bool_or("is_error").alias("failed")
     )
-    times = requests.groupBy(*_TARGET, "date_ms").agg(F.bool_or(~F.col("is_error")).alias("served"))
     times = times.withColumn("day", event_day("date_ms"))
     time = F.struct("date_ms", "served")
-    in_day = Window.partitionBy(*_TARGET, "day").orderBy("date_ms")
-    over_days = Window.partitionBy(*_TARGET).orderBy("day")
-    first = times.groupBy(*_TARGET, "day").agg(F.min(time).alias("first"))
-    later = first.select(*_TARGET, "day", F.lead("first").over(over_days).alias("later"))
-    following = times.withColumn("next", F.lead(time).over(in_day))
-    last = following.where("next IS NULL").drop("next").join(later, [*_TARGET, "day"])
-    found = following.where("next IS NOT NULL").unionByName(last.withColumnRenamed("later", "next"))
+    in_day = Window.partitionBy("target", "day").orderBy("date_ms")
+    following = times.select(
+        "target",
+        "date_ms",
+        "served",
+        "failed",
+        F.when(F.col("failed"), F.lead(time).over(in_day)).alias("next"),
+        F.lag("date_ms").over(in_day).isNull().alias("opens_day"),
+    )
+    # Errors with a retry on their own day each stand alone here, not in their target's order.
+    alone = F.when(~F.col("opens_day") & F.col("next").isNotNull(), F.col("date_ms"))
+    over_days = Window.partitionBy("target", "alone").orderBy("date_ms")
+    ends = following.where("opens_day OR failed").withColumn("alone", alone)
+    found = ends.select(
+        "target", "date_ms", "failed", F.coalesce("next", F.lead(time).over(over_days)).alias("next")
+    ).where("failed")
     errors = requests.where("is_error").drop("is_error").distinct()
-    return errors.join(found.select(*_TARGET, "date_ms", "next"), [*_TARGET, "date_ms"]).select(
+    return errors.join(found, ["target", "date_ms"]).select(
         "row_key",
         *_TARGET,
         F.col("date_ms").alias("error_ms"),

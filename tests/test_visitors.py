@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -125,9 +126,10 @@ def test_visit_stream_reads_reports_once_and_writes_only_changes(spark, tmp_path
     assert sorted(changes) == [("a", 0, 150, 3, 3), ("a", 150, 150, 0, 0)]
 
 
-def test_retries_against_all_pairs(spark):
+@pytest.mark.parametrize("seconds", [range(200), range(0, 590_000, 10_000)])  # minutes, a week
+def test_retries_against_all_pairs(spark, seconds):
     rng = random.Random(2)
-    requests = {(rng.choice("ab"), rng.randrange(200), rng.choice(["/x", "/y?z"]),
+    requests = {(rng.choice("ab"), rng.choice(seconds), rng.choice(["/x", "/y?z"]),
                  rng.choice([200, 500, 503, 5000]), rng.randrange(3)) for _ in range(150)}
     requests.add(("c", 1, "/", 500, 1))
     is_error = {500: True, 503: True}
@@ -148,6 +150,15 @@ def test_retries_against_all_pairs(spark):
     assert len(got) == len(want) > 10 and set(got) == want
 
 
+def test_retries_shuffle_texts_of_errors_only(spark, tmp_path):
+    lines_frame(spark, [line("a", 1, status=500), line("a", 2)]).write.parquet(f"{tmp_path}/lines")
+    found = retries_after_errors(spark.read.parquet(f"{tmp_path}/lines"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2  # one reads all requests, one the errors
+    assert not re.search(r"hashpartitioning\([^)]*(host|path)#\d+, date_ms", plan)
+    assert found.count() == 1
+
+
 def mean_ranks(values):
     values = np.array(values)
     return np.array([(values < v).sum() + ((values == v).sum() + 1) / 2 for v in values])
